@@ -10,6 +10,10 @@ safe to broadcast) shifts the numbers into one dense sequence.
 The range of a row is a pure function of its key, so a recomputed task gives
 the same ids.  The order key must be unique (de-duplicate copies first with
 ``dropDuplicates``, whose map-side aggregation also absorbs hot copy groups).
+
+The rows are checkpointed to the shared checkpoint folder first: numbering
+reads them three times (cut points, range sizes, ids), and a typed load is
+costly to recompute (text parsing) while its written rows are cheap to scan.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.session import checkpoint_root
+
 
 def _ranges(spark) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -62,8 +68,9 @@ def with_dense_id(
     it decides the ranges and defaults to ``order_cols[0]``.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     key_expr = (range_key if range_key is not None else F.col(order_cols[0])).cast("double")
-    keyed = df.withColumn("_range_key", key_expr)
+    keyed = df.withColumn("_range_key", key_expr).checkpoint(eager=True)
     splits = quantile_splits(keyed, "_range_key", ranges or _ranges(spark))
     ranged = keyed.withColumn("_range", range_of(F.col("_range_key"), splits)).drop("_range_key")
     w = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])

@@ -239,9 +239,22 @@ def compose(first: DataFrame, second: DataFrame) -> DataFrame:
     )
 
 
-def replay(rows: DataFrame, changes: DataFrame, known_names: DataFrame | None = None) -> DataFrame:
-    """Rows after the whole log (copies of an entry count once)."""
-    entries = unique_entries(changes)
-    names = known_names if known_names is not None else rows.select("name")
-    applied = classify(entries, names).filter(F.col("status") == APPLIED)
-    return apply_summary(rows, summarize(applied))
+def readable(entries: DataFrame) -> DataFrame:
+    """Entries with a known method and, where it needs one, a numeric param."""
+    method = F.col("method")
+    return entries.filter(
+        method.isin(*METHODS)
+        & (~method.isin(*NUMERIC_METHODS) | is_number(strip_ws(F.col("param"))))
+    )
+
+
+def replay(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows after the whole log (copies of an entry count once).
+
+    Only method and param need checking here: an entry of a name no row
+    carries matches nothing in the final join, and entries after a name's
+    removal belong to a name whose rows are all dropped.  So the result is
+    the same as applying only the ``applied`` entries of ``classify``,
+    without its two joins.
+    """
+    return apply_summary(rows, summarize(readable(unique_entries(changes))))

@@ -78,7 +78,7 @@ def applied_entries(products: DataFrame, changes: DataFrame) -> DataFrame:
 
 def replayed(products: DataFrame, changes: DataFrame) -> DataFrame:
     """The products after the whole log."""
-    return rp.apply_summary(products, rp.summarize(applied_entries(products, changes)))
+    return rp.replay(products, changes)
 
 
 def most_updated(products: DataFrame, k: int = MOST_UPDATED_K) -> DataFrame:

@@ -34,12 +34,12 @@ def _sql_str(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def kv_pairs_expr(record_col: str, kv_sep: str = KV_SEPARATOR):
-    """Array of (key, value) structs of one record text, in line order."""
+def _pairs_sql(record: str, kv_sep: str) -> str:
+    """SQL for the (key, value) structs of one record text, in line order."""
     sep = _sql_str(kv_sep)
     ws = _sql_str(EDGE_WHITESPACE)
-    lines = f"split({record_col}, {_sql_str(LINE_BREAK)}, -1)"
-    return F.expr(
+    lines = f"split({record}, {_sql_str(LINE_BREAK)}, -1)"
+    return (
         f"transform(filter({lines}, l -> instr(l, {sep}) > 0), "
         f"l -> named_struct("
         f"'key', regexp_replace(substring(l, 1, instr(l, {sep}) - 1), {ws}, ''), "
@@ -47,14 +47,30 @@ def kv_pairs_expr(record_col: str, kv_sep: str = KV_SEPARATOR):
     )
 
 
-def last_key_wins_expr(pairs_col: str):
-    """Drop every entry whose key occurs again later in the array."""
-    return F.expr(
-        f"filter({pairs_col}, (x, i) -> NOT array_contains("
-        f"transform(slice({pairs_col}, i + 2, greatest(size({pairs_col}), 1)), y -> y.key), x.key))"
+def _last_key_wins_sql(pairs: str) -> str:
+    """SQL dropping every entry whose key occurs again later in the array."""
+    return (
+        f"filter({pairs}, (x, i) -> NOT array_contains("
+        f"transform(slice({pairs}, i + 2, greatest(size({pairs}), 1)), y -> y.key), x.key))"
     )
 
 
+def records_expr(body: str, record_sep: str = RECORD_SEPARATOR, kv_sep: str = KV_SEPARATOR):
+    """``array<struct<record_no int, pairs array<struct<key, value>>>>`` of one body.
+
+    Each record's pairs are parsed once and bound to a lambda variable, so
+    the key de-duplication compares values instead of re-parsing the text;
+    records without pairs are dropped inside the array.
+    """
+    pieces = f"split({body}, {_sql_str(re.escape(record_sep))}, -1)"
+    parsed = f"transform({pieces}, piece -> {_pairs_sql('piece', kv_sep)})"
+    numbered = (
+        f"transform({parsed}, (ps, i) -> named_struct("
+        f"'record_no', i + 1, 'pairs', {_last_key_wins_sql('ps')}))"
+    )
+    return F.expr(f"filter({numbered}, r -> size(r.pairs) > 0)")
+
+
 def parse_kv_records(
     blocks: DataFrame,
     body: str = "body",
@@ -64,21 +80,12 @@ def parse_kv_records(
     """One row per record: the block's other columns, ``record_no`` and ``pairs``.
 
     ``pairs`` is ``array<struct<key string, value string>>`` with unique keys.
+    One projection and one generator per block: no shuffle, no Python.
     """
     keep = [c for c in blocks.columns if c != body]
-    pieces = blocks.select(
-        *keep,
-        F.posexplode(F.split(F.col(body), re.escape(record_sep), -1)).alias("_pos", "_record"),
-    )
-    # two projections, so the line parsing runs once per record and not once
-    # per comparison of the key de-duplication
-    lines = pieces.select(
-        *keep,
-        (F.col("_pos") + 1).cast("int").alias("record_no"),
-        kv_pairs_expr("_record", kv_sep).alias("_pairs"),
+    return blocks.select(*keep, F.inline(records_expr(body, record_sep, kv_sep))).select(
+        *keep, F.col("record_no").cast("int").alias("record_no"), "pairs"
     )
-    records = lines.select(*keep, "record_no", last_key_wins_expr("_pairs").alias("pairs"))
-    return records.filter(F.size("pairs") > 0)
 
 
 def explode_pairs(records: DataFrame) -> DataFrame:
@@ -90,6 +97,6 @@ def explode_pairs(records: DataFrame) -> DataFrame:
 def pick_fields(records: DataFrame, fields) -> DataFrame:
     """Project the named keys out of ``pairs`` as text columns (null if absent)."""
     keep = [c for c in records.columns if c != "pairs"]
-    kv = F.map_from_entries("pairs")
-    return records.select(*keep, *[F.try_element_at(kv, F.lit(f)).alias(f) for f in fields])
+    mapped = records.select(*keep, F.map_from_entries("pairs").alias("_kv"))
+    return mapped.select(*keep, *[F.try_element_at("_kv", F.lit(f)).alias(f) for f in fields])
 
