@@ -120,3 +120,5 @@ SELECT 'book_sales' AS source, sale_ref AS ref, 1 AS record_no, 'price' AS field
        CASE WHEN price IS NULL THEN 'missing' ELSE 'unreadable' END AS problem
 FROM (SELECT DISTINCT sale_ref, price FROM book_sales)
 WHERE price IS NULL OR NOT regexp_full_match(trim(price), '{NUMBER_RE}')"""
+
+BOOK_SALES_DEDUP = "SELECT DISTINCT sale_ref, title, price, place, date FROM book_sales"

@@ -211,3 +211,22 @@ SELECT 'product_blocks' AS source, block_ref AS ref, record_no,
             WHEN views IS NULL THEN 'missing' ELSE 'unreadable' END AS problem
 FROM product_text
 WHERE NOT ((price IS NULL OR {_num('price')}) AND {_num('quantity')} AND {_num('views')})"""
+
+PRODUCT_CHANGES_DEDUP = "SELECT DISTINCT seq, name, method, param, changed_at FROM product_changes"
+
+PRODUCT_CHANGES_HOURLY = """
+WITH entries AS (
+  SELECT DISTINCT seq, method, changed_at FROM product_changes WHERE changed_at IS NOT NULL
+),
+running AS (
+  SELECT *, max(changed_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS max_before
+  FROM entries
+)
+SELECT date_trunc('hour', changed_at) AS window_start,
+       date_trunc('hour', changed_at) + INTERVAL 1 HOUR AS window_end,
+       method, count(*) AS entries
+FROM running
+WHERE max_before IS NULL
+   OR epoch_us(max_before) - epoch_us(changed_at) <= CAST(6 * 3600 AS BIGINT) * 1000000
+GROUP BY ALL"""
