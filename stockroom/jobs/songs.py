@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.jobs import loads
+from stockroom.plans import explicit_fill as ef
 from stockroom.plans import songs as sg
 from stockroom.session import new_work_dir
 from stockroom.sinks.json import write_json_records
@@ -96,3 +97,13 @@ def songs_distinct_artists_approx(spark: SparkSession, source_dir: str) -> DataF
 
 def songs_tempo_median_by_genre_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return sg.tempo_median_by_genre(_songs(spark, source_dir))
+
+
+def songs_explicit_fill_learned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted explicit flags for packed songs in files that lack the field."""
+    text = sg.conform_song_text(song_blocks_parse(spark, source_dir)).table
+    raw_packs = loads.raw(spark, source_dir, "song_packs")
+    loadable = raw_packs.filter(raw_packs["duration_ms"].isNotNull() & raw_packs["year"].isNotNull())
+    known, missing = ef.known_and_missing(text, loadable)
+    model = ef.fit_explicit_model(known)
+    return ef.predict_explicit(model, missing, ["pack_ref", "file", "artist", "song", "tempo", "genre"])
