@@ -10,7 +10,7 @@ a stopped run loads nothing and its restart loads the same files again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.plans import songs as sg
@@ -77,12 +77,13 @@ class SongStore:
         n = (self.log.latest() or 0) + 1
         songs_path = self.log.new_data_path("songs", n)
         files_path = self.log.new_data_path("files", n)
-        obs = Observation()
-        songs.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")).write.parquet(
-            songs_path
-        )
+        songs.write.parquet(songs_path)
         files.write.parquet(files_path)
-        stats = obs.get
+        stats = (
+            self.spark.read.parquet(songs_path)
+            .agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id"))
+            .first()
+        )
         added = int(stats["rows"])
         top = stats["max_id"]
         self.log.commit(

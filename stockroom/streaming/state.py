@@ -17,8 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
 
@@ -124,14 +123,14 @@ class AppendedTable:
     def append(self, df: DataFrame, record: dict, rows_of=None) -> int:
         """Write ``df`` as a new part and commit it; returns the part number.
 
-        ``rows_of``, given an observed row count of the write, may veto the
-        commit (for example of an empty part) by returning false.
+        ``rows_of``, given the row count of the written part, may veto the
+        commit (for example of an empty part) by returning false.  The count
+        comes from the Parquet footers of the part.
         """
         n = (self.log.latest() or 0) + 1
         path = self.log.new_data_path(self.name, n)
-        obs = Observation()
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(obs.get["rows"])
+        df.write.mode("errorifexists").parquet(path)
+        rows = self.spark.read.parquet(path).count()
         if rows_of is not None and not rows_of(rows):
             return 0
         self.log.commit(n, {**record, "path": path, "rows": rows})
