@@ -11,9 +11,12 @@ The range of a row is a pure function of its key, so a recomputed task gives
 the same ids.  The order key must be unique (de-duplicate copies first with
 ``dropDuplicates``, whose map-side aggregation also absorbs hot copy groups).
 
-The rows are checkpointed to the shared checkpoint folder first: numbering
-reads them three times (cut points, range sizes, ids), and a typed load is
-costly to recompute (text parsing) while its written rows are cheap to scan.
+Numbering reads its input three times (cut points, range sizes, ids), so
+large input should be materialized: the typed loads pass rows that were
+just checkpointed, and ``materialize=True`` checkpoints any other input
+first.  Input that is small (its files total under ``SMALL_INPUT_BYTES``)
+or held in a single partition is numbered as one range, without the
+quantile pass.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.session import checkpoint_root
+from stockroom.session import checkpoint_root, is_small
 
 
 def _ranges(spark) -> int:
@@ -61,6 +64,7 @@ def with_dense_id(
     id_col: str = "id",
     range_key: Column | None = None,
     ranges: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows 1, 2, ... in ``order_cols`` order.
 
@@ -68,10 +72,16 @@ def with_dense_id(
     it decides the ranges and defaults to ``order_cols[0]``.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     key_expr = (range_key if range_key is not None else F.col(order_cols[0])).cast("double")
-    keyed = df.withColumn("_range_key", key_expr).checkpoint(eager=True)
-    splits = quantile_splits(keyed, "_range_key", ranges or _ranges(spark))
+    keyed = df.withColumn("_range_key", key_expr)
+    small = ranges is None and is_small(df)
+    if materialize and not small:
+        checkpoint_root(spark)
+        keyed = keyed.checkpoint(eager=True)
+    wanted = ranges or _ranges(spark)
+    if small or keyed.rdd.getNumPartitions() <= 1:
+        wanted = 1
+    splits = quantile_splits(keyed, "_range_key", wanted)
     ranged = keyed.withColumn("_range", range_of(F.col("_range_key"), splits)).drop("_range_key")
     w = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     numbered = ranged.withColumn("_rn", F.row_number().over(w))

@@ -2,8 +2,8 @@
 
 A load lists its checks in the column order of the target table; the first
 check that fails names the field and the problem of a rejected record.
-Loading and quarantining are two filters over one projection, so a record
-is typed once and goes to exactly one side.
+Loading and quarantining are two filters over one checkpointed projection,
+so a record is parsed and checked once and goes to exactly one side.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.session import checkpoint_root, is_small
+
 MISSING = "missing"
 UNREADABLE = "unreadable"
 
@@ -69,14 +71,23 @@ def split_loaded(
     source: str,
     ref: str,
     record_no: str | None = None,
+    materialize: bool | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into (passing rows, quarantine rows in the common layout).
 
     ``typed`` must carry the columns the checks read.  The passing rows keep
-    every column of ``typed``.
+    every column of ``typed``.  The checked rows are checkpointed to the
+    shared checkpoint folder, so both sides read them without recomputing,
+    when ``materialize`` is true or, by default, when the input is not small.
+    Loads that parse text pass true: parsing costs more than a scan.
     """
     field, problem = failure_columns(checks)
     flagged = typed.withColumn("_field", field).withColumn("_problem", problem)
+    if materialize is None:
+        materialize = not is_small(typed)
+    if materialize:
+        checkpoint_root(typed.sparkSession)
+        flagged = flagged.checkpoint(eager=True)
     good = flagged.filter(F.col("_field").isNull()).drop("_field", "_problem")
     bad = flagged.filter(F.col("_field").isNotNull()).select(
         F.lit(source).alias("source"),

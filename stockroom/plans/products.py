@@ -45,7 +45,9 @@ def load_products(parsed: DataFrame) -> Loaded:
         required_number("quantity", c("quantity"), is_number("quantity")),
         required_number("views", c("views"), is_number("views")),
     ]
-    good, bad = split_loaded(parsed, checks, "product_blocks", "block_ref", "record_no")
+    good, bad = split_loaded(
+        parsed, checks, "product_blocks", "block_ref", "record_no", materialize=True
+    )
     typed = good.select(
         "block_ref",
         "record_no",

@@ -55,7 +55,9 @@ def conform_song_text(parsed: DataFrame) -> Loaded:
         optional_number("instrumentalness", c("instrumentalness"), is_number("instrumentalness")),
         optional_number("loudness", c("loudness"), is_number("loudness")),
     ]
-    good, bad = split_loaded(parsed, checks, "song_blocks", "block_ref", "record_no")
+    good, bad = split_loaded(
+        parsed, checks, "song_blocks", "block_ref", "record_no", materialize=True
+    )
     typed = good.select(
         "block_ref",
         "record_no",
