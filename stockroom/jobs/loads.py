@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators.quarantine import Loaded
+from stockroom.operators.replay import replay
 from stockroom.plans import books as bk
 from stockroom.plans import products as pr
 from stockroom.plans import sales as sl
@@ -81,3 +82,22 @@ def products(spark: SparkSession, source_dir: str) -> ProductsLoad:
 
 def changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw(spark, source_dir, "product_changes")
+
+
+def register_catalog_views(spark: SparkSession, source_dir: str) -> list[str]:
+    """Register the typed tables as temporary views for SQL users.
+
+    Views: ``books``, ``sales``, ``songs``, ``products`` (the snapshot) and
+    ``products_replayed`` (after the change log).  Returns the view names.
+    """
+    snapshot = products(spark, source_dir).table
+    views = {
+        "books": books(spark, source_dir).table,
+        "sales": sales(spark, source_dir).table,
+        "songs": songs(spark, source_dir).table,
+        "products": snapshot,
+        "products_replayed": replay(snapshot, changes(spark, source_dir)),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)

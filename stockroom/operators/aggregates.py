@@ -78,7 +78,3 @@ def top_k_per_group(
     ).filter(F.col(rank_col) <= k)
     return second.drop("_salt", "_r")
 
-
-def count_total(df: DataFrame) -> int:
-    """Number of rows, as a plain value for use in later expressions."""
-    return df.count()

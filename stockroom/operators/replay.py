@@ -24,8 +24,8 @@ and once the price is 0.0 it stays 0.0.  The final price is therefore
 Products are associative, so they aggregate map-side like sums: a name that
 carries a third of the log costs no more than any other.
 
-The summary of a log slice composes with a later slice's summary the same
-way, which is what the batched and streaming replays use.
+The batched and streaming replays apply each slice's summaries to the
+state left by the previous slice, with the state's values as the start.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.scalars import clamp_min_zero, is_number, strip_ws, text_flag, to_double, to_long
+from stockroom.session import materialize_if_large
 
 PRICE_ABS = "price_abs"
 PRICE_PERCENT = "price_percent"
@@ -71,8 +72,13 @@ SUMMARY_COLUMNS = [
 
 
 def unique_entries(changes: DataFrame) -> DataFrame:
-    """One row per ``seq``: repeated deliveries of an entry are copies."""
-    return changes.dropDuplicates(["seq"])
+    """One row per ``seq``: repeated deliveries of an entry are copies.
+
+    The map-side part of the de-duplication absorbs a hot group of copies.
+    A large log is checkpointed once de-duplicated, since the replay and the
+    classification read it from several branches.
+    """
+    return materialize_if_large(changes.dropDuplicates(["seq"]))
 
 
 def param_number(param: str = "param") -> Column:
@@ -197,48 +203,6 @@ def apply_summary(rows: DataFrame, summary: DataFrame, key: str = "name") -> Dat
     return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in cols])
 
 
-def compose(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The summary of applying ``first`` and then ``second`` (both per name)."""
-    a = first.select(*[F.col(c).alias(f"a_{c}") if c != "name" else F.col(c) for c in SUMMARY_COLUMNS])
-    b = second.select(*[F.col(c).alias(f"b_{c}") if c != "name" else F.col(c) for c in SUMMARY_COLUMNS])
-    j = a.join(b, "name", "full")
-
-    def pick(col: str) -> tuple[Column, Column]:
-        return F.col(f"a_{col}"), F.col(f"b_{col}")
-
-    a_rm, b_rm = pick("removed")
-    removed = F.coalesce(a_rm, F.lit(False)) | F.coalesce(b_rm, F.lit(False))
-    a_abs, b_abs = pick("has_abs")
-    a_base, b_base = pick("base_price")
-    a_zero, b_zero = pick("zero_factor")
-    a_f, b_f = pick("factor")
-    b_has = F.coalesce(b_abs, F.lit(False))
-    has_abs = F.coalesce(a_abs, F.lit(False)) | b_has
-    base = F.when(b_has, b_base).otherwise(a_base)
-    zero = F.when(b_has, F.coalesce(b_zero, F.lit(False))).otherwise(
-        F.coalesce(a_zero, F.lit(False)) | F.coalesce(b_zero, F.lit(False))
-    )
-    factor = F.when(b_has, F.coalesce(b_f, F.lit(1.0))).otherwise(
-        F.coalesce(a_f, F.lit(1.0)) * F.coalesce(b_f, F.lit(1.0))
-    )
-    a_q, b_q = pick("quantity_delta")
-    a_ha, b_ha = pick("has_available")
-    a_av, b_av = pick("available")
-    a_n, b_n = pick("applied")
-    return j.select(
-        "name",
-        removed.alias("removed"),
-        has_abs.alias("has_abs"),
-        base.alias("base_price"),
-        zero.alias("zero_factor"),
-        factor.alias("factor"),
-        (F.coalesce(a_q, F.lit(0)) + F.coalesce(b_q, F.lit(0))).cast("bigint").alias("quantity_delta"),
-        (F.coalesce(a_ha, F.lit(False)) | F.coalesce(b_ha, F.lit(False))).alias("has_available"),
-        F.when(F.coalesce(b_ha, F.lit(False)), b_av).otherwise(a_av).alias("available"),
-        (F.coalesce(a_n, F.lit(0)) + F.coalesce(b_n, F.lit(0))).cast("bigint").alias("applied"),
-    )
-
-
 def readable(entries: DataFrame) -> DataFrame:
     """Entries with a known method and, where it needs one, a numeric param."""
     method = F.col("method")

@@ -27,18 +27,22 @@ from stockroom.session import checkpoint_root, is_small
 _UNBOUNDED = Window.unboundedPreceding
 
 
-def _with_seq_ranges(df: DataFrame, ranges: int | None = None) -> DataFrame:
-    """Add ``_range``; a small log is one range, a large one is checkpointed and cut."""
+def _with_seq_ranges(df: DataFrame, ranges: int | None = None) -> tuple[DataFrame, bool]:
+    """Add ``_range``; True with it when the whole log is one range.
+
+    A small log is one range; a large one is checkpointed and cut at
+    quantiles of ``seq``.
+    """
     spark = df.sparkSession
     n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keyed = df.withColumn("_seq_d", F.col("seq").cast("double"))
     if ranges is None:
         if is_small(df):
-            return keyed.withColumn("_range", F.lit(0)).drop("_seq_d")
+            return keyed.withColumn("_range", F.lit(0)).drop("_seq_d"), True
         checkpoint_root(spark)
         keyed = keyed.checkpoint(eager=True)
     splits = quantile_splits(keyed, "_seq_d", n)
-    return keyed.withColumn("_range", range_of(F.col("_seq_d"), splits)).drop("_seq_d")
+    return keyed.withColumn("_range", range_of(F.col("_seq_d"), splits)).drop("_seq_d"), not splits
 
 
 def running_max_before(df: DataFrame, value: str, out: str, ranges: int | None = None) -> DataFrame:
@@ -46,7 +50,12 @@ def running_max_before(df: DataFrame, value: str, out: str, ranges: int | None =
 
     ``seq`` must be unique.  Rows whose ``value`` is null count as nothing.
     """
-    ranged = _with_seq_ranges(df, ranges)
+    ranged, single = _with_seq_ranges(df, ranges)
+    inside = F.max(value).over(
+        Window.partitionBy("_range").orderBy("seq").rowsBetween(_UNBOUNDED, -1)
+    )
+    if single:
+        return ranged.withColumn(out, inside).drop("_range")
     totals = ranged.groupBy("_range").agg(F.max(value).alias("_range_max"))
     carry = totals.select(
         "_range",
@@ -54,9 +63,6 @@ def running_max_before(df: DataFrame, value: str, out: str, ranges: int | None =
         .over(Window.orderBy("_range").rowsBetween(_UNBOUNDED, -1))
         .alias("_carry"),
     )
-    inside = F.max(value).over(
-        Window.partitionBy("_range").orderBy("seq").rowsBetween(_UNBOUNDED, -1)
-    )
     return (
         ranged.withColumn("_inside", inside)
         .join(F.broadcast(carry), "_range")
@@ -105,7 +111,7 @@ def price_prefixes(applied: DataFrame, ranges: int | None = None) -> DataFrame:
     """
     m = F.col("method")
     price = applied.filter(m.isin(*rp.PRICE_METHODS)).select("name", "seq", "method", "param")
-    ranged = _with_seq_ranges(price, ranges)
+    ranged, _ = _with_seq_ranges(price, ranges)
     is_abs = F.col("method") == rp.PRICE_ABS
     f = F.when(~is_abs, F.lit(1.0) + rp.param_number() / F.lit(100.0))
     w_in = Window.partitionBy("name", "_range").orderBy("seq").rowsBetween(_UNBOUNDED, 0)

@@ -2,7 +2,8 @@
 
 The replay here is a step-by-step recursive query: each recursion applies a
 name's next log entry to every product of that name, exactly as the log
-reads, with no closed form.  It is the independent statement the
+reads, with no closed form.  The loaded products and the numbered steps are
+materialized once, so the recursion does not re-derive them at every step.  It is the independent statement the
 aggregate-based Spark replay is tested against.
 """
 
@@ -15,7 +16,7 @@ KNOWN_METHODS = "('price_abs', 'price_percent', 'quantity_add', 'quantity_sub',
 NUMERIC_METHODS = "('price_abs', 'price_percent', 'quantity_add', 'quantity_sub')"
 
 PRODUCTS = KV + "," + _pivot("product_blocks", PRODUCT_FIELDS, "product_text") + f""",
-products_loaded AS (
+products_loaded AS MATERIALIZED (
   SELECT row_number() OVER (ORDER BY block_ref, record_no) AS id, name,
          CASE WHEN CAST(price AS DOUBLE) <= 0 THEN 0.0 ELSE CAST(price AS DOUBLE) END AS price,
          {_long('quantity')} AS quantity, category, "fromCity",
@@ -26,7 +27,7 @@ products_loaded AS (
   WHERE (price IS NULL OR {_num('price')}) AND {_num('quantity')} AND {_num('views')}
 ),
 entries AS (SELECT DISTINCT seq, name, method, param, changed_at FROM product_changes),
-classified AS (
+classified AS MATERIALIZED (
   SELECT e.seq, e.name, e.method, e.param, e.changed_at,
          CASE WHEN e.method NOT IN {KNOWN_METHODS} THEN 'unknown_method'
               WHEN e.method IN {NUMERIC_METHODS}
@@ -38,7 +39,7 @@ classified AS (
               ELSE 'applied' END AS status
   FROM entries e
 ),
-steps AS (
+steps AS MATERIALIZED (
   SELECT name, method, param,
          row_number() OVER (PARTITION BY name ORDER BY seq) AS step
   FROM classified WHERE status IN ('applied', 'after_remove')
@@ -186,8 +187,8 @@ SELECT seq, name, method, changed_at, max_before,
 FROM running WHERE epoch_us(max_before) - epoch_us(changed_at) > CAST(6 * 3600 AS BIGINT) * 1000000"""
 
 PRODUCT_PRICE_TRAIL = "WITH RECURSIVE " + PRODUCTS.replace(
-    "steps AS (\n  SELECT name, method, param,",
-    "steps AS (\n  SELECT name, method, param, seq,",
+    "steps AS MATERIALIZED (\n  SELECT name, method, param,",
+    "steps AS MATERIALIZED (\n  SELECT name, method, param, seq,",
 ).replace(
     "replay(id, name, price, quantity, available, counter, gone, step) AS (\n"
     "  SELECT id, name, price, quantity, \"isAvailable\", update_counter, false, CAST(0 AS BIGINT)\n",

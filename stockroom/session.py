@@ -75,6 +75,20 @@ def is_small(df) -> bool:
     return size is not None and size < SMALL_INPUT_BYTES
 
 
+def materialize_if_large(df):
+    """``df`` checkpointed to the shared folder, unless it reads small files.
+
+    For inputs read by several branches of one plan: Spark reuses a shuffle
+    only between identical subtrees, and column pruning usually makes the
+    branches differ, so a large input would otherwise be recomputed (and
+    shuffled) once per branch.
+    """
+    if is_small(df):
+        return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_session(app: str = "stockroom", cores: int | None = None) -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     cores = cores or os.cpu_count() or 4

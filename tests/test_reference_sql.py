@@ -1,8 +1,7 @@
 """Every report against its DuckDB statement over the same raw tables."""
 
 import pytest
-from conftest import data_dir
-from frames import duck_connection, same_rows
+from frames import data_dir, duck_connection, same_rows
 
 from stockroom.jobs import books, products, quality, sales, songs
 from stockroom.plans import books_sql, products_sql, songs_sql
