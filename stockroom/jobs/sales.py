@@ -93,3 +93,7 @@ def book_sales_sample_by_place(
     spark: SparkSession, source_dir: str, fraction: float = sl.SAMPLE_FRACTION, seed: int = sl.SAMPLE_SEED
 ) -> DataFrame:
     return sl.sample_by_place(loads.sales(spark, source_dir).table, fraction, seed)
+
+
+def sales_monthly_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sl.monthly_by_place(loads.sales(spark, source_dir).table)

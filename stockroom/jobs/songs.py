@@ -107,3 +107,7 @@ def songs_explicit_fill_learned(spark: SparkSession, source_dir: str) -> DataFra
     known, missing = ef.known_and_missing(text, loadable)
     model = ef.fit_explicit_model(known)
     return ef.predict_explicit(model, missing, ["pack_ref", "file", "artist", "song", "tempo", "genre"])
+
+
+def songs_in_both_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sg.in_both_sources(loads.songs(spark, source_dir).combined)

@@ -122,3 +122,9 @@ FROM (SELECT DISTINCT sale_ref, price FROM book_sales)
 WHERE price IS NULL OR NOT regexp_full_match(trim(price), '{NUMBER_RE}')"""
 
 BOOK_SALES_DEDUP = "SELECT DISTINCT sale_ref, title, price, place, date FROM book_sales"
+
+SALES_MONTHLY_BY_PLACE = _WITH_SALES + """
+SELECT date_trunc('month', coalesce(try_strptime(date, '%Y-%m-%d'), try_strptime(date, '%d.%m.%Y')))::DATE
+         AS month,
+       place, count(*) AS sales_count, sum(price) AS amount
+FROM sales_loaded GROUP BY ALL"""

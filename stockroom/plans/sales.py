@@ -156,3 +156,20 @@ def sample_by_place(sales: DataFrame, fraction: float = SAMPLE_FRACTION, seed: i
     on partitioning or row order, and every place is sampled at the same rate.
     """
     return sales.filter(uniform_of(seed, F.col("id")) < F.lit(fraction)).select(*SALE_COLUMNS)
+
+
+#: Date layouts of the sales records, tried in order.
+DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy")
+
+
+def sale_date(c: str = "date") -> F.Column:
+    """The sale date read in any of ``DATE_FORMATS``; null when none fits."""
+    return F.coalesce(*[F.try_to_date(F.col(c), fmt) for fmt in DATE_FORMATS])
+
+
+def monthly_by_place(sales: DataFrame) -> DataFrame:
+    """Sales count and amount per calendar month and place; unreadable dates form month null."""
+    month = F.trunc(sale_date(), "month")
+    return sales.groupBy(month.alias("month"), "place").agg(
+        F.count(F.lit(1)).alias("sales_count"), F.sum("price").alias("amount")
+    )

@@ -214,3 +214,17 @@ def tempo_median_by_genre(songs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
         F.count(F.lit(1)).alias("songs"),
         F.percentile_approx("tempo", 0.5, accuracy).alias("median_tempo"),
     )
+
+
+def in_both_sources(combined: DataFrame) -> DataFrame:
+    """(artist, song) pairs present in both sources, with copies and first id per source."""
+    return (
+        combined.groupBy("artist", "song")
+        .agg(
+            F.count_if(F.col("source") == TEXT_SOURCE).alias("text_copies"),
+            F.count_if(F.col("source") == PACK_SOURCE).alias("pack_copies"),
+            F.min(F.when(F.col("source") == TEXT_SOURCE, F.col("id"))).alias("first_text_id"),
+            F.min(F.when(F.col("source") == PACK_SOURCE, F.col("id"))).alias("first_pack_id"),
+        )
+        .filter((F.col("text_copies") > 0) & (F.col("pack_copies") > 0))
+    )

@@ -172,3 +172,15 @@ SELECT 'song_packs' AS source, pack_ref AS ref, 1 AS record_no,
        CASE WHEN duration_ms IS NULL THEN 'duration_ms' ELSE 'year' END AS field,
        'missing' AS problem
 FROM song_packs WHERE duration_ms IS NULL OR year IS NULL"""
+
+SONGS_IN_BOTH_SOURCES = _WITH_SONGS.replace(
+    "SELECT row_number() OVER (ORDER BY source_rank, ref, record_no) AS id,\n         artist,",
+    "SELECT row_number() OVER (ORDER BY source_rank, ref, record_no) AS id, source_rank,\n         artist,",
+) + """
+SELECT artist, song,
+       count(*) FILTER (WHERE source_rank = 0) AS text_copies,
+       count(*) FILTER (WHERE source_rank = 1) AS pack_copies,
+       min(id) FILTER (WHERE source_rank = 0) AS first_text_id,
+       min(id) FILTER (WHERE source_rank = 1) AS first_pack_id
+FROM songs_loaded GROUP BY artist, song
+HAVING count(*) FILTER (WHERE source_rank = 0) > 0 AND count(*) FILTER (WHERE source_rank = 1) > 0"""

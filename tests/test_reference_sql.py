@@ -27,6 +27,7 @@ QUERIES = {
     "sales_orphan_titles": (sales.sales_orphan_titles, books_sql.SALES_ORPHAN_TITLES, False),
     "sales_title_fanout": (sales.sales_title_fanout, books_sql.SALES_TITLE_FANOUT, False),
     "sales_by_place": (sales.sales_by_place, books_sql.SALES_BY_PLACE, False),
+    "sales_monthly_by_place": (sales.sales_monthly_by_place, books_sql.SALES_MONTHLY_BY_PLACE, False),
     "kv_records_parse": (quality.kv_records_parse, songs_sql.KV_RECORDS_PARSE, False),
     "song_blocks_parse": (songs.song_blocks_parse, songs_sql.SONG_BLOCKS_PARSE, False),
     "songs_text_conform": (songs.songs_text_conform, songs_sql.SONGS_TEXT_CONFORM, False),
@@ -44,6 +45,7 @@ QUERIES = {
         songs_sql.SONGS_EXPLICIT_SHARE_BY_GENRE,
         False,
     ),
+    "songs_in_both_sources": (songs.songs_in_both_sources, songs_sql.SONGS_IN_BOTH_SOURCES, False),
     "product_blocks_parse": (products.product_blocks_parse, products_sql.PRODUCT_BLOCKS_PARSE, False),
     "products_load": (products.products_load, products_sql.PRODUCTS_LOAD, False),
     "product_changes_validate": (
