@@ -1,9 +1,11 @@
 """Replaying the change log batch by batch with committed state.
 
-The product table is the state.  Each batch of log entries is reduced to
-per-name summaries and applied to the current state (the same closed form
-as the whole-log replay, starting from the state's values); the new state
-and the last applied ``seq`` are committed together as one version.  An
+The product table is the state, stored in buckets by a hash of the name.
+Each batch of log entries is reduced to per-name summaries and applied to
+the buckets its names fall in (the same closed form as the whole-log
+replay, starting from the state's values); only those buckets are
+rewritten, the others carry over by path, and the bucket map and the last
+applied ``seq`` are committed together as one version.  An
 entry with ``seq`` at or below the committed position is skipped, so a
 batch that is delivered again, a copy of an entry, or a restart after a
 stop never applies anything twice, and the final state equals one replay of
@@ -18,31 +20,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.operators import replay as rp
-from stockroom.schemas import PRODUCT_COLUMNS
-from stockroom.streaming.state import VersionedTable
+from stockroom.schemas import PRODUCT_COLUMNS, PRODUCTS_DDL
+from stockroom.streaming.state import CommitLog
+
+#: Buckets of the stored state; a batch rewrites the buckets its names hash to.
+STATE_BUCKETS = 64
 
 
 class ReplayState:
     """Product state and log position under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = STATE_BUCKETS):
         self.spark = spark
-        self.table = VersionedTable(spark, root, "products")
+        self.log = CommitLog(spark, root)
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col("name")), F.lit(self.buckets))
+
+    def _record(self) -> dict:
+        n = self.log.latest()
+        if n is None:
+            raise RuntimeError("replay state has not been started")
+        return self.log.record(n)
+
+    def _read(self, paths) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], PRODUCTS_DDL)
+        return self.spark.read.schema(PRODUCTS_DDL).parquet(*paths).select(*PRODUCT_COLUMNS)
+
+    def _write(self, rows: DataFrame, n: int) -> dict[str, str]:
+        """Write rows split into bucket folders; the map of buckets written."""
+        path = self.log.new_data_path("products", n)
+        rows.select(*PRODUCT_COLUMNS, self._bucket().alias("bucket")).repartition(
+            "bucket"
+        ).write.partitionBy("bucket").parquet(path)
+        written = {}
+        for folder in self.log.subfolders(path):
+            if folder.startswith("bucket="):
+                written[folder.split("=", 1)[1]] = f"{path}/{folder}"
+        return written
 
     def start(self, products: DataFrame) -> None:
         """Store the loaded products as the first version, unless a state exists."""
-        if self.table.log.latest() is None:
-            self.table.write(products.select(*PRODUCT_COLUMNS), {"last_seq": None, "batch": "start"})
+        if self.log.latest() is None:
+            buckets = self._write(products, 1)
+            self.log.commit(1, {"last_seq": None, "batch": "start", "buckets": buckets})
 
     def current(self) -> tuple[DataFrame, int | None]:
-        _, state, record = self.table.current()
-        if state is None:
-            raise RuntimeError("replay state has not been started")
-        return state, record.get("last_seq")
+        record = self._record()
+        return self._read(list(record["buckets"].values())), record.get("last_seq")
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
         """Apply the batch's entries beyond the committed position; false if none."""
-        state, last_seq = self.current()
+        record = self._record()
+        last_seq = record.get("last_seq")
         entries = rp.unique_entries(batch.select("seq", "name", "method", "param"))
         if last_seq is not None:
             entries = entries.filter(F.col("seq") > F.lit(last_seq))
@@ -50,8 +82,15 @@ class ReplayState:
         high = entries.agg(F.max("seq")).first()[0]
         if high is None:
             return False
-        new_state = rp.replay(state, entries).select(*PRODUCT_COLUMNS)
-        self.table.write(new_state, {"last_seq": int(high), "batch": batch_id})
+        # at most one row per bucket comes back to the driver
+        touched = {str(r[0]) for r in entries.select(self._bucket()).distinct().collect()}
+        old = record["buckets"]
+        state = self._read([p for b, p in old.items() if b in touched])
+        n = self.log.latest() + 1
+        written = self._write(rp.replay(state, entries), n)
+        buckets = {b: p for b, p in old.items() if b not in touched}
+        buckets.update(written)
+        self.log.commit(n, {"last_seq": int(high), "batch": batch_id, "buckets": buckets})
         return True
 
 

@@ -75,6 +75,13 @@ class CommitLog:
         if not self._fs.rename(tmp, final):
             raise OSError(f"could not commit {final}")
 
+    def subfolders(self, path: str) -> list[str]:
+        """Names of the folders directly under ``path`` (empty if it does not exist)."""
+        p = self._path(path)
+        if not self._fs.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory())
+
     def new_data_path(self, name: str, n: int) -> str:
         return f"{self.root}/{name}/v{n:010d}-{uuid.uuid4().hex[:12]}"
 
