@@ -62,7 +62,8 @@ def songs(spark: SparkSession, source_dir: str) -> SongsLoad:
     parsed = sg.parse_song_blocks(raw(spark, source_dir, "song_blocks"))
     text = sg.conform_song_text(parsed)
     packs = sg.conform_song_packs(raw(spark, source_dir, "song_packs"))
-    return SongsLoad(parsed, text, packs, sg.combine_songs(text.table, packs.table))
+    combined = sg.combine_songs(text.table, packs.table, small=text.small and packs.small)
+    return SongsLoad(parsed, text, packs, combined)
 
 
 @dataclass

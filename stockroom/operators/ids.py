@@ -65,16 +65,21 @@ def with_dense_id(
     range_key: Column | None = None,
     ranges: int | None = None,
     materialize: bool = False,
+    small: bool | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows 1, 2, ... in ``order_cols`` order.
 
     ``range_key`` is a numeric column that never decreases along that order;
-    it decides the ranges and defaults to ``order_cols[0]``.
+    it decides the ranges and defaults to ``order_cols[0]``.  ``small``
+    overrides the size check, for input that was checkpointed from files
+    whose size the caller already checked.
     """
     spark = df.sparkSession
     key_expr = (range_key if range_key is not None else F.col(order_cols[0])).cast("double")
     keyed = df.withColumn("_range_key", key_expr)
-    small = ranges is None and is_small(df)
+    if small is None:
+        small = is_small(df)
+    small = ranges is None and small
     if materialize and not small:
         checkpoint_root(spark)
         keyed = keyed.checkpoint(eager=True)

@@ -59,10 +59,11 @@ def failure_columns(checks: list[Check]) -> tuple[Column, Column]:
 
 @dataclass
 class Loaded:
-    """A typed table and the records it set aside."""
+    """A typed table, the records it set aside, and whether its input was small."""
 
     table: DataFrame
     quarantine: DataFrame
+    small: bool | None = None
 
 
 def split_loaded(

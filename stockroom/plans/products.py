@@ -18,6 +18,7 @@ from stockroom.operators.aggregates import top_k
 from stockroom.operators.ids import with_dense_id
 from stockroom.operators.quarantine import Loaded, optional_number, required_number, split_loaded
 from stockroom.schemas import PRODUCT_COLUMNS, PRODUCT_FIELDS
+from stockroom.session import is_small
 from stockroom.sources.kv_text import parse_kv_records, pick_fields
 
 MOST_UPDATED_K = 10
@@ -61,7 +62,7 @@ def load_products(parsed: DataFrame) -> Loaded:
         to_long("views").alias("views"),
         F.lit(0).cast("bigint").alias("update_counter"),
     )
-    numbered = with_dense_id(typed, ["block_ref", "record_no"])
+    numbered = with_dense_id(typed, ["block_ref", "record_no"], small=is_small(parsed))
     return Loaded(numbered, bad)
 
 

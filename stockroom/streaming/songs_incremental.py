@@ -58,9 +58,9 @@ class SongStore:
         new_packs = packs.join(
             done.filter(F.col("source") == sg.PACK_SOURCE).select("file"), "file", "left_anti"
         )
-        text = sg.conform_song_text(sg.parse_song_blocks(new_blocks)).table
-        packed = sg.conform_song_packs(new_packs).table
-        combined = sg.combine_songs(text, packed)
+        text = sg.conform_song_text(sg.parse_song_blocks(new_blocks))
+        packed = sg.conform_song_packs(new_packs)
+        combined = sg.combine_songs(text.table, packed.table, small=text.small and packed.small)
         offset = self.max_id()
         songs = combined.select(
             "source",
