@@ -8,7 +8,7 @@ aggregate-based Spark replay is tested against.
 """
 
 from stockroom.plans.books_sql import NUMBER_RE
-from stockroom.plans.songs_sql import KV, _long, _num, _pivot
+from stockroom.plans.songs_sql import KV, SONGS, _long, _num, _pivot
 
 PRODUCT_FIELDS = ["name", "price", "quantity", "category", "fromCity", "isAvailable", "views"]
 
@@ -231,3 +231,19 @@ FROM running
 WHERE max_before IS NULL
    OR epoch_us(max_before) - epoch_us(changed_at) <= CAST(6 * 3600 AS BIGINT) * 1000000
 GROUP BY ALL"""
+
+_SONGS_AFTER_KV = SONGS[len(KV) + 1 :]
+
+INGEST_FILE_SUMMARY = "WITH RECURSIVE " + PRODUCTS + "," + _SONGS_AFTER_KV + """
+SELECT 'song_blocks' AS source, t.file, count(*) AS records, count(y.block_ref) AS loaded,
+       count(*) - count(y.block_ref) AS quarantined
+FROM song_text t LEFT JOIN song_text_typed y ON t.block_ref = y.block_ref AND t.record_no = y.record_no
+GROUP BY t.file
+UNION ALL
+SELECT 'song_packs', p.file, count(*), count(t.pack_ref), count(*) - count(t.pack_ref)
+FROM song_packs p LEFT JOIN packs_typed t ON p.pack_ref = t.pack_ref
+GROUP BY p.file
+UNION ALL
+SELECT 'product_blocks', t.file, count(*), count(l.block_ref), count(*) - count(l.block_ref)
+FROM product_text t LEFT JOIN products_loaded l ON t.block_ref = l.block_ref AND t.record_no = l.record_no
+GROUP BY t.file"""

@@ -98,6 +98,7 @@ QUERIES = {
         False,
     ),
     "product_price_trail": (products.product_price_trail, products_sql.PRODUCT_PRICE_TRAIL, False),
+    "ingest_file_summary": (quality.ingest_file_summary, products_sql.INGEST_FILE_SUMMARY, False),
 }
 
 #: Queries also checked on the small tables with nulls, copies and repeated keys.
