@@ -161,12 +161,13 @@ def product_changes_heavy_hitters_approx(
 def products_state_as_of(spark: SparkSession, source_dir: str, seq: int | None = None) -> DataFrame:
     """The products after the entries with ``seq`` at most the given value.
 
-    Without a value the audit point is the median log position.
+    Without a value the audit point is the middle of the log's ``seq`` range,
+    ``(min + max) // 2``: one aggregate, and the same on every run.
     """
     snapshot, log = _snapshot_and_log(spark, source_dir)
     if seq is None:
-        cut = rp.unique_entries(log).approxQuantile("seq", [0.5], 0.001)
-        seq = int(cut[0]) if cut else 0
+        lo, hi = log.agg(F.min("seq"), F.max("seq")).first()
+        seq = (lo + hi) // 2 if lo is not None else 0
     return pr.replayed(snapshot, log.filter(F.col("seq") <= F.lit(seq)))
 
 

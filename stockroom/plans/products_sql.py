@@ -247,3 +247,9 @@ UNION ALL
 SELECT 'product_blocks', t.file, count(*), count(l.block_ref), count(*) - count(l.block_ref)
 FROM product_text t LEFT JOIN products_loaded l ON t.block_ref = l.block_ref AND t.record_no = l.record_no
 GROUP BY t.file"""
+
+PRODUCTS_STATE_AS_OF_MIDDLE = "WITH RECURSIVE " + PRODUCTS.replace(
+    "entries AS (SELECT DISTINCT seq, name, method, param, changed_at FROM product_changes)",
+    "entries AS (SELECT DISTINCT seq, name, method, param, changed_at FROM product_changes\n"
+    "  WHERE seq <= (SELECT (min(seq) + max(seq)) // 2 FROM product_changes))",
+) + "\nSELECT * FROM products_after"
