@@ -253,3 +253,31 @@ PRODUCTS_STATE_AS_OF_MIDDLE = "WITH RECURSIVE " + PRODUCTS.replace(
     "entries AS (SELECT DISTINCT seq, name, method, param, changed_at FROM product_changes\n"
     "  WHERE seq <= (SELECT (min(seq) + max(seq)) // 2 FROM product_changes))",
 ) + "\nSELECT * FROM products_after"
+
+PRODUCT_CHANGES_COMPACT = "WITH RECURSIVE " + PRODUCTS + f""",
+applied AS (SELECT * FROM classified WHERE status = 'applied'),
+last_abs AS (SELECT name, max(seq) AS abs_seq FROM applied WHERE method = 'price_abs' GROUP BY name),
+summary AS (
+  SELECT a.name,
+         bool_or(a.method = 'remove') AS removed,
+         arg_max(CASE WHEN TRY_CAST(trim(a.param) AS DOUBLE) <= 0 THEN 0.0 ELSE TRY_CAST(trim(a.param) AS DOUBLE) END,
+                 a.seq) FILTER (WHERE a.method = 'price_abs') AS base_price,
+         list(TRY_CAST(trim(a.param) AS DOUBLE) ORDER BY a.seq)
+           FILTER (WHERE a.method = 'price_percent' AND (l.abs_seq IS NULL OR a.seq > l.abs_seq)) AS percents,
+         CAST(sum(CASE a.method
+                    WHEN 'quantity_add' THEN CAST(trunc(TRY_CAST(trim(a.param) AS DOUBLE)) AS BIGINT)
+                    WHEN 'quantity_sub' THEN -CAST(trunc(TRY_CAST(trim(a.param) AS DOUBLE)) AS BIGINT)
+                    ELSE 0 END) AS BIGINT)
+           AS quantity_delta,
+         arg_max(coalesce(a.param = 'True', false), a.seq) FILTER (WHERE a.method = 'available') AS available,
+         count(*) FILTER (WHERE a.method <> 'remove') AS applied
+  FROM applied a LEFT JOIN last_abs l ON a.name = l.name
+  GROUP BY a.name
+)
+SELECT name, removed,
+       CASE WHEN removed THEN NULL ELSE base_price END AS base_price,
+       CASE WHEN removed THEN NULL ELSE coalesce(percents, CAST([] AS DOUBLE[])) END AS percents,
+       CASE WHEN removed THEN NULL ELSE quantity_delta END AS quantity_delta,
+       CASE WHEN removed THEN NULL ELSE available END AS available,
+       applied
+FROM summary"""

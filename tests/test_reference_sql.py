@@ -100,6 +100,7 @@ QUERIES = {
     "product_price_trail": (products.product_price_trail, products_sql.PRODUCT_PRICE_TRAIL, False),
     "ingest_file_summary": (quality.ingest_file_summary, products_sql.INGEST_FILE_SUMMARY, False),
     "products_state_as_of": (products.products_state_as_of, products_sql.PRODUCTS_STATE_AS_OF_MIDDLE, False),
+    "product_changes_compact": (products.product_changes_compact, products_sql.PRODUCT_CHANGES_COMPACT, False),
 }
 
 #: Queries also checked on the small tables with nulls, copies and repeated keys.
