@@ -76,3 +76,23 @@ def test_heavy_hitters_bounds(spark, duck):
     for name, est in got.items():
         assert counts[name] >= 0.9 * 0.01 * total
         assert abs(est - counts[name]) <= 0.001 * total
+
+
+def test_sample_by_place_bounds(spark, duck):
+    per_place = dict(
+        duck.execute(
+            "WITH " + books_sql.BOOKS_LOADED + "," + books_sql.SALES_LOADED
+            + " SELECT place, count(*) FROM sales_loaded GROUP BY place"
+        ).fetchall()
+    )
+    sample = sales.book_sales_sample_by_place(spark, data_dir(SCALE))
+    rows = sample.collect()
+    assert len({r.id for r in rows}) == len(rows)
+    kept = {}
+    for r in rows:
+        kept[r.place] = kept.get(r.place, 0) + 1
+    f = 0.01
+    for place, n in per_place.items():
+        assert abs(kept.get(place, 0) - n * f) <= 3 * math.sqrt(n * f * (1 - f)) + 1
+    again = {r.id for r in sales.book_sales_sample_by_place(spark, data_dir(SCALE)).collect()}
+    assert again == {r.id for r in rows}
