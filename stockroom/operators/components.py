@@ -1,14 +1,13 @@
-"""Connected components of rows linked through shared key values.
-
-Rows are linked when they share a value of any link column (null links
-nothing).  Each round spreads the smallest label through every shared value:
-a value's label is the least label of its rows (a partial aggregation, so a
-value shared by a third of the rows costs one row per map task), and each
-row takes the least label among its values.  Labels only fall, so the sum of
-labels falls in every round that changes anything and stays put once the
-labels are final; that sum is the round's only action.  Each round's labels
-are checkpointed to the shared checkpoint folder, which keeps the plan
-short and lets a lost executor recompute from the last round only.
+"""Connected components of rows linked by edges or by shared key values.
+
+Each round hangs every node's larger neighbours on its least neighbour, then
+every node's smaller neighbours on the least of them.  Both steps keep the
+components as they are and shorten every path, so the rounds grow with the
+logarithm of the longest chain of links.  The least neighbour is a partial
+aggregation, and the join that follows it has one row per node on one side,
+so a node with very many links is split by adaptive execution.  Each round's
+edges are checkpointed to the shared folder: plans stay short and a lost
+executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -19,34 +18,73 @@ from pyspark.sql import functions as F
 from stockroom.session import checkpoint_root
 
 
-def min_label_components(rows: DataFrame, id_col: str, link_cols: list[str]) -> DataFrame:
-    """``(id_col, component)``: the least id reachable from each row, itself included."""
-    checkpoint_root(rows.sparkSession)
-    labels = rows.select(id_col, *link_cols, F.col(id_col).alias("label"))
-    total = labels.agg(F.sum("label")).first()[0]
-    while True:
-        step = labels
-        hubs = []
-        for c in link_cols:
-            hub = (
-                step.filter(F.col(c).isNotNull())
-                .groupBy(c)
-                .agg(F.min("label").alias(f"_via_{c}"))
-            )
-            step = step.join(hub, c, "left")
-            hubs.append(F.coalesce(F.col(f"_via_{c}"), F.col("label")))
-        step = step.select(id_col, *link_cols, F.least(F.col("label"), *hubs).alias("label"))
-        step = step.checkpoint(eager=True)
-        new_total = step.agg(F.sum("label")).first()[0]
-        labels = step
-        if new_total == total:
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return (
+        both.filter("b > a")
+        .join(least, "a")
+        .select(F.col("b").alias("a"), F.col("m").alias("b"))
+        .distinct()
+    )
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def _signature(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first())
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``(id, component)`` for every node of an edge that is not its component's least node.
+
+    ``component`` is the least id reachable from ``id``.  Edges with a null
+    end, and edges from a node to itself, link nothing; nodes that are left
+    out are their own component.
+    """
+    checkpoint_root(edges.sparkSession)
+    a, b = F.col(left), F.col(right)
+    edges = (
+        edges.filter(a != b)
+        .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+        .distinct()
+        .checkpoint()
+    )
+    before = _signature(edges)
+    while before[0]:
+        edges = _hang_smaller(_hang_larger(edges)).checkpoint()
+        after = _signature(edges)
+        if after == before:
             break
-        total = new_total
-    return labels.select(id_col, F.col("label").alias("component"))
+        before = after
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+
+def shared_value_components(rows: DataFrame, id_col: str, link_cols: list[str]) -> DataFrame:
+    """``(id_col, component)``: the least id reachable from each row, itself included.
+
+    Rows are linked when they share a value of any link column; null links
+    nothing.  Every row is linked to the least id that has its value, so a
+    value adds one edge per row, not one per pair.
+    """
+    edges = None
+    for c in link_cols:
+        keyed = rows.filter(F.col(c).isNotNull()).select(F.col(id_col).alias("id"), c)
+        least = keyed.groupBy(c).agg(F.min("id").alias("least"))
+        links = keyed.join(least, c).select("id", "least")
+        edges = links if edges is None else edges.unionByName(links)
+    found = connected_components(edges, "id", "least").withColumnRenamed("id", id_col)
+    return rows.select(id_col).join(found, id_col, "left").select(
+        id_col, F.coalesce("component", id_col).alias("component")
+    )
 
 
 def title_author_components(books: DataFrame) -> DataFrame:
     """``id, component, size`` for books linked by equal title or equal non-null author."""
-    comp = min_label_components(books, "id", ["title", "author"])
+    comp = shared_value_components(books, "id", ["title", "author"])
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("id", "component", "size")

@@ -9,7 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from stockroom.operators.aggregates import top_k_per_group
-from stockroom.operators.components import min_label_components
+from stockroom.operators import components
 from stockroom.operators.ids import with_dense_id
 from stockroom.operators.scan import late_entries, price_trail
 from stockroom.plans import explicit_fill as ef
@@ -49,10 +49,26 @@ def test_top_k_per_group_with_a_hot_group(spark):
 def test_components_brute_force(spark):
     rows = [(1, "x", "p"), (2, "y", "p"), (3, "y", None), (4, "z", None), (5, "w", "q"), (6, "z", "q"), (7, "v", None)]
     df = spark.createDataFrame(rows, "id long, title string, author string")
-    got = {r.id: r.component for r in min_label_components(df, "id", ["title", "author"]).collect()}
+    got = {r.id: r.component for r in components.shared_value_components(df, "id", ["title", "author"]).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4, 7: 7}
 
 
+def test_chain_of_links_needs_few_rounds(spark, monkeypatch):
+    rounds = []
+    real = components._hang_larger
+    monkeypatch.setattr(components, "_hang_larger", lambda e: rounds.append(1) or real(e))
+    chain = spark.range(1, 1001).select("id", (F.col("id") + 1).alias("next"))
+    got = components.connected_components(chain, "id", "next")
+    assert {r.component for r in got.collect()} == {1}
+    assert got.count() == 1000
+    assert len(rounds) <= 13
+
+
+def test_components_without_edges(spark):
+    none = spark.createDataFrame([(1, 1), (2, None)], "a bigint, b bigint")
+    assert components.connected_components(none, "a", "b").count() == 0
+
+
 def test_late_entries_brute_force(spark):
     rng = random.Random(11)
     t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
