@@ -15,9 +15,11 @@ text is one piece of one token.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,8 @@ from stockroom.session import checkpoint_root
 
 SIZE = 2048
 END_ID = 0
-#: Words whose ids a task remembers before it starts over.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker process remembers before it starts over, about 200 bytes each.
+REMEMBERED_WORDS = 1_200_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length int, ids_crc32 bigint"
 
@@ -73,30 +75,49 @@ def plan_sequences(counts: dict[int, int], size: int = SIZE) -> list[tuple[int,
     return runs
 
 
+#: Closing punctuation after a letter, which word tokenizers take for a word of its own.
+_CLOSING = re.compile(r"(?<=[a-z])([.,])(?= )")
+
+
+def _simplified(text: str) -> str:
+    return _CLOSING.sub(r" \1", text.encode().lower().decode())
+
+
+@cache
+def _tokenizer(path: str):
+    """The tokenizer of a file, how to cut texts for it, and the ids of words it has met.
+
+    The ids are kept from task to task.  A tokenizer that ignores case and cuts
+    words from punctuation gets simplified texts, which have fewer different words.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    probe = "The end, Then. I "
+    alike = tokenizer.encode(probe).ids == tokenizer.encode(_simplified(probe)).ids
+    return tokenizer, _simplified if alike else str, {"": b""}
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SIZE, end_id: int = END_ID) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of every document's token pieces.
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library whose tokens
-    never span white space.  Each task remembers the ids of words it has met.
+    never span white space.  Each worker process remembers the ids of words it has met.
     The file must be readable under this path wherever tasks run.
     """
 
     def pieces(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {"": b""}
+        tokenizer, simplify, known = _tokenizer(tokenizer_file)
         end = np.array([end_id], dtype="<u4").tobytes()
         for part in parts:
             out = []
             for doc_id, text in zip(part["doc_id"], part["text"]):
-                words = (text or "").replace("\n", " ").split(" ")
-                fresh = [w for w in dict.fromkeys(words) if w not in known]
+                words = simplify((text or "").replace("\n", " ") + " ").split(" ")
                 if len(known) > REMEMBERED_WORDS:
-                    known = {"": b""}
-                    fresh = list(dict.fromkeys(words))
+                    known.clear()
+                fresh = [w for w in dict.fromkeys(words) if w not in known]
                 for at in range(0, len(fresh), 10_000):
                     batch = fresh[at : at + 10_000]
                     for word, e in zip(batch, tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
@@ -119,13 +140,10 @@ def place_pieces(pieces: DataFrame, size: int = SIZE) -> DataFrame:
     spark = pieces.sparkSession
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = pieces.withColumn("slice", F.expr(f"pmod(xxhash64(doc_id, piece), {slices})").cast("int"))
-    sizes = sliced.groupBy("length", "slice").count().collect()  # at most size * slices rows
-    counts: dict[int, int] = defaultdict(int)
-    before = []
-    for length, part, n in sorted(map(tuple, sizes)):
-        before.append((length, part, counts[length]))
-        counts[length] += n
-    starts = spark.createDataFrame(before, "s_length int, s_slice int, before bigint")
+    sizes = sliced.groupBy(F.col("length").alias("s_length"), F.col("slice").alias("s_slice")).count()
+    earlier = Window.partitionBy("s_length").orderBy("s_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
+    counts = {r.s_length: r.n for r in sizes.groupBy("s_length").agg(F.sum("count").alias("n")).collect()}
     plan = spark.createDataFrame(
         plan_sequences(counts, size),
         "p_length int, first_rank bigint, last_rank bigint, first_sequence bigint, each int, p_offset int",
@@ -134,7 +152,7 @@ def place_pieces(pieces: DataFrame, size: int = SIZE) -> DataFrame:
     nth = F.col("rank") - F.col("first_rank")
     return (
         sliced.withColumn("nth", rank - 1)
-        .join(F.broadcast(starts), (F.col("length") == F.col("s_length")) & (F.col("slice") == F.col("s_slice")))
+        .join(starts, (F.col("length") == F.col("s_length")) & (F.col("slice") == F.col("s_slice")))
         .withColumn("rank", F.col("nth") + F.col("before"))
         .join(
             F.broadcast(plan),
