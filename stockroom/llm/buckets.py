@@ -15,29 +15,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def units(rows: DataFrame, bucket: str, id_col: str, cells: int, block: int = 1024) -> DataFrame:
-    """``rows`` that share their bucket with others, once per unit they belong to.
+def bucket_sizes(rows: DataFrame, bucket: str) -> DataFrame:
+    """``of_bucket, size`` of the buckets that hold several rows."""
+    sizes = rows.groupBy(F.col(bucket).alias("of_bucket")).agg(F.count(F.lit(1)).alias("size"))
+    return sizes.filter("size > 1")
+
+
+def units(
+    rows: DataFrame, sizes: DataFrame, bucket: str, id_col: str, cells: int, block: int = 1024
+) -> DataFrame:
+    """The ``rows`` of the buckets in ``sizes``, once per unit they belong to.
 
     Adds ``unit`` (rows to compare with each other), ``side`` (0 or 1; null when
     the unit is a single block, whose rows are all compared) and ``cell`` (of
     0 to ``cells - 1``, whole units each).
     """
-    sizes = (
-        rows.groupBy(bucket)
-        .agg(F.count(F.lit(1)).alias("size"))
-        .filter("size > 1")
-        .select(F.col(bucket).alias("of_bucket"), F.ceil(F.col("size") / block).alias("blocks"))
-    )
     own = F.expr(f"pmod(xxhash64({id_col}), blocks)")
     low, high = F.least("own", "other"), F.greatest("own", "other")
     return (
         rows.join(sizes, F.col(bucket) == F.col("of_bucket"))
+        .withColumn("blocks", F.ceil(F.col("size") / block))
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("unit", F.xxhash64(bucket, low, high))
         .withColumn("side", F.when(F.col("own") != F.col("other"), (F.col("own") > F.col("other")).cast("int")))
         .withColumn("cell", F.expr(f"pmod(unit, {int(cells)})"))
-        .drop("of_bucket", "blocks", "own", "other")
+        .drop("of_bucket", "size", "blocks", "own", "other")
     )
 
 

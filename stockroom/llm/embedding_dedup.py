@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.buckets import connect, units
+from stockroom.llm.buckets import bucket_sizes, connect, units
 from stockroom.operators.components import connected_components
 from stockroom.session import checkpoint_root
 
@@ -111,7 +111,7 @@ def near_duplicates(
     n = vectors.count()
     hashed = good.withColumn("bucket", F.explode(_buckets(tables, hashes, width)("embedding")))
     links = (
-        units(hashed, "bucket", "vec_id", max(1, n * tables // cell_rows))
+        units(hashed, bucket_sizes(hashed, "bucket"), "bucket", "vec_id", max(1, n * tables // cell_rows))
         .groupBy("cell")
         .applyInPandas(_compare(min_cosine, count=False), "a bigint, b bigint")
     )
@@ -119,10 +119,10 @@ def near_duplicates(
     members = groups.unionByName(
         groups.select(F.col("component").alias("id"), "component").distinct()
     )
+    grouped = good.join(members, F.col("vec_id") == F.col("id"))
+    sizes = bucket_sizes(members, "component")
     counts = (
-        units(
-            good.join(members, F.col("vec_id") == F.col("id")), "component", "vec_id", max(1, n // cell_rows)
-        )
+        units(grouped, sizes, "component", "vec_id", max(1, n // cell_rows))
         .groupBy("cell")
         .applyInPandas(_compare(min_cosine, count=True), "a bigint, b bigint")
         .groupBy(F.col("a").alias("l_id"))

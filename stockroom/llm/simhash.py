@@ -12,8 +12,8 @@ segments that differ in one bit share the codeword of either, and two that
 differ in two bits share one of their codewords.  By the pigeonhole principle
 four differing bits leave either two segments with at most one each, or one
 segment equal and two with two each.  Both cases give the two fingerprints a
-common key of one segment's codeword with another's codeword or bits.  Rows
-that share a key are compared bit by bit.
+common key of one segment's codeword with another's codeword or bits.
+Fingerprints that share a key are compared bit by bit.
 
 Texts with equal fingerprints are one row from there on, so a text copied a
 million times costs one comparison.  Null texts count as empty; texts without
@@ -170,11 +170,20 @@ def near_duplicates(
 
     keyed = distinct.select("simhash", F.explode(keys("simhash")).alias("key"))
     cells = max(1, distinct.count() * 50 // cell_rows)
+    # Most keys that are shared at all are shared by two fingerprints, the least and the greatest.
+    shared = (
+        keyed.groupBy(F.col("key").alias("of_bucket"))
+        .agg(F.count(F.lit(1)).alias("size"), F.min("simhash").alias("a"), F.max("simhash").alias("b"))
+        .filter((F.col("size") > 2) | ((F.col("size") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)))
+        .checkpoint()
+    )
+    crowded = shared.filter("size > 2").select("of_bucket", "size")
     links = (
-        units(keyed, "key", "simhash", cells)
+        units(keyed, crowded, "key", "simhash", cells)
         .select("cell", "unit", "side", "simhash")
         .groupBy("cell")
         .applyInPandas(_near_pairs(max_bits), "a bigint, b bigint")
+        .unionByName(shared.filter("size = 2").select("a", "b"))
     )
     # Components of documents: each fingerprint stands for its least document.
     first = distinct.select(F.col("simhash").alias("a"), F.col("least_doc").alias("doc_a"))
