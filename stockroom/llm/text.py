@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words are runs of anything but ASCII white space.
@@ -25,3 +26,14 @@ def words(text: Column) -> Column:
 def hash_share(key: Column, parts: int) -> Column:
     """CRC-32 of the key's text modulo ``parts``, for splits that never change."""
     return F.crc32(key.cast("string").cast("binary")) % parts
+
+
+def most_frequent(counts: DataFrame, size: str, most: int) -> DataFrame:
+    """The rows of the greatest ``size``, about ``most`` of them; read ``counts`` from storage.
+
+    A quantile sets the least size, so no task and no driver ranks the rows.
+    """
+    rows = counts.count()
+    share = max(0.0, 1 - most / max(1, rows))
+    least = counts.agg(F.percentile_approx(size, share, F.lit(math.ceil(100 + 50 * rows / most)))).first()[0]
+    return counts.filter(F.col(size) > least) if share else counts
