@@ -44,7 +44,10 @@ def to_double(c) -> Column:
 def to_long(c) -> Column:
     """The number truncated toward zero, null when absent or unreadable."""
     c = _col(c)
-    return F.when(is_number(c), c.try_cast("decimal(38,10)").try_cast("bigint"))
+    # Text is cut at the decimal point, since a cast to decimal would round.
+    whole = F.regexp_replace(F.regexp_replace(c, r"\..*$", ""), r"^[+-]?$", "0")
+    value = F.when(c.rlike("[eE]"), c.try_cast("double").try_cast("bigint")).otherwise(whole.try_cast("bigint"))
+    return F.when(is_number(c), value)
 
 
 def text_flag(c, true_values=TRUE_TEXT) -> Column:

@@ -9,18 +9,20 @@ from stockroom.session import new_work_dir
 from stockroom.streaming.hourly import hourly_counts_stream
 from stockroom.streaming.replay_stream import replay_stream
 from stockroom.streaming.sales_totals import author_totals_stream
+from stockroom.tables import table_path
 
 LATE_AFTER_HOURS = 6
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A raw table as a file stream: one micro-batch per ``files_per_batch`` files."""
-    return (
-        spark.readStream.schema(loads.RAW_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def read_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A raw table as a file stream, stored as one file or as a folder of part files.
+
+    All files that are there make up one micro-batch: part files have no order
+    of their own, so only together do they hold the rows in key order.
+    """
+    # Spark takes a stream's plain path for a folder; a pattern may name a file as well.
+    path = table_path(source_dir, name)
+    return spark.readStream.schema(loads.RAW_SCHEMAS[name]).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def products_replay_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -170,9 +170,9 @@ def summarize(applied: DataFrame) -> DataFrame:
 
 def final_price(start: Column, zero_factor: Column, factor: Column) -> Column:
     """The closed form of a run of percent steps from ``start``."""
-    return F.when(start.isNull(), F.lit(None).cast("double")).when(zero_factor, F.lit(0.0)).otherwise(
-        clamp_min_zero(start * factor)
-    )
+    # A price of zero stays zero, also when the factors multiply to infinity.
+    stays_zero = zero_factor | (start <= F.lit(0.0))
+    return F.when(start.isNull(), F.lit(None).cast("double")).when(stays_zero, F.lit(0.0)).otherwise(start * factor)
 
 
 def apply_summary(rows: DataFrame, summary: DataFrame, key: str = "name") -> DataFrame:

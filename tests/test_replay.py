@@ -4,7 +4,9 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from stockroom.functions.scalars import to_long
 from stockroom.operators import replay as rp
 from stockroom.plans.products import replayed
 
@@ -141,3 +143,20 @@ def test_replay_has_no_python(spark):
     log = spark.createDataFrame(LOG, LOG_DDL)
     plan = replayed(products, log)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_zero_price_stays_zero_under_any_rise(spark):
+    products = spark.createDataFrame([(1, "a", 0.0)], "id bigint, name string, price double")
+    df = products.select(
+        rp.final_price(products.price, F.lit(False), F.lit(math.inf)).alias("huge"),
+        rp.final_price(products.price, F.lit(False), F.lit(1.1**7000)).alias("long"),
+        rp.final_price(products.price + 2, F.lit(False), F.lit(1.5)).alias("plain"),
+    )
+    assert tuple(df.first()) == (0.0, 0.0, 3.0)
+
+
+def test_numbers_are_cut_toward_zero(spark):
+    texts = {"2.99999999999": 2, "-0.99999999999": 0, "-7.9": -7, ".5": 0, "-.5": 0, "3.": 3, "+4": 4, "1.25e1": 12,
+             "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "abc": None, "1e": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", to_long("t").alias("n"))
+    assert {r.t: r.n for r in df.collect()} == texts

@@ -4,8 +4,11 @@ import datetime as dt
 import os
 import random
 
+import pytest
+from frames import data_dir
 from pyspark.sql import functions as F
 
+from stockroom.jobs import streams
 from stockroom.operators.merge import merge_batch
 from stockroom.plans.products import replayed
 from stockroom.schemas import PRODUCT_COLUMNS
@@ -14,6 +17,7 @@ from stockroom.streaming.replay_stream import ReplayState, replay_in_batches, re
 from stockroom.streaming.sales_totals import AuthorTotals
 from stockroom.streaming.songs_incremental import SongStore
 from stockroom.streaming.state import AppendedTable
+from stockroom.tables import RAW_TABLES, table_path
 
 PRODUCTS_DDL = (
     "id bigint, name string, price double, quantity bigint, category string, fromCity string, "
@@ -155,3 +159,22 @@ def test_songs_load_each_file_once(spark, scratch_dir):
     assert [g[2] for g in sorted(got, key=lambda g: g[2])] == [1, 2, 3]
     assert ("text", 1, 1, "X", False, None) in got
     assert ("pack", 7, 3, "Z", False, 0.0) in got
+
+
+@pytest.mark.parametrize("table, job", [
+    ("product_changes", "products_replay_stream"),
+    ("product_changes", "product_changes_hourly_stream"),
+    ("book_sales", "sales_author_totals_stream"),
+])
+def test_streams_read_a_folder_of_part_files(spark, scratch_dir, table, job):
+    source = data_dir("sf0.001")
+    for name in RAW_TABLES:
+        if name != table:
+            os.symlink(table_path(source, name), table_path(scratch_dir, name))
+    rows = spark.read.parquet(table_path(source, table))
+    rows.repartition(5, F.xxhash64(rows.columns[0])).write.parquet(table_path(scratch_dir, table))
+
+    def result(folder):
+        return sorted(map(repr, getattr(streams, job)(spark, folder).collect()))
+
+    assert result(scratch_dir) == result(source) != []
