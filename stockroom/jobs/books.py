@@ -50,11 +50,11 @@ def books_most_viewed(spark: SparkSession, source_dir: str, k: int = bk.TOP_K) -
 
 
 def books_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bk.rating_stats(loads.books(spark, source_dir).table)
+    return bk.rating_stats(loads.books(spark, source_dir, numbered=False).table)
 
 
 def books_genre_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bk.genre_frequency(loads.books(spark, source_dir).table)
+    return bk.genre_frequency(loads.books(spark, source_dir, numbered=False).table)
 
 
 def books_long_top_rated(

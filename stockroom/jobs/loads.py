@@ -38,8 +38,8 @@ def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
-def books(spark: SparkSession, source_dir: str) -> Loaded:
-    return bk.load_books(raw(spark, source_dir, "books"))
+def books(spark: SparkSession, source_dir: str, numbered: bool = True) -> Loaded:
+    return bk.load_books(raw(spark, source_dir, "books"), numbered)
 
 
 def sales(spark: SparkSession, source_dir: str) -> Loaded:
@@ -58,11 +58,11 @@ class SongsLoad:
         return sg.songs_table(self.combined)
 
 
-def songs(spark: SparkSession, source_dir: str) -> SongsLoad:
+def songs(spark: SparkSession, source_dir: str, numbered: bool = True) -> SongsLoad:
     parsed = sg.parse_song_blocks(raw(spark, source_dir, "song_blocks"))
     text = sg.conform_song_text(parsed)
     packs = sg.conform_song_packs(raw(spark, source_dir, "song_packs"))
-    combined = sg.combine_songs(text.table, packs.table, small=text.small and packs.small)
+    combined = sg.combine_songs(text.table, packs.table, numbered)
     return SongsLoad(parsed, text, packs, combined)
 
 

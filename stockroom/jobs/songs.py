@@ -55,12 +55,12 @@ def song_packs_conform(spark: SparkSession, source_dir: str) -> DataFrame:
     return sg.conform_song_packs(loads.raw(spark, source_dir, "song_packs")).table
 
 
-def _songs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return loads.songs(spark, source_dir).table
+def _songs(spark: SparkSession, source_dir: str, numbered: bool = False) -> DataFrame:
+    return loads.songs(spark, source_dir, numbered).table
 
 
 def songs_longest(spark: SparkSession, source_dir: str, k: int = sg.TOP_K) -> DataFrame:
-    return sg.longest(_songs(spark, source_dir), k)
+    return sg.longest(_songs(spark, source_dir, numbered=True), k)
 
 
 def songs_duration_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def songs_genre_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def songs_fast(spark: SparkSession, source_dir: str, tempo_limit: float = sg.TEMPO_LIMIT) -> DataFrame:
-    return sg.fast(_songs(spark, source_dir), tempo_limit)
+    return sg.fast(_songs(spark, source_dir, numbered=True), tempo_limit)
 
 
 def songs_artist_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def songs_artist_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def songs_repeated(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sg.repeated(_songs(spark, source_dir))
+    return sg.repeated(_songs(spark, source_dir, numbered=True))
 
 
 def songs_year_stats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,12 +11,8 @@ The range of a row is a pure function of its key, so a recomputed task gives
 the same ids.  The order key must be unique (de-duplicate copies first with
 ``dropDuplicates``, whose map-side aggregation also absorbs hot copy groups).
 
-Numbering reads its input three times (cut points, range sizes, ids), so
-large input should be materialized: the typed loads pass rows that were
-just checkpointed, and ``materialize=True`` checkpoints any other input
-first.  Input that is small (its files total under ``SMALL_INPUT_BYTES``)
-or held in a single partition is numbered as one range, without the
-quantile pass.
+Numbering reads its input three times (cut points, range sizes, ids).  The
+typed loads pass a scan, or parsed rows that were just checkpointed.
 """
 
 from __future__ import annotations
@@ -24,8 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.session import checkpoint_root, is_small
-
 
 def _ranges(spark) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -64,28 +58,15 @@ def with_dense_id(
     id_col: str = "id",
     range_key: Column | None = None,
     ranges: int | None = None,
-    materialize: bool = False,
-    small: bool | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows 1, 2, ... in ``order_cols`` order.
 
     ``range_key`` is a numeric column that never decreases along that order;
-    it decides the ranges and defaults to ``order_cols[0]``.  ``small``
-    overrides the size check, for input that was checkpointed from files
-    whose size the caller already checked.
+    it decides the ranges and defaults to ``order_cols[0]``.
     """
-    spark = df.sparkSession
     key_expr = (range_key if range_key is not None else F.col(order_cols[0])).cast("double")
     keyed = df.withColumn("_range_key", key_expr)
-    if small is None:
-        small = is_small(df)
-    small = ranges is None and small
-    if materialize and not small:
-        checkpoint_root(spark)
-        keyed = keyed.checkpoint(eager=True)
-    wanted = ranges or _ranges(spark)
-    if small or keyed.rdd.getNumPartitions() <= 1:
-        wanted = 1
+    wanted = ranges or _ranges(df.sparkSession)
     splits = quantile_splits(keyed, "_range_key", wanted)
     ranged = keyed.withColumn("_range", range_of(F.col("_range_key"), splits)).drop("_range_key")
     w = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])

@@ -2,7 +2,7 @@
 
 A load lists its checks in the column order of the target table; the first
 check that fails names the field and the problem of a rejected record.
-Loading and quarantining are two filters over one checkpointed projection,
+Loading and quarantining are two filters over one projection,
 so a record is parsed and checked once and goes to exactly one side.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.session import checkpoint_root, is_small
+from stockroom.session import materialize as checkpointed
 
 MISSING = "missing"
 UNREADABLE = "unreadable"
@@ -59,11 +59,10 @@ def failure_columns(checks: list[Check]) -> tuple[Column, Column]:
 
 @dataclass
 class Loaded:
-    """A typed table, the records it set aside, and whether its input was small."""
+    """A typed table and the records it set aside."""
 
     table: DataFrame
     quarantine: DataFrame
-    small: bool | None = None
 
 
 def split_loaded(
@@ -72,23 +71,19 @@ def split_loaded(
     source: str,
     ref: str,
     record_no: str | None = None,
-    materialize: bool | None = None,
+    materialize: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into (passing rows, quarantine rows in the common layout).
 
     ``typed`` must carry the columns the checks read.  The passing rows keep
-    every column of ``typed``.  The checked rows are checkpointed to the
-    shared checkpoint folder, so both sides read them without recomputing,
-    when ``materialize`` is true or, by default, when the input is not small.
-    Loads that parse text pass true: parsing costs more than a scan.
+    every column of ``typed``.  Loads that parse text pass ``materialize``: the
+    checked rows are then checkpointed to the shared folder, so neither side
+    parses again.  Other loads scan their table anew, which costs less than a copy.
     """
     field, problem = failure_columns(checks)
     flagged = typed.withColumn("_field", field).withColumn("_problem", problem)
-    if materialize is None:
-        materialize = not is_small(typed)
     if materialize:
-        checkpoint_root(typed.sparkSession)
-        flagged = flagged.checkpoint(eager=True)
+        flagged = checkpointed(flagged)
     good = flagged.filter(F.col("_field").isNull()).drop("_field", "_problem")
     bad = flagged.filter(F.col("_field").isNotNull()).select(
         F.lit(source).alias("source"),

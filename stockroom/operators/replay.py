@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.scalars import clamp_min_zero, is_number, strip_ws, text_flag, to_double, to_long
-from stockroom.session import materialize_if_large
+from stockroom.session import materialize
 
 PRICE_ABS = "price_abs"
 PRICE_PERCENT = "price_percent"
@@ -75,10 +75,10 @@ def unique_entries(changes: DataFrame) -> DataFrame:
     """One row per ``seq``: repeated deliveries of an entry are copies.
 
     The map-side part of the de-duplication absorbs a hot group of copies.
-    A large log is checkpointed once de-duplicated, since the replay and the
+    The log is checkpointed once de-duplicated, since the replay and the
     classification read it from several branches.
     """
-    return materialize_if_large(changes.dropDuplicates(["seq"]))
+    return materialize(changes.dropDuplicates(["seq"]))
 
 
 def param_number(param: str = "param") -> Column:

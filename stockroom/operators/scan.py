@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from stockroom.functions.scalars import clamp_min_zero
 from stockroom.operators import replay as rp
 from stockroom.operators.ids import quantile_splits, range_of
-from stockroom.session import checkpoint_root, is_small
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -30,17 +29,10 @@ _UNBOUNDED = Window.unboundedPreceding
 def _with_seq_ranges(df: DataFrame, ranges: int | None = None) -> tuple[DataFrame, bool]:
     """Add ``_range``; True with it when the whole log is one range.
 
-    A small log is one range; a large one is checkpointed and cut at
-    quantiles of ``seq``.
+    The log is cut at quantiles of ``seq``.
     """
-    spark = df.sparkSession
-    n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = ranges or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keyed = df.withColumn("_seq_d", F.col("seq").cast("double"))
-    if ranges is None:
-        if is_small(df):
-            return keyed.withColumn("_range", F.lit(0)).drop("_seq_d"), True
-        checkpoint_root(spark)
-        keyed = keyed.checkpoint(eager=True)
     splits = quantile_splits(keyed, "_seq_d", n)
     return keyed.withColumn("_range", range_of(F.col("_seq_d"), splits)).drop("_seq_d"), not splits
 

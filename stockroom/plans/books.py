@@ -19,16 +19,17 @@ PAGE_LIMIT = 200
 TOP_PER_GENRE = 3
 
 
-def load_books(raw: DataFrame) -> Loaded:
+def load_books(raw: DataFrame, numbered: bool = True) -> Loaded:
     """Type book records; books missing an integer field go to quarantine.
 
     ``id`` is the 1-based dense rank of ``book_ref`` among loaded books; every
-    other column is copied unchanged.
+    other column is copied unchanged.  Reports that return no id pass
+    ``numbered`` as false: ``id`` is then ``book_ref``, which has the same order.
     """
     checks = [required_value(f, F.col(f)) for f in REQUIRED_INTEGERS]
     good, bad = split_loaded(raw, checks, source="books", ref="book_ref")
-    table = with_dense_id(good, ["book_ref"]).select(*BOOK_COLUMNS)
-    return Loaded(table, bad)
+    table = with_dense_id(good, ["book_ref"]) if numbered else good.withColumnRenamed("book_ref", "id")
+    return Loaded(table.select(*BOOK_COLUMNS), bad)
 
 
 def most_viewed(books: DataFrame, k: int = TOP_K) -> DataFrame:

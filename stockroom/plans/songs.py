@@ -22,7 +22,6 @@ from stockroom.operators.quarantine import (
     split_loaded,
 )
 from stockroom.schemas import SONG_COLUMNS, SONG_FIELDS
-from stockroom.session import is_small
 from stockroom.sources.kv_text import parse_kv_records, pick_fields
 
 TOP_K = 35
@@ -73,7 +72,7 @@ def conform_song_text(parsed: DataFrame) -> Loaded:
         text_flag("explicit").alias("explicit"),
         to_double("loudness").alias("loudness"),
     )
-    return Loaded(typed, bad, is_small(parsed))
+    return Loaded(typed, bad)
 
 
 def conform_song_packs(packs: DataFrame) -> Loaded:
@@ -109,16 +108,15 @@ def conform_song_packs(packs: DataFrame) -> Loaded:
         .otherwise(F.lit(PACK_DEFAULTS["loudness"]))
         .alias("loudness"),
     )
-    return Loaded(typed, bad, is_small(packs))
+    return Loaded(typed, bad)
 
 
-def combine_songs(text: DataFrame, packs: DataFrame, small: bool | None = None) -> DataFrame:
+def combine_songs(text: DataFrame, packs: DataFrame, numbered: bool = True) -> DataFrame:
     """Union both typed sources with dense ids: text records first, then packs.
 
     The order is (source, ref, record_no); the range key places every text
-    record below every packed one, so a single pass numbers both.  ``small``
-    says whether both inputs were small (see ``with_dense_id``); unknown
-    counts as large.
+    record below every packed one, so a single pass numbers both.  Reports
+    that use no id pass ``numbered`` as false and get a null one.
     """
     both = text.select(
         F.lit(TEXT_SOURCE).alias("source"),
@@ -133,13 +131,13 @@ def combine_songs(text: DataFrame, packs: DataFrame, small: bool | None = None)
             *SONG_FIELDS,
         )
     )
+    if not numbered:
+        return both.withColumn("id", F.lit(None).cast("bigint"))
     rank = F.when(F.col("source") == TEXT_SOURCE, F.lit(0)).otherwise(F.lit(1))
     ordered = both.withColumn("_source_rank", rank)
     range_key = F.col("_source_rank").cast("double") * F.lit(4.0e19) + F.col("ref").cast("double")
-    numbered = with_dense_id(
-        ordered, ["_source_rank", "ref", "record_no"], range_key=range_key, small=bool(small)
-    )
-    return numbered.drop("_source_rank")
+    with_id = with_dense_id(ordered, ["_source_rank", "ref", "record_no"], range_key=range_key)
+    return with_id.drop("_source_rank")
 
 
 def songs_table(combined: DataFrame) -> DataFrame:

@@ -43,48 +43,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-#: Inputs below this many bytes of files are handled in one range and not
-#: checkpointed: recomputing them costs less than writing them.
-SMALL_INPUT_BYTES = 64 * 1024 * 1024
-#: Above this many input files the size is not summed; the input counts as large.
-MAX_FILES_SIZED = 1000
-
-
-def input_bytes(df) -> int | None:
-    """Total size of the files ``df`` reads, or None when unknown or many.
-
-    Uses the file listing Spark already made for the plan (``inputFiles``)
-    and the files' lengths from their file system; no data is read.
-    """
-    files = df.inputFiles()
-    if not files or len(files) > MAX_FILES_SIZED:
-        return None
-    sc = df.sparkSession.sparkContext
-    jvm = sc._jvm
-    conf = sc._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def is_small(df) -> bool:
-    """True when ``df`` reads known files totalling less than ``SMALL_INPUT_BYTES``."""
-    size = input_bytes(df)
-    return size is not None and size < SMALL_INPUT_BYTES
-
-
-def materialize_if_large(df):
-    """``df`` checkpointed to the shared folder, unless it reads small files.
+def materialize(df):
+    """``df`` checkpointed to the shared folder.
 
     For inputs read by several branches of one plan: Spark reuses a shuffle
     only between identical subtrees, and column pruning usually makes the
-    branches differ, so a large input would otherwise be recomputed (and
-    shuffled) once per branch.
+    branches differ, so the input would otherwise be recomputed per branch.
     """
-    if is_small(df):
-        return df
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 

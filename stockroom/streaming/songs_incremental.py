@@ -60,7 +60,7 @@ class SongStore:
         )
         text = sg.conform_song_text(sg.parse_song_blocks(new_blocks))
         packed = sg.conform_song_packs(new_packs)
-        combined = sg.combine_songs(text.table, packed.table, small=text.small and packed.small)
+        combined = sg.combine_songs(text.table, packed.table)
         offset = self.max_id()
         songs = combined.select(
             "source",

@@ -47,3 +47,9 @@ def test_scan_prunes_columns(spark):
     assert schemas
     # only the key, the price and the place are read; title and date are not
     assert all("title" not in line and "date" not in line for line in schemas)
+
+
+def test_statistics_scan_books_once_without_ids(spark):
+    plan = _plan(books.books_rating_stats(spark, data_dir("sf0.001")))
+    assert plan.count("Scan parquet") == 1
+    assert "Join" not in plan and "Window" not in plan and "ExistingRDD" not in plan
