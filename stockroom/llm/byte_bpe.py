@@ -5,7 +5,7 @@ own: its UTF-8 bytes are pieces, and the neighbouring pair whose joined bytes
 have the lowest rank is merged, leftmost first, until no pair has a rank.  The
 merges are a fold of Spark's higher-order functions over the word's pieces.
 The rank table is a literal in the plan.  Spark searches a map entry by entry,
-so the table is an array of small maps, found by a hash of the piece.
+so the table is an array of small maps, found by the remainder of the pair.
 
 Each distinct word is encoded once if it is among the ``common`` most frequent
 words of the table; those are about nine tenths of all words of a text.  Other
@@ -25,11 +25,12 @@ import zlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.text import let
+from stockroom.llm.text import let, most_frequent
+from stockroom.session import checkpoint_root
 
 #: Splits texts the way the public 50k byte-level vocabularies expect.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-COMMON_WORDS = 1 << 17
+COMMON_WORDS = 1 << 18
 #: Longer words are not kept for all tasks, which bounds the size of what is.
 COMMON_WORD_BYTES = 64
 _BUCKETS = 1 << 14
@@ -63,62 +64,66 @@ def with_constant(rows: DataFrame, name: str, value: object, value_type: str) ->
     return rows.withColumn(name, one.scalar())
 
 
-RANKS_TYPE = "array<map<string,int>>"
+#: Ids of the 256 single bytes, and the rank of every pair of ids that may be merged.
+#: A merged pair's rank is its id.
+MERGES_TYPE = "struct<bytes:array<int>,pairs:array<map<bigint,int>>>"
+_PAIR_BUCKETS = 99_991
+_NO_RANK = 2**31 - 1
 
 
-def _rank_table(ranks: dict[bytes, int]) -> list[dict[str, object]]:
-    """Ranks by hexadecimal piece."""
-    return _lookup({piece.hex().upper(): rank for piece, rank in ranks.items()})
+def merge_table(ranks: dict[bytes, int]) -> dict[str, list]:
+    pairs: list[dict[int, int]] = [{} for _ in range(_PAIR_BUCKETS)]
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                pair = left << 24 | right
+                pairs[pair % _PAIR_BUCKETS][pair] = rank
+    return {"bytes": [ranks[bytes([b])] for b in range(256)], "pairs": pairs}
 
 
-def encode_word(word: Column, table: Column) -> Column:
+def encode_word(word: Column, merges: Column) -> Column:
     """Ids of one word: the fold of ranked merges over its bytes."""
-    none = F.lit(2**31 - 1)
 
-    def ranked(a: Column, b: Column) -> Column:
-        return F.coalesce(_find(table, F.concat(a, b)), none)
+    def rank(left: Column, right: Column) -> Column:
+        pair = F.shiftleft(left.cast("bigint"), 24) + right
+        return F.coalesce(F.get(merges["pairs"], (pair % _PAIR_BUCKETS).cast("int"))[pair], F.lit(_NO_RANK))
 
     def merge(state: Column, _: Column) -> Column:
-        pieces, ranks = state["pieces"], state["ranks"]
-
-        def at_lowest(lowest: Column) -> Column:
-            def joined(i: Column) -> Column:  # i counts from 1
-                both = F.concat(pieces[i - 1], pieces[i])
-                left = F.when(i > 1, F.array(ranked(pieces[i - 2], both))).otherwise(F.array().cast("array<int>"))
-                right = F.when(i < F.size(ranks), F.array(ranked(both, pieces[i + 1]))).otherwise(
-                    F.array().cast("array<int>")
-                )
-                return F.struct(
-                    F.concat(
-                        F.slice(pieces, 1, i - 1), F.array(both), F.slice(pieces, i + 2, F.size(pieces))
-                    ).alias("pieces"),
-                    F.concat(
-                        F.slice(ranks, 1, F.greatest(i - 2, F.lit(0))),
-                        left,
-                        right,
-                        F.slice(ranks, i + 2, F.size(pieces)),
-                    ).alias("ranks"),
-                )
-
-            return F.when(lowest < none, let(F.array_position(ranks, lowest).cast("int"), joined)).otherwise(state)
-
-        return let(F.coalesce(F.array_min(ranks), none), at_lowest)
+        ids, ranks, lowest = state["ids"], state["ranks"], state["lowest"]
+
+        def joined(i: Column) -> Column:  # i counts from 1
+            none = F.array().cast("array<int>")
+            after = F.concat(
+                F.slice(ranks, 1, F.greatest(i - 2, F.lit(0))),
+                F.when(i > 1, F.array(rank(ids[i - 2], lowest))).otherwise(none),
+                F.when(i < F.size(ranks), F.array(rank(lowest, ids[i + 1]))).otherwise(none),
+                F.slice(ranks, i + 2, F.size(ids)),
+            )
+            left = F.concat(F.slice(ids, 1, i - 1), F.array(lowest), F.slice(ids, i + 2, F.size(ids)))
+            return let(after, lambda r: stated(left, r))
+
+        return F.when(lowest == _NO_RANK, state).otherwise(
+            let(F.array_position(ranks, lowest).cast("int"), joined)
+        )
+
+    def stated(ids: Column, ranks: Column) -> Column:
+        lowest = F.coalesce(F.array_min(ranks), F.lit(_NO_RANK))
+        return F.struct(ids.alias("ids"), ranks.alias("ranks"), lowest.alias("lowest"))
 
     def fold(code: Column) -> Column:
-        size = (F.length(code) / 2).cast("int")
-        single = F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(code, i * 2 - 1, F.lit(2)))
-        pairs = F.filter(F.sequence(F.lit(1), size), lambda i: i < size)
-
-        def start(pieces: Column) -> Column:
-            ranks = F.transform(pairs, lambda i: ranked(pieces[i - 1], pieces[i]))
-            return F.struct(pieces.alias("pieces"), ranks.alias("ranks"))
-
-        merged = F.aggregate(pairs, let(single, start), merge)["pieces"]
-        whole = _find(table, code)
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(
-            F.transform(merged, lambda piece: _find(table, piece))
+        places = F.sequence(F.lit(1), F.length(code), F.lit(2))
+        single = F.transform(
+            places, lambda i: F.get(merges["bytes"], F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int"))
         )
 
+        def start(ids: Column) -> Column:
+            inner = F.slice(ids, 2, F.size(ids))
+            ranks = F.transform(inner, lambda right, i: rank(ids[i], right))
+            return let(ranks, lambda r: F.aggregate(inner, stated(ids, r), merge)["ids"])
+
+        return let(single, start)
+
     return let(F.hex(F.encode(word, "UTF-8")), fold)
 
 
@@ -128,24 +133,22 @@ def text_words(text: Column, pattern: str = SPLIT) -> Column:
 
 
 def common_words(docs: DataFrame, ranks: dict[bytes, int], pattern: str, common: int) -> dict[str, list[int]]:
-    """The ids of the most frequent words, at most ``common`` of them."""
+    """The ids of the most frequent words, about ``common`` of them."""
+    checkpoint_root(docs.sparkSession)
     counts = docs.select(F.explode(text_words(F.col("text"), pattern)).alias("word")).groupBy("word").count()
-    top = (
-        counts.filter((F.col("count") > 1) & (F.octet_length("word") <= COMMON_WORD_BYTES))
-        .orderBy(F.desc("count"), "word")
-        .limit(common)
-    )
-    top = with_constant(top, "ranks", _rank_table(ranks), RANKS_TYPE)
-    return dict(top.select("word", let(F.col("ranks"), lambda t: encode_word(F.col("word"), t))).collect())
+    counts = counts.filter((F.col("count") > 1) & (F.octet_length("word") <= COMMON_WORD_BYTES)).checkpoint()
+    top = most_frequent(counts, "count", common)
+    top = with_constant(top, "merges", merge_table(ranks), MERGES_TYPE)
+    return dict(top.select("word", let(F.col("merges"), lambda t: encode_word(F.col("word"), t))).collect())
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT, common: int = COMMON_WORDS) -> DataFrame:
     """``doc_id, ids``: the token ids of every text."""
-    tables = {"known": _lookup(common_words(docs, ranks, pattern, common)), "ranks": _rank_table(ranks)}
-    kind = f"struct<known:array<map<string,array<int>>>,ranks:{RANKS_TYPE}>"
+    tables = {"known": _lookup(common_words(docs, ranks, pattern, common)), "merges": merge_table(ranks)}
+    kind = f"struct<known:array<map<string,array<int>>>,merges:{MERGES_TYPE}>"
 
     def ids(word: Column, t: Column) -> Column:
-        return F.coalesce(_find(t["known"], word), encode_word(word, t["ranks"]))
+        return F.coalesce(_find(t["known"], word), encode_word(word, t["merges"]))
 
     words = text_words(F.col("text"), pattern)
     return with_constant(docs.select("doc_id", "text"), "tables", tables, kind).select(
@@ -153,33 +156,31 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT, commo
     )
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for."""
-    pieces = [""] * (max(ranks.values(), default=-1) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece.hex()
-    texts = let(F.col("pieces"), lambda p: F.transform("ids", lambda i: F.get(p, i)))
-    return with_constant(encoded, "pieces", pieces, "array<string>").select(
-        *encoded.columns, F.unhex(F.array_join(texts, "")).alias("decoded")
+def _joined(encoded: DataFrame, name: str, by_id: list[bytes]) -> DataFrame:
+    """``encoded`` with a binary column that joins ``by_id[i]`` for all its ``ids``."""
+    texts = let(F.col("by_id"), lambda p: F.transform("ids", lambda i: F.get(p, i)))
+    return with_constant(encoded, "by_id", [piece.hex() for piece in by_id], "array<string>").select(
+        *encoded.columns, F.unhex(F.array_join(texts, "")).alias(name)
     )
 
 
-def id_bytes(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, as binary."""
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for."""
+    pieces = {rank: piece for piece, rank in ranks.items()}
+    return _joined(encoded, "decoded", [pieces.get(i, b"") for i in range(max(pieces) + 1)])
 
-    def reversed_bytes(i: Column) -> Column:
-        h = F.lpad(F.hex(i), 8, "0")
-        return F.concat(*[F.substring(h, at, 2) for at in (7, 5, 3, 1)])
 
-    return F.unhex(F.array_join(F.transform(ids, reversed_bytes), ""))
+def pack_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``encoded`` with ``packed``: its ``ids`` as little-endian unsigned 32-bit integers."""
+    return _joined(encoded, "packed", [i.to_bytes(4, "little") for i in range(max(ranks.values()) + 1)])
 
 
 def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of the ids and of the text decoded from them."""
     ranks = read_ranks(ranks_file)
-    return decode(encode(docs, ranks), ranks).select(
+    return pack_ids(decode(encode(docs, ranks), ranks), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(id_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
