@@ -6,8 +6,10 @@ import math
 import os
 import random
 
+from frames import data_dir
 from pyspark.sql import functions as F
 
+from stockroom.jobs import quality
 from stockroom.operators.aggregates import top_k_per_group
 from stockroom.operators import components
 from stockroom.operators.ids import with_dense_id
@@ -15,6 +17,7 @@ from stockroom.operators.scan import late_entries, price_trail
 from stockroom.plans import explicit_fill as ef
 from stockroom.plans import sales as sl
 from stockroom.sinks.json import read_lines, write_json_arrays, write_json_records
+from stockroom.tables import RAW_TABLES, table_path
 
 
 def test_dense_ids_do_not_depend_on_partitioning(spark):
@@ -161,3 +164,15 @@ def test_explicit_model_beats_majority_on_learnable_rows(spark):
     known = spark.createDataFrame(rows, "tempo double, loudness double, genre string, explicit boolean")
     accuracy, majority = ef.held_out_accuracy(known)
     assert accuracy > majority + 0.1
+
+
+def test_file_summary_keeps_files_without_records(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    for name in RAW_TABLES:
+        if name != "song_blocks":
+            os.symlink(table_path(source, name), table_path(scratch_dir, name))
+    blocks = spark.read.parquet(table_path(source, "song_blocks"))
+    empty = spark.createDataFrame([(10**9, "no_records.text", "")], blocks.schema)
+    blocks.unionByName(empty).write.parquet(table_path(scratch_dir, "song_blocks"))
+    got = quality.ingest_file_summary(spark, scratch_dir).filter("file = 'no_records.text'").collect()
+    assert [tuple(r) for r in got] == [("song_blocks", "no_records.text", 0, 0, 0)]
