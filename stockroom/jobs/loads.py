@@ -30,6 +30,7 @@ RAW_SCHEMAS = {
     ),
     "product_blocks": "block_ref bigint, file string, body string",
     "product_changes": "seq bigint, name string, method string, param string, changed_at timestamp",
+    "export_files": "file_ref bigint, file string, kind string, content binary",
 }
 
 
@@ -42,8 +43,8 @@ def books(spark: SparkSession, source_dir: str, numbered: bool = True) -> Loaded
     return bk.load_books(raw(spark, source_dir, "books"), numbered)
 
 
-def sales(spark: SparkSession, source_dir: str) -> Loaded:
-    return sl.load_sales(raw(spark, source_dir, "book_sales"))
+def sales(spark: SparkSession, source_dir: str, numbered: bool = True) -> Loaded:
+    return sl.load_sales(raw(spark, source_dir, "book_sales"), numbered)
 
 
 @dataclass

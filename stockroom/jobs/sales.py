@@ -50,7 +50,7 @@ def book_sales_job(spark: SparkSession, source_dir: str, out_dir: str | None = N
 
 
 def _both(spark: SparkSession, source_dir: str, numbered: bool = True) -> tuple[DataFrame, DataFrame]:
-    return loads.books(spark, source_dir, numbered).table, loads.sales(spark, source_dir).table
+    return loads.books(spark, source_dir, numbered).table, loads.sales(spark, source_dir, numbered).table
 
 
 def sales_avg_price_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,18 +82,18 @@ def sales_title_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sl.by_place(loads.sales(spark, source_dir).table)
+    return sl.by_place(loads.sales(spark, source_dir, numbered=False).table)
 
 
 def sales_price_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sl.price_quantiles(loads.sales(spark, source_dir).table)
+    return sl.price_quantiles(loads.sales(spark, source_dir, numbered=False).table)
 
 
 def book_sales_sample_by_place(
     spark: SparkSession, source_dir: str, fraction: float = sl.SAMPLE_FRACTION, seed: int = sl.SAMPLE_SEED
 ) -> DataFrame:
-    return sl.sample_by_place(loads.sales(spark, source_dir).table, fraction, seed)
+    return sl.sample_by_place(loads.sales(spark, source_dir, numbered=False).table, fraction, seed)
 
 
 def sales_monthly_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sl.monthly_by_place(loads.sales(spark, source_dir).table)
+    return sl.monthly_by_place(loads.sales(spark, source_dir, numbered=False).table)

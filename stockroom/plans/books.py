@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.functions.scalars import is_number, to_double, to_long
 from stockroom.operators.aggregates import frequency, stats, top_k, top_k_per_group
 from stockroom.operators.ids import with_dense_id
-from stockroom.operators.quarantine import Loaded, required_value, split_loaded
+from stockroom.operators.quarantine import (
+    Loaded,
+    optional_number,
+    required_number,
+    required_value,
+    split_loaded,
+)
 from stockroom.schemas import BOOK_COLUMNS
 
 #: Integer fields a book cannot be loaded without, in table column order.
@@ -32,6 +39,15 @@ def load_books(raw: DataFrame, numbered: bool = True) -> Loaded:
     return Loaded(table.select(*BOOK_COLUMNS), bad)
 
 
+def load_book_records(records: DataFrame) -> Loaded:
+    """Type the records of book files as decoded, every field still text."""
+    checks = [required_number(f, F.col(f), is_number(f)) for f in REQUIRED_INTEGERS]
+    checks.append(optional_number("rating", F.col("rating"), is_number("rating")))
+    good, bad = split_loaded(records, checks, source="book_files", ref="ref")
+    typed = good.withColumns({f: to_long(f) for f in REQUIRED_INTEGERS} | {"rating": to_double("rating")})
+    return Loaded(with_dense_id(typed, ["ref"]).select(*BOOK_COLUMNS), bad)
+
+
 def most_viewed(books: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` most viewed books, ties cut by id."""
     return top_k(books, [F.col("views").desc(), F.col("id").asc()], k).select(*BOOK_COLUMNS)

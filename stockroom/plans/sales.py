@@ -27,22 +27,31 @@ SAMPLE_SEED = 42
 QUANTILE_ACCURACY = 10000
 
 
-def load_sales(raw: DataFrame) -> Loaded:
+def load_sales(raw: DataFrame, numbered: bool = True) -> Loaded:
     """Type sale records read as text.
 
     Copies of one ``sale_ref`` are one record.  ``price`` must read as a
     number (surrounding white space allowed); otherwise the record goes to
     quarantine.  ``id`` is the dense rank of ``sale_ref`` among loaded sales.
+    Reports that return no id pass ``numbered`` as false: ``id`` is then
+    ``sale_ref``, which has the same order.
     """
-    unique = raw.dropDuplicates(["sale_ref"])
+    return _typed_sales(raw.dropDuplicates(["sale_ref"]), "book_sales", "sale_ref", numbered)
+
+
+def load_sale_records(records: DataFrame) -> Loaded:
+    """Type the records of sale files as decoded; equal records are separate sales."""
+    return _typed_sales(records, "sale_files", "ref", numbered=True)
+
+
+def _typed_sales(records: DataFrame, source: str, ref: str, numbered: bool) -> Loaded:
     price_text = strip_ws(F.col("price"))
-    typed = unique.withColumn("_price", to_double(price_text))
+    typed = records.withColumn("_price", to_double(price_text))
     checks = [Check("price", F.col("price").isNull(), ~is_number(price_text))]
-    good, bad = split_loaded(typed, checks, source="book_sales", ref="sale_ref")
-    table = with_dense_id(good.withColumn("price", F.col("_price")), ["sale_ref"]).select(
-        *SALE_COLUMNS
-    )
-    return Loaded(table, bad)
+    good, bad = split_loaded(typed, checks, source=source, ref=ref)
+    priced = good.withColumn("price", F.col("_price"))
+    table = with_dense_id(priced, [ref]) if numbered else priced.withColumnRenamed(ref, "id")
+    return Loaded(table.select(*SALE_COLUMNS), bad)
 
 
 def sales_by_title_place(sales: DataFrame) -> DataFrame:

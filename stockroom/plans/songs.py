@@ -8,13 +8,14 @@ in load order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.scalars import is_number, text_flag, to_double, to_long
 from stockroom.operators.aggregates import frequency, top_k
 from stockroom.operators.ids import with_dense_id
 from stockroom.operators.quarantine import (
+    Check,
     Loaded,
     optional_number,
     required_number,
@@ -45,34 +46,52 @@ def parse_song_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def conform_song_text(parsed: DataFrame) -> Loaded:
-    """Type parsed text records; records that cannot be typed go to quarantine."""
+def _number_checks() -> list[Check]:
     c = F.col
-    checks = [
+    return [
         required_number("duration_ms", c("duration_ms"), is_number("duration_ms")),
         required_number("year", c("year"), is_number("year")),
         optional_number("tempo", c("tempo"), is_number("tempo")),
         optional_number("instrumentalness", c("instrumentalness"), is_number("instrumentalness")),
         optional_number("loudness", c("loudness"), is_number("loudness")),
     ]
-    good, bad = split_loaded(
-        parsed, checks, "song_blocks", "block_ref", "record_no", materialize=True
-    )
-    typed = good.select(
-        "block_ref",
-        "record_no",
-        "file",
-        "artist",
-        "song",
+
+
+def _typed_fields(explicit: Column, loudness: Column) -> list[Column]:
+    return [
+        F.col("artist"),
+        F.col("song"),
         to_long("duration_ms").alias("duration_ms"),
         to_long("year").alias("year"),
         to_double("tempo").alias("tempo"),
-        "genre",
+        F.col("genre"),
         to_double("instrumentalness").alias("instrumentalness"),
-        text_flag("explicit").alias("explicit"),
-        to_double("loudness").alias("loudness"),
+        explicit.alias("explicit"),
+        loudness.alias("loudness"),
+    ]
+
+
+def conform_song_text(parsed: DataFrame) -> Loaded:
+    """Type parsed text records; records that cannot be typed go to quarantine."""
+    good, bad = split_loaded(
+        parsed, _number_checks(), "song_blocks", "block_ref", "record_no", materialize=True
     )
-    return Loaded(typed, bad)
+    fields = _typed_fields(text_flag("explicit"), to_double("loudness"))
+    return Loaded(good.select("block_ref", "record_no", "file", *fields), bad)
+
+
+def conform_song_records(records: DataFrame) -> Loaded:
+    """Type the records of packed files as decoded, every field still text.
+
+    ``explicit`` is true where the value equals 1 (a number or true, not a
+    text).  ``loudness`` is its default throughout a file that lacks the field.
+    """
+    good, bad = split_loaded(records, _number_checks(), "song_files", "ref")
+    is_one = (F.col("explicit") == "true") | F.coalesce(to_double("explicit") == 1, F.lit(False))
+    explicit = F.coalesce(F.array_contains("native", "explicit") & is_one, F.lit(False))
+    has_loudness = F.array_contains("file_fields", "loudness")
+    loudness = F.when(has_loudness, to_double("loudness")).otherwise(F.lit(PACK_DEFAULTS["loudness"]))
+    return Loaded(good.select(F.col("ref").alias("pack_ref"), "file", *_typed_fields(explicit, loudness)), bad)
 
 
 def conform_song_packs(packs: DataFrame) -> Loaded:

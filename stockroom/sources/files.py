@@ -3,83 +3,127 @@
 Spark's file sources skip files whose names start with ``_`` or ``.`` (they
 count as metadata), even when such a file is named explicitly, and return no
 rows without an error.  Export files are often named that way, so these
-readers list the files through the Hadoop file system of the path (file
-names only, on the driver), spread the names over tasks, and let each task
+readers list the files through the Hadoop file system of the path (names and
+sizes only, on the driver), spread the names over tasks, and let each task
 open its files with Arrow's file system layer.  A path that lists no file is
 an error, never an empty table.
 
-Whole-file formats (pickle, MessagePack, a JSON array) are decoded one file
-per task call, so they scale with the number of files; the key/value text
-reader keeps each file as one body row and parses it with the Spark
-expressions of ``kv_text``.
+Key/value text is cut into blocks at record separators, so one large file is
+read and parsed by many tasks.  Pickles, MessagePack and JSON arrays can only
+be decoded whole: one file at a time per task, its records passed on in pieces.
+
+:func:`text_records` and :func:`decode_records` read the same formats from a
+table that holds whole files as binary values.  There every record gets a
+reference number, ``file_ref * 2**32 + position``, that sorts in load order.
 """
 
 from __future__ import annotations
 
+import io
+import json
+import math
 import pickle
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.sources.kv_text import RECORD_SEPARATOR
 from stockroom.sources.msgpack import unpack
 
+#: Bytes of text that one block holds, up to the next record separator.
+BLOCK_BYTES = 64 << 20
+#: Records handed to Spark at a time.
+PIECE_RECORDS = 10_000
+
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Every file at ``path`` (a file, a folder, or a glob), in name order."""
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """``(path, bytes)`` of every file at ``path`` (a file, a folder, or a glob), in name order."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(conf)
-    statuses = fs.globStatus(hpath) or []
     found = []
-    for status in statuses:
+    for status in fs.globStatus(hpath) or []:
         if status.isDirectory():
             it = fs.listFiles(status.getPath(), True)
             while it.hasNext():
-                found.append(it.next().getPath().toString())
+                inner = it.next()
+                found.append((inner.getPath().toString(), inner.getLen()))
         else:
-            found.append(status.getPath().toString())
+            found.append((status.getPath().toString(), status.getLen()))
     if not found:
         raise FileNotFoundError(f"no files at {path}")
     return sorted(found)
 
 
-def _files_frame(spark: SparkSession, path: str) -> DataFrame:
-    files = list_files(spark, path)
-    rows = [(i + 1, p, p.rsplit("/", 1)[-1]) for i, p in enumerate(files)]
-    df = spark.createDataFrame(rows, "file_no long, path string, file string")
-    return df.repartition(min(len(rows), max(1, spark.sparkContext.defaultParallelism)))
+def _open(path: str):
+    """A file opened for reading; Hadoop's names of the S3 scheme are understood."""
+    import pyarrow.fs as pafs
 
+    scheme, rest = path.split(":", 1)
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    fs, inner = pafs.FileSystem.from_uri(f"{scheme}:{quote(rest)}")
+    return fs.open_input_file(inner)
 
-def _read_bytes(path: str) -> bytes:
-    import pyarrow.fs as pafs
 
-    fs, inner = pafs.FileSystem.from_uri(path)
-    with fs.open_input_stream(inner) as stream:
-        return stream.read()
+def _spread(spark: SparkSession, rows: list[tuple], schema: str, total_bytes: int) -> DataFrame:
+    """The rows dealt over as many tasks as their files' bytes ask for."""
+    tasks = max(min(len(rows), spark.sparkContext.defaultParallelism), math.ceil(total_bytes / BLOCK_BYTES))
+    return spark.createDataFrame(rows, schema).repartition(tasks)
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_no, file, body``: one row per file, decoded as UTF-8."""
+_SEPARATOR_RUN = re.compile(rb"(?<!=)={%d,}" % len(RECORD_SEPARATOR))
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            bodies = [_read_bytes(p).decode("utf-8") for p in b["path"]]
-            yield pd.DataFrame({"file_no": b["file_no"], "file": b["file"], "body": bodies})
 
-    return _files_frame(spark, path).mapInPandas(read, "file_no long, file string, body string")
+def _cut_after(stream, start: int, size: int, step: int = 1 << 20) -> int:
+    """Where the first separator at or after ``start`` begins; the file's end if none does."""
+    if start <= 0:
+        return 0
+    at = start - 1  # one byte more tells whether a run of '=' begins here
+    seen = b""
+    while at + len(seen) < size:
+        stream.seek(at + len(seen))
+        seen += stream.read(min(step, size - at - len(seen)))
+        found = _SEPARATOR_RUN.search(seen, 1)
+        if found:
+            return at + found.start()
+        if len(seen) > step:  # keep the end, where a run may have begun
+            tail = len(seen) - len(seen.rstrip(b"=")) + 1
+            at, seen = at + len(seen) - tail, seen[-tail:]
+    return size
 
 
-def read_kv_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """Key/value export files as raw blocks ``block_ref, file, body`` (block = file)."""
-    return read_text_files(spark, path).select(
-        F.col("file_no").alias("block_ref"), "file", "body"
-    )
+def read_kv_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Key/value export files as raw blocks ``block_ref, file, body``, in file order.
+
+    A file is cut at the first record separator after every ``block_bytes``
+    bytes, so no record is split and ``block_ref`` follows the text.
+    """
+    rows, total = [], 0
+    for name, size in list_files(spark, path):
+        total += size
+        for start in range(0, max(size, 1), block_bytes):
+            rows.append((len(rows) + 1, name, name.rsplit("/", 1)[-1], start, size))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for ref, where, file, start, size in b.itertuples(index=False):
+                with _open(where) as stream:
+                    begin = _cut_after(stream, start, size)
+                    end = _cut_after(stream, start + block_bytes, size) if start + block_bytes < size else size
+                    stream.seek(begin)
+                    body = stream.read(max(end - begin, 0)).decode("utf-8")
+                yield pd.DataFrame({"block_ref": [ref], "file": [file], "body": [body]})
+
+    files = _spread(spark, rows, "block_ref long, path string, file string, start long, size long", total)
+    return files.mapInPandas(read, "block_ref long, file string, body string")
 
 
-class _NoClassesUnpickler(pickle.Unpickler):
+class _PlainUnpickler(pickle.Unpickler):
     """Loads plain containers and scalars only; any class reference is refused."""
 
     def find_class(self, module, name):
@@ -87,73 +131,164 @@ class _NoClassesUnpickler(pickle.Unpickler):
 
 
 def _load_pickle(data: bytes):
-    import io
+    """The pickled value, if it holds only lists, maps, text, numbers, booleans and nulls."""
+    value = _PlainUnpickler(io.BytesIO(data)).load()
+    open_values, seen = [value], set()
+    while open_values:
+        v = open_values.pop()
+        if isinstance(v, (list, dict)):
+            if id(v) not in seen:
+                seen.add(id(v))
+                open_values += [*v, *v.values()] if isinstance(v, dict) else v
+        elif v is not None and not isinstance(v, (str, int, float)):
+            raise pickle.UnpicklingError(f"refusing to load a {type(v).__name__}")
+    return value
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
 
-    return _NoClassesUnpickler(io.BytesIO(data)).load()
 
+def _load_json(data: bytes):
+    return json.loads(data.decode("utf-8"), parse_constant=_no_constant)
 
-def _as_records(obj) -> list[dict]:
-    if isinstance(obj, dict):
-        keys = list(obj)
-        if keys and all(isinstance(obj[k], (list, tuple)) for k in keys):
-            n = len(obj[keys[0]])
-            return [{k: obj[k][i] for k in keys} for i in range(n)]
-        return [obj]
-    return [dict(r) for r in obj]
 
+DECODERS = {"pickle": _load_pickle, "msgpack": unpack, "json": _load_json}
 
-def _text(v):
+
+def _as_records(value) -> list[dict]:
+    """The records of a decoded file: a list of maps, or one map of columns.
+
+    Anything else in the list counts as a record without fields.
+    """
+    if isinstance(value, dict):
+        columns = list(value.values())
+        if columns and all(isinstance(c, list) for c in columns):
+            return [dict(zip(value, row)) for row in zip(*columns, strict=True)]
+        return [value]
+    if not isinstance(value, list):
+        raise ValueError(f"a list of records is expected, not a {type(value).__name__}")
+    return [r if isinstance(r, dict) else {} for r in value]
+
+
+def _text(v) -> str | None:
+    """A scalar as text; a list or map only by its kind, which reads as no number."""
     if v is None:
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, bytes):
-        return v.decode("utf-8", "replace")
-    if isinstance(v, float) and v != v:
-        return None
-    return str(v)
+    if isinstance(v, (list, dict)):
+        return f"<{type(v).__name__}>"
+    text = v.decode("utf-8", "replace") if isinstance(v, bytes) else str(v)
+    return text.encode("utf-8", "replace").decode("utf-8")  # half a surrogate pair has no UTF-8 form
+
+
+def _record_frames(data: bytes, decode, fields: list[str]) -> Iterator[pd.DataFrame]:
+    records = _as_records(decode(data))
+    present = [f for f in fields if any(f in r for r in records)]
+    for start in range(0, len(records), PIECE_RECORDS):
+        piece = records[start : start + PIECE_RECORDS]
+        yield pd.DataFrame(
+            {
+                "position": range(start + 1, start + len(piece) + 1),
+                "keys": [[_text(k) or "" for k in r] for r in piece],
+                "native": [[f for f in fields if not isinstance(r.get(f), (str, type(None)))] for r in piece],
+                "file_fields": [present] * len(piece),
+                "problem": None,
+                **{f: pd.Series([_text(r.get(f)) for r in piece], dtype=object) for f in fields},
+            }
+        )
+
+
+def _record_schema(fields: list[str]) -> str:
+    return (
+        "position long, keys array<string>, native array<string>, file_fields array<string>, problem string, "
+        + ", ".join(f"`{f}` string" for f in fields)
+    )
 
 
-def _record_reader(decode: Callable[[bytes], object], fields: list[str]):
+def _read_records(spark: SparkSession, path: str, fields: list[str], format: str) -> DataFrame:
+    decode, fields = DECODERS[format], list(fields)
+    found = list_files(spark, path)
+    rows = [(i, name, name.rsplit("/", 1)[-1]) for i, (name, _) in enumerate(found, start=1)]
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = {"file": [], "position": [], "keys": [], **{f: [] for f in fields}}
-            for path, name in zip(b["path"], b["file"]):
-                for pos, rec in enumerate(_as_records(decode(_read_bytes(path))), start=1):
-                    out["file"].append(name)
-                    out["position"].append(pos)
-                    out["keys"].append([str(k) for k in rec])
-                    for f in fields:
-                        out[f].append(_text(rec.get(f)))
-            yield pd.DataFrame(out)
-
-    return read
-
-
-def _read_records(spark, path, fields, decode) -> DataFrame:
-    schema = "file string, position long, keys array<string>, " + ", ".join(
-        f"`{f}` string" for f in fields
-    )
-    return _files_frame(spark, path).mapInPandas(_record_reader(decode, list(fields)), schema)
+            for ref, where, file in b.itertuples(index=False):
+                with _open(where) as stream:
+                    data = stream.read()
+                for frame in _record_frames(data, decode, fields):
+                    yield frame.assign(file_ref=ref, file=file)
+
+    files = _spread(spark, rows, "file_ref long, path string, file string", sum(size for _, size in found))
+    records = files.mapInPandas(read, "file_ref long, file string, " + _record_schema(fields))
+    return records.select(record_ref(F.col("position")).alias("ref"), *records.columns).drop("problem")
 
 
 def read_pickle_records(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
     """Pickled record lists (or column dicts) as text fields with their file position.
 
     Values are kept as text (native booleans as ``true``/``false``) and typed
-    by the loads; ``keys`` lists each record's own keys, so a field a whole
-    file lacks can be told from one that is null.
+    by the loads; ``keys`` lists each record's own keys, ``native`` the fields
+    whose value was not text, and ``file_fields`` the fields that any record of
+    the file has.  A file that does not decode fails the read.
     """
-    return _read_records(spark, path, fields, _load_pickle)
+    return _read_records(spark, path, fields, "pickle")
 
 
 def read_msgpack_records(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
     """MessagePack files holding one array of maps, as text fields in file order."""
-    return _read_records(spark, path, fields, unpack)
+    return _read_records(spark, path, fields, "msgpack")
 
 
 def read_json_records(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
     """JSON documents holding an array of objects, every field read as text."""
-    import json
+    return _read_records(spark, path, fields, "json")
+
+
+def record_ref(position: Column) -> Column:
+    return (F.shiftleft(F.col("file_ref"), 32) + position).cast("bigint")
+
+
+def decode_records(files: DataFrame, fields: list[str], format: str) -> DataFrame:
+    """The records of whole files held in a table (``file_ref, file, content``).
+
+    Columns as in :func:`read_pickle_records`, ``ref`` first.  A file that does
+    not decode gives one row with its ``problem`` and no position.
+    """
+    decode, fields = DECODERS[format], list(fields)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for ref, file, data in b.itertuples(index=False):
+                try:
+                    yield from (f.assign(file_ref=ref, file=file) for f in _record_frames(data, decode, fields))
+                except Exception as problem:  # a damaged file can raise almost anything
+                    failed = {"file_ref": ref, "file": file, "problem": f"{type(problem).__name__}: {problem}"}
+                    columns = ["position", "keys", "native", "file_fields", *fields]
+                    yield pd.DataFrame([failed | dict.fromkeys(columns)]).astype({"position": "Int64"})
+
+    dealt = files.select("file_ref", "file", "content").repartition("file_ref")
+    records = dealt.mapInPandas(read, "file_ref long, file string, " + _record_schema(fields))
+    return records.select(record_ref(F.col("position")).alias("ref"), *records.columns)
+
+
+def _is_text() -> Column:
+    return F.coalesce(F.is_valid_utf8(F.col("content").cast("string")), F.lit(False))
+
+
+def text_records(files: DataFrame) -> DataFrame:
+    """Key/value files held in a table as blocks ``block_ref, file, body`` of one record each.
+
+    The text is cut at every separator and dealt over all tasks, so a file that
+    holds most of the records is parsed in parallel.  Files that are not UTF-8
+    give nothing; :func:`undecoded_text` lists them.
+    """
+    pieces = F.posexplode(F.split(F.col("content").cast("string"), re.escape(RECORD_SEPARATOR), -1))
+    cut = files.filter(_is_text()).select("file_ref", "file", pieces.alias("position", "body"))
+    return cut.select(record_ref(F.col("position") + 1).alias("block_ref"), "file", "body").repartition("block_ref")
+
 
-    return _read_records(spark, path, fields, lambda data: json.loads(data.decode("utf-8")))
+def undecoded_text(files: DataFrame) -> DataFrame:
+    """``file_ref, file, problem`` of the text files that are not UTF-8."""
+    return files.filter(~_is_text()).select("file_ref", "file", F.lit("not UTF-8").alias("problem"))
