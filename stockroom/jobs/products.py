@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockroom.jobs import loads
 from stockroom.operators import replay as rp
-from stockroom.operators.scan import late_entries, price_trail
+from stockroom.operators.scan import late_entries, price_trail, product_history
 from stockroom.plans import products as pr
 from stockroom.session import new_work_dir
 from stockroom.sinks.json import write_json_arrays, write_json_records
@@ -180,3 +180,17 @@ def product_changes_late_entries(
     spark: SparkSession, source_dir: str, hours: int = LATE_AFTER_HOURS
 ) -> DataFrame:
     return late_entries(rp.unique_entries(loads.changes(spark, source_dir)), hours * 3600)
+
+
+def products_price_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    snapshot, log = _snapshot_and_log(spark, source_dir)
+    return pr.price_change_summary(snapshot, pr.applied_entries(snapshot, log))
+
+
+def products_history_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of every product; returns the written table."""
+    out_dir = out_dir or new_work_dir(spark, "products_history")
+    snapshot, log = _snapshot_and_log(spark, source_dir)
+    history = product_history(snapshot, pr.applied_entries(snapshot, log))
+    history.write.mode("overwrite").parquet(f"{out_dir}/tables/products_history")
+    return spark.read.parquet(f"{out_dir}/tables/products_history")

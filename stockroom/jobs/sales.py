@@ -97,3 +97,15 @@ def book_sales_sample_by_place(
 
 def sales_monthly_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
     return sl.monthly_by_place(loads.sales(spark, source_dir, numbered=False).table)
+
+
+def book_bestsellers_weekly(spark: SparkSession, source_dir: str, k: int = sl.BESTSELLERS_K) -> DataFrame:
+    return sl.bestsellers_weekly(loads.sales(spark, source_dir, numbered=False).table, k)
+
+
+def book_sales_title_repair(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every sale with the book title it means; returns the written table."""
+    out_dir = out_dir or new_work_dir(spark, "title_repair")
+    books, sales = loads.books(spark, source_dir, numbered=False).table, loads.sales(spark, source_dir).table
+    sl.repair_titles(books, sales).write.mode("overwrite").parquet(f"{out_dir}/tables/sales_repaired")
+    return spark.read.parquet(f"{out_dir}/tables/sales_repaired")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.functions.scalars import clamp_min_zero
+from stockroom.functions.scalars import clamp_min_zero, strip_ws, text_flag, to_long
 from stockroom.operators import replay as rp
 from stockroom.operators.ids import quantile_splits, range_of
 
@@ -101,11 +101,14 @@ def price_prefixes(applied: DataFrame, ranges: int | None = None) -> DataFrame:
     Output ``name, seq, method, has_abs, base, zero, factor``: the price after
     the entry is ``final_price(base if has_abs else loaded price, zero, factor)``.
     """
-    m = F.col("method")
-    price = applied.filter(m.isin(*rp.PRICE_METHODS)).select("name", "seq", "method", "param")
-    ranged, _ = _with_seq_ranges(price, ranges)
+    return _prefixes(applied.filter(F.col("method").isin(*rp.PRICE_METHODS)), ranges).drop("_range", "param")
+
+
+def _prefixes(entries: DataFrame, ranges: int | None = None) -> DataFrame:
+    """The price prefixes after every entry, of whatever method, with its param and ``_range``."""
+    ranged, _ = _with_seq_ranges(entries.select("name", "seq", "method", "param"), ranges)
     is_abs = F.col("method") == rp.PRICE_ABS
-    f = F.when(~is_abs, F.lit(1.0) + rp.param_number() / F.lit(100.0))
+    f = F.when(F.col("method") == rp.PRICE_PERCENT, F.lit(1.0) + rp.param_number() / F.lit(100.0))
     w_in = Window.partitionBy("name", "_range").orderBy("seq").rowsBetween(_UNBOUNDED, 0)
     seg = ranged.withColumn("_seg", F.sum(is_abs.cast("int")).over(w_in)).withColumn(
         "_f", f
@@ -115,6 +118,7 @@ def price_prefixes(applied: DataFrame, ranges: int | None = None) -> DataFrame:
         "name",
         "seq",
         "method",
+        "param",
         "_range",
         (F.col("_seg") > 0).alias("in_has_abs"),
         F.first("_abs_value", ignorenulls=True).over(w_seg).alias("in_base"),
@@ -157,6 +161,8 @@ def price_prefixes(applied: DataFrame, ranges: int | None = None) -> DataFrame:
         "name",
         "seq",
         "method",
+        "param",
+        "_range",
         has_abs.alias("has_abs"),
         base.alias("base"),
         zero.alias("zero"),
@@ -175,3 +181,75 @@ def price_trail(products: DataFrame, applied: DataFrame, ranges: int | None = No
         "method",
         rp.final_price(start, F.col("zero"), F.col("factor")).alias("price_after"),
     )
+
+
+def product_history(products: DataFrame, applied: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Every version of every product, with the log positions between which it held.
+
+    ``id, version, name, price, quantity, isAvailable, valid_from, valid_to``.
+    Version 0 is the loaded product.  Running values are computed per name and
+    ``seq`` range and carried from range to range, as for prices.
+    """
+    m = F.col("method")
+    amount = to_long(strip_ws(F.col("param")))
+    moved = F.when(m == rp.QUANTITY_ADD, amount).when(m == rp.QUANTITY_SUB, -amount).otherwise(F.lit(0))
+    flag = F.when(m == rp.AVAILABLE, text_flag("param"))
+    ordered = Window.partitionBy("name", "_range").orderBy("seq")
+    so_far = ordered.rowsBetween(_UNBOUNDED, 0)
+    inside = _prefixes(applied, ranges).select(
+        "*",
+        F.count_if(m != rp.REMOVE).over(so_far).alias("_versions"),
+        F.sum(moved).over(so_far).alias("_moved"),
+        F.last(flag, ignorenulls=True).over(so_far).alias("_flag"),
+        F.lead("seq").over(ordered).alias("_next"),
+    )
+    totals = inside.groupBy("name", "_range").agg(
+        F.min("seq").alias("_first"),
+        F.max_by(F.struct("_versions", "_moved", "_flag"), F.col("seq")).alias("_t"),
+    )
+    by_range = Window.partitionBy("name").orderBy("_range")
+    earlier = by_range.rowsBetween(_UNBOUNDED, -1)
+    carry = totals.select(
+        "name",
+        "_range",
+        F.coalesce(F.sum("_t._versions").over(earlier), F.lit(0)).alias("_c_versions"),
+        F.coalesce(F.sum("_t._moved").over(earlier), F.lit(0)).alias("_c_moved"),
+        F.last("_t._flag", ignorenulls=True).over(earlier).alias("_c_flag"),
+        F.lead("_first").over(by_range).alias("_c_next"),
+    )
+    changed = inside.filter(m != rp.REMOVE).join(carry, ["name", "_range"]).select(
+        "name",
+        (F.col("_versions") + F.col("_c_versions")).alias("version"),
+        (F.col("_moved") + F.col("_c_moved")).alias("_moved"),
+        F.coalesce("_flag", "_c_flag").alias("_flag"),
+        "has_abs",
+        "base",
+        "zero",
+        "factor",
+        F.col("seq").alias("valid_from"),
+        F.coalesce("_next", "_c_next").alias("valid_to"),
+    )
+    loaded = products.select("id", "name", "price", "quantity", "isAvailable")
+    start = F.when(F.col("has_abs"), F.col("base")).otherwise(F.col("price"))
+    later = loaded.join(changed, "name").select(
+        "id",
+        "version",
+        "name",
+        rp.final_price(start, F.col("zero"), F.col("factor")).alias("price"),
+        (F.col("quantity") + F.col("_moved")).cast("bigint").alias("quantity"),
+        F.coalesce("_flag", "isAvailable").alias("isAvailable"),
+        "valid_from",
+        "valid_to",
+    )
+    first_change = applied.groupBy("name").agg(F.min("seq").alias("valid_to"))
+    first = loaded.join(first_change, "name", "left").select(
+        "id",
+        F.lit(0).cast("bigint").alias("version"),
+        "name",
+        "price",
+        "quantity",
+        "isAvailable",
+        F.lit(None).cast("bigint").alias("valid_from"),
+        "valid_to",
+    )
+    return first.unionByName(later)

@@ -128,3 +128,39 @@ SELECT date_trunc('month', coalesce(try_strptime(date, '%Y-%m-%d'), try_strptime
          AS month,
        place, count(*) AS sales_count, sum(price) AS amount
 FROM sales_loaded GROUP BY ALL"""
+
+
+BOOK_BESTSELLERS_WEEKLY = _WITH_SALES + """,
+dated AS (
+  SELECT title, price,
+         coalesce(try_strptime(date, '%Y-%m-%d'), try_strptime(date, '%d.%m.%Y'))::DATE AS day
+  FROM sales_loaded
+),
+weekly AS (
+  SELECT date_trunc('week', day)::DATE AS week_start, title, count(*) AS sales, sum(price) AS amount
+  FROM dated WHERE day IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY sales DESC, title) AS INTEGER) AS rank
+  FROM weekly
+)
+SELECT r.week_start, r.rank, r.title, r.sales, r.amount, p.rank AS previous_rank,
+       (SELECT count(*) FROM ranked q
+        WHERE q.title = r.title AND q.week_start <= r.week_start AND q.rank <= 10) AS weeks_listed
+FROM ranked r LEFT JOIN ranked p ON p.title = r.title AND p.week_start = r.week_start - 7
+WHERE r.rank <= 10"""
+
+BOOK_SALES_TITLE_REPAIR = _WITH_SALES + """,
+keyed AS (
+  SELECT lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) AS key, title FROM books_loaded
+)
+SELECT id, title, price,
+       CASE match WHEN 'exact' THEN title
+                  WHEN 'repaired' THEN (SELECT min(k.title) FROM keyed k WHERE k.key = m.key) END AS book_title,
+       match
+FROM (
+  SELECT s.*, CASE WHEN s.title IN (SELECT title FROM books_loaded) THEN 'exact'
+                   WHEN n = 1 THEN 'repaired' WHEN n > 1 THEN 'ambiguous' ELSE 'none' END AS match
+  FROM (SELECT *, lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) AS key FROM sales_loaded) s
+  LEFT JOIN (SELECT key, count(DISTINCT title) AS n FROM keyed GROUP BY key) USING (key)
+) m"""

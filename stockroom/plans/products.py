@@ -313,3 +313,17 @@ def compact(applied: DataFrame) -> DataFrame:
         keep(F.when(F.col("has_available"), F.col("available"))).alias("available"),
         F.col("applied"),
     )
+
+
+def price_change_summary(loaded: DataFrame, applied: DataFrame) -> DataFrame:
+    """Per loaded product: its applied price entries, and its final price over its loaded one."""
+    entries = (
+        applied.filter(F.col("method").isin(*rp.PRICE_METHODS))
+        .groupBy("name")
+        .agg(F.count(F.lit(1)).alias("price_entries"))
+    )
+    after = rp.apply_summary(loaded, rp.summarize(applied)).select("id", F.col("price").alias("final_price"))
+    ratio = F.when(F.col("price") > 0, F.col("final_price") / F.col("price"))
+    return loaded.join(entries, "name", "left").join(after, "id", "left").select(
+        "id", "name", F.coalesce("price_entries", F.lit(0)).alias("price_entries"), ratio.alias("price_ratio")
+    )

@@ -281,3 +281,24 @@ SELECT name, removed,
        CASE WHEN removed THEN NULL ELSE available END AS available,
        applied
 FROM summary"""
+
+
+PRODUCTS_HISTORY = _WITH + """,
+step_seqs AS (
+  SELECT name, seq, row_number() OVER (PARTITION BY name ORDER BY seq) AS step
+  FROM classified WHERE status IN ('applied', 'after_remove')
+)
+SELECT r.id, r.counter AS version, r.name, r.price, r.quantity, r.available AS "isAvailable",
+       s.seq AS valid_from, n.seq AS valid_to
+FROM replay r
+LEFT JOIN step_seqs s ON s.name = r.name AND s.step = r.step
+LEFT JOIN step_seqs n ON n.name = r.name AND n.step = r.step + 1
+WHERE NOT r.gone"""
+
+PRODUCTS_PRICE_CHANGE_SUMMARY = _WITH + """
+SELECT p.id, p.name,
+       (SELECT count(*) FROM classified c
+        WHERE c.name = p.name AND c.status = 'applied' AND c.method IN ('price_abs', 'price_percent'))
+         AS price_entries,
+       CASE WHEN p.price > 0 THEN a.price / p.price END AS price_ratio
+FROM products_loaded p LEFT JOIN products_after a ON a.id = p.id"""

@@ -11,16 +11,18 @@ sales log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.scalars import is_number, strip_ws, to_double
-from stockroom.operators.aggregates import top_k
+from stockroom.operators.aggregates import top_k, top_k_per_group
 from stockroom.operators.ids import with_dense_id
 from stockroom.operators.quarantine import Check, Loaded, split_loaded
 from stockroom.schemas import SALE_COLUMNS
+from stockroom.session import materialize
 
 MOST_VIEWED_K = 5
+BESTSELLERS_K = 10
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 #: Relative accuracy parameter of the quantile sketch: rank error <= n / 10000.
@@ -182,3 +184,76 @@ def monthly_by_place(sales: DataFrame) -> DataFrame:
     return sales.groupBy(month.alias("month"), "place").agg(
         F.count(F.lit(1)).alias("sales_count"), F.sum("price").alias("amount")
     )
+
+
+def bestsellers_weekly(sales: DataFrame, k: int = BESTSELLERS_K) -> DataFrame:
+    """The ``k`` titles sold most in each week (Monday to Sunday), with last week's rank.
+
+    Only the listed titles, at most ``k`` a week, are ranked by a window.  A
+    listed title's rank of the week before is one more than the number of titles
+    ahead of it there, which is a partial aggregation over that week's counts.
+    """
+    dated = sales.withColumn("week_start", F.trunc(sale_date(), "week")).filter("week_start is not null")
+    weekly = materialize(
+        dated.groupBy("week_start", "title").agg(F.count(F.lit(1)).alias("sales"), F.sum("price").alias("amount"))
+    )
+    order = [F.col("sales").desc(), F.col("title").asc_nulls_first()]
+    listed = top_k_per_group(weekly, ["week_start"], order, k, salt_of=F.xxhash64("title"))
+    before = listed.select("week_start", "title", F.date_sub("week_start", 7).alias("week_before"))
+    then = before.join(
+        weekly.select(F.col("week_start").alias("week_before"), "title", F.col("sales").alias("sales_before")),
+        ["week_before", "title"],
+    )
+    ahead = (F.col("sales") > F.col("sales_before")) | (
+        (F.col("sales") == F.col("sales_before")) & (F.col("other") < F.col("title"))
+    )
+    previous = (
+        weekly.select(F.col("week_start").alias("week_before"), F.col("title").alias("other"), "sales")
+        .join(then, "week_before")
+        .groupBy("week_start", "title")
+        .agg((F.count_if(ahead) + 1).cast("int").alias("previous_rank"))
+    )
+    so_far = Window.partitionBy("title").orderBy("week_start")
+    return listed.join(previous, ["week_start", "title"], "left").select(
+        "week_start",
+        F.col("rank").cast("int").alias("rank"),
+        "title",
+        "sales",
+        "amount",
+        "previous_rank",
+        F.count(F.lit(1)).over(so_far).alias("weeks_listed"),
+    )
+
+
+def alike_key(title: str = "title") -> F.Column:
+    """Equal for titles that differ only in letter case and white space at the ends."""
+    return F.lower(F.upper(strip_ws(title)))
+
+
+def repair_titles(books: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every sale with the title of the book it means, and how that was found.
+
+    Titles are matched once per different sale title, so a best-selling title
+    is looked up once and no sale is doubled.
+    """
+    titles = books.select("title").distinct()
+    alike = titles.groupBy(alike_key().alias("key")).agg(
+        F.count(F.lit(1)).alias("texts"), F.min("title").alias("only")
+    )
+    match = (
+        F.when(F.col("known"), F.lit("exact"))
+        .when(F.col("texts") == 1, F.lit("repaired"))
+        .when(F.col("texts") > 1, F.lit("ambiguous"))
+        .otherwise(F.lit("none"))
+    )
+    found = (
+        sales.select("title").distinct()
+        .join(titles.withColumn("known", F.lit(True)), "title", "left")
+        .withColumn("key", alike_key())
+        .join(alike, "key", "left")
+        .select("title", "known", "only", match.alias("match"))
+    )
+    book_title = F.when(F.col("known"), F.col("title")).when(F.col("match") == "repaired", F.col("only"))
+    return sales.join(found, "title", "left").select(
+        "id", "title", "price", book_title.alias("book_title"), F.coalesce("match", F.lit("none")).alias("match")
+    )

@@ -4,7 +4,7 @@ import pytest
 from frames import data_dir, duck_connection, same_rows
 
 from stockroom.jobs import books, products, quality, sales, songs
-from stockroom.plans import books_sql, products_sql, songs_sql
+from stockroom.plans import books_sql, products_sql, profile_sql, songs_sql
 
 QUERIES = {
     "books_catalog_job": (books.books_catalog_job, books_sql.BOOKS_CATALOG, False),
@@ -101,6 +101,31 @@ QUERIES = {
     "ingest_file_summary": (quality.ingest_file_summary, products_sql.INGEST_FILE_SUMMARY, False),
     "products_state_as_of": (products.products_state_as_of, products_sql.PRODUCTS_STATE_AS_OF_MIDDLE, False),
     "product_changes_compact": (products.product_changes_compact, products_sql.PRODUCT_CHANGES_COMPACT, False),
+    "book_bestsellers_weekly": (
+        sales.book_bestsellers_weekly,
+        books_sql.BOOK_BESTSELLERS_WEEKLY,
+        False,
+    ),
+    "book_sales_title_repair": (
+        sales.book_sales_title_repair,
+        books_sql.BOOK_SALES_TITLE_REPAIR,
+        False,
+    ),
+    "products_history_job": (
+        products.products_history_job,
+        products_sql.PRODUCTS_HISTORY,
+        False,
+    ),
+    "products_price_change_summary": (
+        products.products_price_change_summary,
+        products_sql.PRODUCTS_PRICE_CHANGE_SUMMARY,
+        False,
+    ),
+    "catalog_column_profile": (
+        quality.catalog_column_profile,
+        profile_sql.CATALOG_COLUMN_PROFILE,
+        False,
+    ),
 }
 
 #: Queries also checked on the small tables with nulls, copies and repeated keys.
@@ -114,6 +139,11 @@ ODD_CHECKED = [
     "products_replay_job",
     "sales_total_by_author",
     "products_cheap",
+    "book_bestsellers_weekly",
+    "book_sales_title_repair",
+    "products_history_job",
+    "products_price_change_summary",
+    "catalog_column_profile",
 ]
 
 CASES = [("sf0.001", name) for name in sorted(QUERIES)] + [("odd", name) for name in ODD_CHECKED]
