@@ -102,9 +102,7 @@ def songs_tempo_median_by_genre_approx(spark: SparkSession, source_dir: str) ->
 def songs_explicit_fill_learned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted explicit flags for packed songs in files that lack the field."""
     text = sg.conform_song_text(song_blocks_parse(spark, source_dir)).table
-    raw_packs = loads.raw(spark, source_dir, "song_packs")
-    loadable = raw_packs.filter(raw_packs["duration_ms"].isNotNull() & raw_packs["year"].isNotNull())
-    known, missing = ef.known_and_missing(text, loadable)
+    known, missing = ef.known_and_missing(text, loads.raw(spark, source_dir, "song_packs"))
     model = ef.fit_explicit_model(known)
     return ef.predict_explicit(model, missing, ["pack_ref", "file", "artist", "song", "tempo", "genre"])
 

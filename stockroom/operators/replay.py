@@ -85,6 +85,21 @@ def param_number(param: str = "param") -> Column:
     return to_double(strip_ws(F.col(param)))
 
 
+#: Parts that the entries of one name are dealt into, so that no task gets a hot name whole.
+NAME_SLICES = 64
+
+
+def with_name_facts(entries: DataFrame, facts: DataFrame) -> DataFrame:
+    """Left join of ``entries`` with ``facts``, one row per name, in slices of each name.
+
+    A name's facts are repeated only for the slices that its entries fall into.
+    A later grouping by name starts with partial results of every slice.
+    """
+    sliced = entries.withColumn("_slice", F.pmod(F.xxhash64("seq"), F.lit(NAME_SLICES)))
+    needed = sliced.select("name", "_slice").distinct().join(facts, "name")
+    return sliced.join(needed, ["name", "_slice"], "left").drop("_slice")
+
+
 def classify(entries: DataFrame, known_names: DataFrame) -> DataFrame:
     """Add ``status`` to every unique entry (first rule that holds wins).
 
@@ -100,7 +115,7 @@ def classify(entries: DataFrame, known_names: DataFrame) -> DataFrame:
         .agg(F.min("seq").alias("_first_remove"))
     )
     info = names.withColumn("_known", F.lit(True)).join(removes, "name", "left")
-    joined = entries.join(info, "name", "left")
+    joined = with_name_facts(entries, info)
     method = F.col("method")
     status = (
         F.when(~method.isin(*METHODS), F.lit(UNKNOWN_METHOD))
@@ -120,9 +135,9 @@ def summarize(applied: DataFrame) -> DataFrame:
     """One row per name: the net effect of its applied entries (``SUMMARY_COLUMNS``).
 
     Two aggregations: the first finds each name's last ``price_abs``; the
-    percent entries after it are then joined to that one row per name and
-    multiplied.  Both are partial aggregations, so a hot name is reduced
-    map-side; the join's small side is one row per name.
+    percent entries after it are then joined to it, in slices of each name, and
+    multiplied.  Both are partial aggregations, so a hot name is reduced before
+    its entries meet.
     """
     m = F.col("method")
     is_abs = m == PRICE_ABS
@@ -143,10 +158,9 @@ def summarize(applied: DataFrame) -> DataFrame:
         F.count_if(is_avail).alias("_avail_entries"),
         F.count_if(m != REMOVE).alias("applied"),
     )
+    factors = applied.filter(m == PRICE_PERCENT).select("name", "seq", _price_factor().alias("_f"))
     percents = (
-        applied.filter(m == PRICE_PERCENT)
-        .select("name", "seq", _price_factor().alias("_f"))
-        .join(first.select("name", "_last_abs"), "name")
+        with_name_facts(factors, first.select("name", "_last_abs"))
         .filter(F.col("_last_abs").isNull() | (F.col("seq") > F.col("_last_abs")))
         .groupBy("name")
         .agg(

@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ["tempo", "loudness", "genre"]
+#: Genre texts are hashed to so many places, however many there are.
+GENRE_PLACES = 1 << 12
 MAX_ITER = 30
 REG_PARAM = 0.01
 THRESHOLD = 0.5
@@ -37,8 +39,7 @@ def explicit_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             Imputer(inputCols=["_tempo", "_loudness"], outputCols=["_tempo_f", "_loudness_f"]),
-            StringIndexer(inputCol="_genre", outputCol="_genre_i", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["_genre_i"], outputCols=["_genre_v"], handleInvalid="keep"),
+            FeatureHasher(inputCols=["_genre"], outputCol="_genre_v", numFeatures=GENRE_PLACES),
             VectorAssembler(inputCols=["_tempo_f", "_loudness_f", "_genre_v"], outputCol="features"),
             LogisticRegression(
                 featuresCol="features", labelCol="label", maxIter=MAX_ITER, regParam=REG_PARAM
@@ -78,9 +79,12 @@ def held_out_accuracy(known: DataFrame, test_share: float = 0.2, seed: int = 7)
 
 
 def known_and_missing(text_songs: DataFrame, packs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Songs with a known flag, and the packed rows of files that lack the field."""
+    """Songs with a known flag, and the loadable packed songs of files that lack the field.
+
+    All rows of a file decide whether it has the field, also those that cannot be loaded.
+    """
     presence = packs.groupBy("file").agg(F.bool_or(F.col("explicit").isNotNull()).alias("_has"))
-    tagged = packs.join(presence, "file")
+    tagged = packs.join(presence, "file").filter("duration_ms is not null and year is not null")
     cols = ["tempo", "loudness", "genre", "explicit"]
     known = text_songs.select(*cols).unionByName(
         tagged.filter(F.col("_has") & F.col("explicit").isNotNull()).select(*cols)

@@ -23,17 +23,22 @@ from stockroom.operators import replay as rp
 from stockroom.schemas import PRODUCT_COLUMNS, PRODUCTS_DDL
 from stockroom.streaming.state import CommitLog
 
-#: Buckets of the stored state; a batch rewrites the buckets its names hash to.
+#: Buckets of a new state, unless its caller asks for more; a batch rewrites the
+#: buckets its names hash to, so a large state wants many.
 STATE_BUCKETS = 64
 
 
 class ReplayState:
-    """Product state and log position under ``root``."""
+    """Product state and log position under ``root``.
+
+    ``buckets`` counts for a new state; an existing one keeps the number it was
+    started with.
+    """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = STATE_BUCKETS):
         self.spark = spark
         self.log = CommitLog(spark, root)
-        self.buckets = buckets
+        self.buckets = self._record()["bucket_count"] if self.log.latest() else buckets
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(F.col("name")), F.lit(self.buckets))
@@ -50,10 +55,10 @@ class ReplayState:
         return self.spark.read.schema(PRODUCTS_DDL).parquet(*paths).select(*PRODUCT_COLUMNS)
 
     def _write(self, rows: DataFrame, n: int) -> dict[str, str]:
-        """Write rows split into bucket folders; the map of buckets written."""
+        """Write rows split into bucket folders, large ones by several tasks; the map of buckets written."""
         path = self.log.new_data_path("products", n)
-        rows.select(*PRODUCT_COLUMNS, self._bucket().alias("bucket")).repartition(
-            "bucket"
+        rows.select(*PRODUCT_COLUMNS, self._bucket().alias("bucket")).hint(
+            "rebalance", "bucket"
         ).write.partitionBy("bucket").parquet(path)
         written = {}
         for folder in self.log.subfolders(path):
@@ -61,11 +66,15 @@ class ReplayState:
                 written[folder.split("=", 1)[1]] = f"{path}/{folder}"
         return written
 
+    def _commit(self, n: int, last_seq: int | None, batch: str, buckets: dict[str, str]) -> None:
+        record = {"last_seq": last_seq, "batch": batch, "bucket_count": self.buckets, "buckets": buckets}
+        self.log.commit(n, record)
+
     def start(self, products: DataFrame) -> None:
         """Store the loaded products as the first version, unless a state exists."""
         if self.log.latest() is None:
             buckets = self._write(products, 1)
-            self.log.commit(1, {"last_seq": None, "batch": "start", "buckets": buckets})
+            self._commit(1, None, "start", buckets)
 
     def current(self) -> tuple[DataFrame, int | None]:
         record = self._record()
@@ -90,7 +99,7 @@ class ReplayState:
         written = self._write(rp.replay(state, entries), n)
         buckets = {b: p for b, p in old.items() if b not in touched}
         buckets.update(written)
-        self.log.commit(n, {"last_seq": int(high), "batch": batch_id, "buckets": buckets})
+        self._commit(n, int(high), batch_id, buckets)
         return True
 
 

@@ -58,7 +58,7 @@ class CommitLog:
     def record(self, n: int) -> dict:
         stream = self._fs.open(self._path(self._marker(n)))
         try:
-            return json.loads(stream.readUTF())
+            return json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
@@ -67,7 +67,7 @@ class CommitLog:
         tmp = self._path(self._marker(n) + ".tmp")
         out = self._fs.create(tmp, True)
         try:
-            out.writeUTF(json.dumps(record))
+            out.write(json.dumps(record).encode())
         finally:
             out.close()
         if self._fs.exists(final):

@@ -176,3 +176,16 @@ def test_file_summary_keeps_files_without_records(spark, scratch_dir):
     blocks.unionByName(empty).write.parquet(table_path(scratch_dir, "song_blocks"))
     got = quality.ingest_file_summary(spark, scratch_dir).filter("file = 'no_records.text'").collect()
     assert [tuple(r) for r in got] == [("song_blocks", "no_records.text", 0, 0, 0)]
+
+
+def test_all_rows_of_a_file_tell_whether_it_has_the_flag(spark):
+    ddl = "pack_ref long, file string, duration_ms long, year long, tempo double, loudness double, genre string, explicit boolean"
+    packs = [
+        (1, "a", None, 2000, 1.0, 1.0, "g", True),  # not loadable, but shows that the file has the flag
+        (2, "a", 5, 2000, 1.0, 1.0, "g", None),
+        (3, "b", 5, 2000, 1.0, 1.0, "g", None),
+    ]
+    text = spark.createDataFrame([], "tempo double, loudness double, genre string, explicit boolean")
+    known, missing = ef.known_and_missing(text, spark.createDataFrame(packs, ddl))
+    assert known.count() == 0
+    assert [r.pack_ref for r in missing.collect()] == [3]

@@ -7,6 +7,7 @@ from frames import data_dir
 
 from stockroom.jobs import books, products, sales, songs
 from stockroom.operators.ids import with_dense_id
+from stockroom.operators.replay import summarize
 
 
 def _plan(df) -> str:
@@ -53,3 +54,18 @@ def test_statistics_scan_books_once_without_ids(spark):
     plan = _plan(books.books_rating_stats(spark, data_dir("sf0.001")))
     assert plan.count("Scan parquet") == 1
     assert "Join" not in plan and "Window" not in plan and "ExistingRDD" not in plan
+
+
+def test_entries_of_a_hot_name_are_dealt_out_before_they_are_grouped(spark):
+    log = spark.createDataFrame([(1, "a", "price_percent", "5")], "seq long, name string, method string, param string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(summarize(log))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Operators are listed from the result down: the grouping's exchange stands above the join by slice.
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join [name" in line and "_slice" in line)
+    grouped = max(i for i, line in enumerate(lines[:join]) if "Exchange hashpartitioning(name" in line)
+    assert "partial_product" in "".join(lines[grouped:join])

@@ -64,6 +64,19 @@ def test_batches_equal_one_replay(spark, scratch_dir):
     _close_rows(got, whole)
 
 
+def test_state_of_many_buckets_keeps_their_number(spark, scratch_dir):
+    names = [(i, f"name {i}", 1.0, i, None, "c", True, 1, 0) for i in range(3000)]
+    products = spark.createDataFrame(names, PRODUCTS_DDL)
+    ReplayState(spark, scratch_dir, buckets=1000).start(products)
+    state = ReplayState(spark, scratch_dir)
+    assert state.buckets == 1000
+    change = [(1, "name 7", "quantity_add", "5", None)]
+    assert state.apply(spark.createDataFrame(change, LOG_DDL), "a")
+    after, last_seq = state.current()
+    assert (after.count(), last_seq) == (3000, 1)
+    assert after.filter("quantity != id").select("id", "quantity").collect() == [(7, 12)]
+
+
 def test_restart_applies_nothing_twice(spark, scratch_dir):
     products = _products(spark)
     rows = _log(spark, seed=2)
