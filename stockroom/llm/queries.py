@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import byte_bpe, embedding_dedup, fingerprints, hmm, line_dedup, packing, quality
-from stockroom.llm import secrets, simhash, url_rules
+from stockroom.llm import byte_bpe, embedding_dedup, fingerprints, hmm, line_dedup, manifest, packing, quality
+from stockroom.llm import quality_rules, secrets, simhash, token_alignment, url_rules
 from stockroom.llm.text import hash_share
 from stockroom.tables import read_table
 
@@ -82,3 +82,45 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.pack_documents(
         read_table(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json")
     )
+
+
+def aligned_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    return token_alignment.alignment_report(
+        read_table(spark, source_dir, "documents"),
+        tokenizer_file("byte_bpe_50k.tiktoken"),
+        tokenizer_file("piece_bpe_32k.model"),
+    )
+
+
+def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manifest digests and proof of every document, checked after some rows were altered.
+
+    Every seventh document, by a hash of its key, is checked as if one had been
+    added to its ``n_chars``; its proof must then fail.
+    """
+    docs = read_table(spark, source_dir, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang")], n_chars, F.col("text"))
+
+    altered = hash_share(F.col("doc_id"), 7) == 0
+    checked = F.when(altered, leaf(F.col("n_chars") + 1)).otherwise(leaf(F.col("n_chars")))
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), checked.alias("checked"))
+    proved = manifest.prove_rows(leaves, group="lang", key="doc_id", leaf="leaf")
+    folded = proved.withColumn("folded_root", manifest.fold(F.col("checked"), F.col("steps")))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(manifest.siblings(F.col("steps")), ""), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule counts of every document, and whether it is worth keeping."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    return quality_rules.judge(docs, quality_rules.fit_classifier(docs, quality_rules.learning_labels(labels)))
