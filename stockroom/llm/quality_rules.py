@@ -38,7 +38,7 @@ MAX_ROWS = 12_000
 #: Fixed thresholds of the verdict.
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
-LEAST_PROBABILITY = 0.5
+LEAST_PROBABILITY = 0.4
 
 _SPACES, _SYMBOLS = (np.isin(np.arange(128), list(chars)) for chars in (b" \t\n\v\f\r", b"#*$%&|<>"))
 
