@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.text import let
@@ -44,24 +44,42 @@ def row_digest(*values: Column) -> Column:
     return joined_digest(*[F.coalesce(s, F.lit("-")) for s in sized])
 
 
-def with_place(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """``rows`` with their place, from 0, in ascending ``order``, nulls first.
+def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` with ``at``, a number that ascends in ``order``, nulls first, and ``part``, its upper bits.
 
-    Rows are dealt out by ranges of the order and numbered where they are sorted;
-    the sizes of earlier ranges, one number per range, are then added.
+    Rows are dealt out by ranges of the order and numbered where they are sorted.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in order]
     ranged = rows.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    numbered = materialize(ranged.withColumn("_at", F.monotonically_increasing_id()))
-    part = F.shiftright("_at", 33)
-    before, sizes = 0, {}
-    for r in numbered.groupBy(part.alias("part")).count().orderBy("part").collect():
-        sizes[r["part"]], before = before, before + r["count"]
-    if not sizes:
-        return numbered.withColumn(name, F.col("_at")).drop("_at")
-    earlier = F.create_map(*[F.lit(x) for item in sizes.items() for x in item])
-    return numbered.withColumn(name, earlier[part] + F.col("_at").bitwiseAND((1 << 33) - 1)).drop("_at")
+    return materialize(ranged.withColumn("at", F.monotonically_increasing_id()).withColumn("part", F.shiftright("at", 33)))
+
+
+def place_leaves(leaves: DataFrame, group: str, key: str, leaf: str) -> DataFrame:
+    """``group, key, leaf`` and the other columns, with ``tree, place, height``.
+
+    ``tree`` counts the groups in order, ``place`` the rows of a group before
+    this one, and ``height`` is that of the group's tree.  Facts about a group
+    reach its rows once per range of rows, so a group may hold most of them.
+    """
+    rows = _numbered(leaves, [group, key, leaf])
+    runs = rows.groupBy(F.col("part").alias("r_part"), F.col(group).alias("r_group")).agg(
+        F.min("at").alias("first"), F.count("*").alias("n")
+    )
+    whole = Window.partitionBy("r_group")
+    earlier = whole.orderBy("r_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    runs = materialize(runs.withColumn("height", _height(F.sum("n").over(whole))))
+    groups = _numbered(runs.filter("before = 0").select(F.col("r_group").alias("g_group")), ["g_group"])
+    ahead, total = {}, 0
+    for r in groups.groupBy("part").agg(F.min("at").alias("first"), F.count("*").alias("n")).orderBy("part").collect():
+        ahead[r["part"]], total = total - r["first"], total + r["n"]  # one number per range
+    shift = F.create_map(*[F.lit(x) for item in ahead.items() for x in item]) if ahead else F.lit(None)
+    groups = groups.select("g_group", (F.col("at") + (shift[F.col("part")] if ahead else 0)).alias("tree"))
+    facts = materialize(runs.join(groups, F.col("r_group").eqNullSafe(F.col("g_group"))).drop("g_group", "n"))
+    same = (F.col("part") == F.col("r_part")) & F.col(group).eqNullSafe(F.col("r_group"))
+    place = (F.col("at") - F.col("first") + F.col("before")).alias("place")
+    return materialize(rows.join(facts, same).select(*leaves.columns, "tree", place, "height"))
 
 
 def _height(leaves: Column) -> Column:
@@ -82,15 +100,14 @@ def _levels(nodes: Column, height: Column) -> Column:
 
 
 def store_trees(leaves: DataFrame, path: str) -> tuple[DataFrame, list[DataFrame]]:
-    """Build the trees of ``leaves`` (``tree, place, digest``) and store their records below ``path``.
+    """Build the trees of ``leaves`` (``tree, place, height, digest``) and store their records below ``path``.
 
-    Returns the roots (``tree, digest, height``) and the records (``digest,
-    levels``), lowest tier first.  ``tree`` must not be null.
+    Returns the roots (``tree, height, digest``) and the records (``digest,
+    levels``), lowest tier first.
     """
     spark = leaves.sparkSession
-    sizes = materialize(leaves.groupBy("tree").agg(_height(F.count("*")).alias("height")))
-    highest = sizes.agg(F.max("height")).first()[0] or 0
-    nodes, roots, stored = leaves.join(sizes, "tree"), [], []
+    highest = leaves.agg(F.max("height")).first()[0] or 0
+    nodes, roots, stored = leaves.select("tree", "place", "height", "digest"), [], []
     for tier in range(-(-highest // LEVELS)):
         done = tier * LEVELS
         roots.append(nodes.filter(F.col("height") <= done))
@@ -100,15 +117,14 @@ def store_trees(leaves: DataFrame, path: str) -> tuple[DataFrame, list[DataFrame
             .agg(F.array_sort(F.collect_list(F.struct("place", "digest")))["digest"].alias("nodes"))
         )
         levels = _levels(F.col("nodes"), F.least(F.col("height") - done, F.lit(LEVELS)))
-        pages.select("tree", "height", F.col("page").alias("place"), levels.alias("levels")).withColumn(
+        pages.select("tree", F.col("page").alias("place"), "height", levels.alias("levels")).withColumn(
             "digest", F.element_at("levels", -1)[0]
         ).write.parquet(f"{path}/tier-{tier}")
         written = spark.read.parquet(f"{path}/tier-{tier}")
         nodes = written.drop("levels")
         stored.append(written.select("digest", "levels").dropDuplicates(["digest"]))
     roots.append(nodes)
-    columns = ["tree", "digest", "height"]
-    return reduce(DataFrame.unionByName, [r.select(*columns) for r in roots]), stored
+    return materialize(reduce(DataFrame.unionByName, roots).drop("place")), stored
 
 
 def _unselected(levels: Column, digit: Column) -> Column:
@@ -123,31 +139,33 @@ def _unselected(levels: Column, digit: Column) -> Column:
 
 
 def descend(requests: DataFrame, starts: DataFrame, stored: list[DataFrame]) -> DataFrame:
-    """``requests`` (``tree, place``) with ``steps``, from the start to their leaf.
+    """``requests`` (``tree, place, height``) with their tree's ``subroot`` and the ``steps`` to their leaf.
 
-    ``starts`` holds each tree's ``tree, digest, height`` and the ``steps`` that
+    ``starts`` holds each tree's ``tree, height, digest`` and the ``steps`` that
     lead to it.
     """
+    starts = starts.withColumn("subroot", F.col("digest"))
+    lone = starts.filter("height = 0").select("tree", "subroot", "steps")
+    found = [requests.filter("height = 0").join(lone, "tree")]
     reached = None
     for tier in range(len(stored) - 1, -1, -1):
         here = starts.filter(F.ceil(F.col("height") / LEVELS) == tier + 1)
-        here = here.select("tree", F.lit(0).cast("bigint").alias("page"), "digest", "steps")
-        if reached is not None:
-            here = here.unionByName(reached)
-        found = here.join(stored[tier], "digest").select("tree", "page", "levels", "steps")
-        wanted = requests.withColumn("place", F.shiftright("place", LEVELS * tier))
-        wanted = wanted.select("tree", "place").distinct() if tier else wanted
-        wanted = wanted.withColumn("page", F.shiftright("place", LEVELS))
+        here = here.select("tree", F.lit(0).cast("bigint").alias("page"), "digest", "subroot", "steps")
+        here = here if reached is None else here.unionByName(reached)
+        records = here.join(stored[tier], "digest").drop("digest")
+        wanted = requests.filter(F.col("height") > tier * LEVELS).withColumn("place", F.shiftright("place", LEVELS * tier))
+        wanted = wanted.select("tree", "place").distinct() if tier else requests.filter("height > 0")
         digit = F.col("place").bitwiseAND((1 << LEVELS) - 1).cast("int")
-        chosen = wanted.join(found, ["tree", "page"]).withColumn(
-            "steps", F.concat("steps", _unselected(F.col("levels"), digit))
-        )
-        if not tier:
-            alone = requests.join(starts.filter("height = 0").select("tree", "steps"), "tree")
-            return chosen.select(*requests.columns, "steps").unionByName(alone.select(*requests.columns, "steps"))
-        child = F.get(F.get("levels", F.lit(0)), digit)
-        reached = chosen.select("tree", F.col("place").alias("page"), child.alias("digest"), "steps")
-    return requests.join(starts.select("tree", "steps"), "tree").select(*requests.columns, "steps")
+        chosen = wanted.withColumn("page", F.shiftright("place", LEVELS)).join(records, ["tree", "page"])
+        chosen = chosen.withColumn("steps", F.concat("steps", _unselected(F.col("levels"), digit)))
+        if tier:
+            child = F.get(F.get("levels", F.lit(0)), digit)
+            reached = materialize(
+                chosen.select("tree", F.col("place").alias("page"), child.alias("digest"), "subroot", "steps")
+            )
+        else:
+            found.append(chosen)
+    return reduce(DataFrame.unionByName, [f.select(*requests.columns, "subroot", "steps") for f in found])
 
 
 def fold(leaf: Column, steps: Column) -> Column:
@@ -172,22 +190,16 @@ def prove_rows(leaves: DataFrame, group: str, key: str, leaf: str) -> DataFrame:
     a tree ordered by ``key``.  The groups' roots are ordered by group.  The
     records stay in a fresh folder below the shared one.
     """
-    spark, own = leaves.sparkSession, leaves.columns
-    path = new_work_dir(spark, "manifest")
-    placed = with_place(leaves, [group, key, leaf], "_place")
-    groups = placed.groupBy(F.col(group).alias("_group")).agg(F.min("_place").alias("_first"))
-    groups = with_place(groups, ["_group"], "tree")
-    placed = placed.join(groups, F.col(group).eqNullSafe(F.col("_group"))).withColumn(
-        "place", F.col("_place") - F.col("_first")
+    path = new_work_dir(leaves.sparkSession, "manifest")
+    placed = place_leaves(leaves, group, key, leaf)
+    roots, records = store_trees(placed.withColumn("digest", F.col(leaf)), f"{path}/groups")
+    height = max(0, roots.count() - 1).bit_length()
+    tops = materialize(
+        roots.select(F.lit(0).cast("bigint").alias("tree"), F.col("tree").alias("place"), F.lit(height).alias("height"), "digest")
     )
-    roots, records = store_trees(placed.select("tree", "place", F.col(leaf).alias("digest")), f"{path}/groups")
-    roots = materialize(roots)
-    tops = roots.select(F.lit(0).alias("tree"), F.col("tree").alias("place"), "digest")
     top, top_records = store_trees(tops, f"{path}/top")
-    top = top.withColumn("steps", F.array().cast(_STEP))
-    led = descend(tops, top, top_records).select(F.col("place").alias("tree"), "steps")
-    starts = materialize(roots.join(led, "tree"))
-    proofs = descend(placed.select("tree", "place", *own), starts, records)
-    root = top.select("digest").first()  # none for an empty table
-    ends = starts.select("tree", F.col("digest").alias("subroot"), F.lit(root and root[0]).cast("string").alias("root"))
-    return proofs.join(ends, "tree").select(*own, "subroot", "root", "steps")
+    led = descend(tops, top.withColumn("steps", F.array().cast(_STEP)), top_records)
+    led = led.select(F.col("place").alias("tree"), F.col("subroot").alias("root"), "steps")
+    root = led.select("root").first()  # none for an empty table
+    proofs = descend(placed, materialize(roots.join(led.drop("root"), "tree")), records)
+    return proofs.select(*leaves.columns, "subroot", F.lit(root and root[0]).cast("string").alias("root"), "steps")

@@ -32,7 +32,9 @@ from stockroom.llm.byte_bpe import SPLIT, read_ranks
 from stockroom.session import new_work_dir
 
 #: Characters of text that a task aligns at a time; a longer text is aligned by itself.
-SLICE = 1_000_000
+SLICE = 300_000
+#: Texts whose links a task weighs at a time.
+WEIGHED = 500
 
 GROUPS = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, link_a array<int>, link_b array<int>"
 
@@ -189,7 +191,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
 
     def weigh(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = table.value
-        for part in parts:
+        for part in (whole.slice(at, WEIGHED) for whole in parts for at in range(0, len(whole), WEIGHED)):
             a, b = part["link_a"], part["link_b"]
             linked = (a.flatten().to_numpy().astype(np.int64) << 32) | b.flatten().to_numpy()
             at = np.searchsorted(known, linked)
