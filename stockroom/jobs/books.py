@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.jobs import loads
 from stockroom.operators.components import title_author_components
+from stockroom.operators.ids import with_rank
 from stockroom.plans import books as bk
 from stockroom.session import new_work_dir
 from stockroom.sinks.json import write_json_records
@@ -46,7 +47,8 @@ def books_catalog_job(spark: SparkSession, source_dir: str, out_dir: str | None
 
 
 def books_most_viewed(spark: SparkSession, source_dir: str, k: int = bk.TOP_K) -> DataFrame:
-    return bk.most_viewed(loads.books(spark, source_dir).table, k)
+    books = loads.books(spark, source_dir, numbered=False).table
+    return with_rank(bk.most_viewed(books, k), books)
 
 
 def books_rating_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,7 +62,8 @@ def books_genre_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 def books_long_top_rated(
     spark: SparkSession, source_dir: str, page_limit: int = bk.PAGE_LIMIT, k: int = bk.TOP_K
 ) -> DataFrame:
-    return bk.long_top_rated(loads.books(spark, source_dir).table, page_limit, k)
+    books = loads.books(spark, source_dir, numbered=False).table
+    return with_rank(bk.long_top_rated(books, page_limit, k), books)
 
 
 def books_top_per_genre(spark: SparkSession, source_dir: str, k: int = bk.TOP_PER_GENRE) -> DataFrame:

@@ -18,7 +18,7 @@ from stockroom.plans import products as pr
 from stockroom.plans import sales as sl
 from stockroom.plans import songs as sg
 from stockroom.schemas import BOOK_COLUMNS, SALE_COLUMNS, SONG_FIELDS
-from stockroom.session import materialize, new_work_dir
+from stockroom.session import new_work_dir
 from stockroom.sources.files import decode_records, text_records, undecoded_text
 
 
@@ -27,8 +27,8 @@ def _files(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
 
 
 def _records(files: DataFrame, fields: list[str], format: str) -> tuple[DataFrame, DataFrame]:
-    """The records, and the files that did not decode; every file is decoded once."""
-    decoded = materialize(decode_records(files, fields, format))
+    """The records, and the files that did not decode."""
+    decoded = decode_records(files, fields, format)
     return (
         decoded.filter(F.col("problem").isNull()).drop("problem"),
         decoded.filter(F.col("problem").isNotNull()).select("file_ref", "file", "problem"),

@@ -77,9 +77,9 @@ class ProductsLoad:
         return pr.snapshot(self.loaded.table)
 
 
-def products(spark: SparkSession, source_dir: str) -> ProductsLoad:
+def products(spark: SparkSession, source_dir: str, numbered: bool = True) -> ProductsLoad:
     parsed = pr.parse_product_blocks(raw(spark, source_dir, "product_blocks"))
-    return ProductsLoad(parsed, pr.load_products(parsed))
+    return ProductsLoad(parsed, pr.load_products(parsed, numbered))
 
 
 def changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -74,20 +74,20 @@ def products_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.products(spark, source_dir).table
 
 
-def _snapshot_and_log(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    return loads.products(spark, source_dir).table, loads.changes(spark, source_dir)
+def _snapshot_and_log(spark: SparkSession, source_dir: str, numbered: bool = True) -> tuple[DataFrame, DataFrame]:
+    return loads.products(spark, source_dir, numbered).table, loads.changes(spark, source_dir)
 
 
-def _after(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pr.replayed(*_snapshot_and_log(spark, source_dir))
+def _after(spark: SparkSession, source_dir: str, numbered: bool = False) -> DataFrame:
+    return pr.replayed(*_snapshot_and_log(spark, source_dir, numbered))
 
 
 def _applied(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pr.applied_entries(*_snapshot_and_log(spark, source_dir))
+    return pr.applied_entries(*_snapshot_and_log(spark, source_dir, numbered=False))
 
 
 def product_changes_validate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pr.validated(*_snapshot_and_log(spark, source_dir)).select("seq", "name", "method", "status")
+    return pr.validated(*_snapshot_and_log(spark, source_dir, numbered=False)).select("seq", "name", "method", "status")
 
 
 def products_most_updated(spark: SparkSession, source_dir: str, k: int = pr.MOST_UPDATED_K) -> DataFrame:
@@ -107,7 +107,7 @@ def products_cheap(spark: SparkSession, source_dir: str, price_limit: float = pr
 
 
 def products_negative_stock(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pr.negative_stock(_after(spark, source_dir))
+    return pr.negative_stock(_after(spark, source_dir, numbered=True))
 
 
 def products_stock_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def products_shared_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def products_category_before_after(spark: SparkSession, source_dir: str) -> DataFrame:
-    snapshot, log = _snapshot_and_log(spark, source_dir)
+    snapshot, log = _snapshot_and_log(spark, source_dir, numbered=False)
     return pr.category_before_after(snapshot, pr.replayed(snapshot, log))
 
 
@@ -141,7 +141,7 @@ def product_availability_latest(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def product_change_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pr.change_activity(pr.validated(*_snapshot_and_log(spark, source_dir)))
+    return pr.change_activity(pr.validated(*_snapshot_and_log(spark, source_dir, numbered=False)))
 
 
 def product_changes_compact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,7 +173,8 @@ def products_state_as_of(spark: SparkSession, source_dir: str, seq: int | None =
 
 def product_price_trail(spark: SparkSession, source_dir: str) -> DataFrame:
     snapshot, log = _snapshot_and_log(spark, source_dir)
-    return price_trail(snapshot, pr.applied_entries(snapshot, log))
+    priced = log.filter(F.col("method").isin(*rp.PRICE_METHODS, rp.REMOVE))
+    return price_trail(snapshot, pr.applied_entries(snapshot, priced))
 
 
 def product_changes_late_entries(

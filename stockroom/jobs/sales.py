@@ -49,16 +49,16 @@ def book_sales_job(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out_dir}/tables/sales")
 
 
-def _both(spark: SparkSession, source_dir: str, numbered: bool = True) -> tuple[DataFrame, DataFrame]:
-    return loads.books(spark, source_dir, numbered).table, loads.sales(spark, source_dir, numbered).table
+def _both(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return loads.books(spark, source_dir, False).table, loads.sales(spark, source_dir, False).table
 
 
 def sales_avg_price_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sl.avg_price_by_genre(*_both(spark, source_dir, numbered=False))
+    return sl.avg_price_by_genre(*_both(spark, source_dir))
 
 
 def sales_by_genre_place(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sl.by_genre_place(*_both(spark, source_dir, numbered=False))
+    return sl.by_genre_place(*_both(spark, source_dir))
 
 
 def sales_of_most_viewed(spark: SparkSession, source_dir: str, k: int = sl.MOST_VIEWED_K) -> DataFrame:
@@ -66,11 +66,12 @@ def sales_of_most_viewed(spark: SparkSession, source_dir: str, k: int = sl.MOST_
 
 
 def sales_total_by_author(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sl.total_by_author(*_both(spark, source_dir, numbered=False))
+    return sl.total_by_author(*_both(spark, source_dir))
 
 
 def books_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sl.books_without_sales(*_both(spark, source_dir))
+    books, sales = loads.books(spark, source_dir).table, loads.sales(spark, source_dir, numbered=False).table
+    return sl.books_without_sales(books, sales)
 
 
 def sales_orphan_titles(spark: SparkSession, source_dir: str) -> DataFrame:

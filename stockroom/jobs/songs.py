@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.jobs import loads
+from stockroom.operators.ids import with_rank
 from stockroom.plans import explicit_fill as ef
 from stockroom.plans import songs as sg
 from stockroom.session import new_work_dir
@@ -60,7 +61,8 @@ def _songs(spark: SparkSession, source_dir: str, numbered: bool = False) -> Data
 
 
 def songs_longest(spark: SparkSession, source_dir: str, k: int = sg.TOP_K) -> DataFrame:
-    return sg.longest(_songs(spark, source_dir, numbered=True), k)
+    songs = _songs(spark, source_dir)
+    return with_rank(sg.longest(songs, k), songs)
 
 
 def songs_duration_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def songs_genre_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def songs_fast(spark: SparkSession, source_dir: str, tempo_limit: float = sg.TEMPO_LIMIT) -> DataFrame:
-    return sg.fast(_songs(spark, source_dir, numbered=True), tempo_limit)
+    return sg.fast(_songs(spark, source_dir), tempo_limit)
 
 
 def songs_artist_frequency(spark: SparkSession, source_dir: str) -> DataFrame:

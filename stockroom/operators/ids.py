@@ -13,6 +13,10 @@ the same ids.  The order key must be unique (de-duplicate copies first with
 
 Numbering reads its input three times (cut points, range sizes, ids).  The
 typed loads pass a scan, or parsed rows that were just checkpointed.
+
+A report that returns a few rows only does not number the others: it picks its
+rows by the load key, and :func:`with_rank` counts the smaller keys of all of them
+in one aggregation.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockroom.session import materialize
+
 
 def _ranges(spark) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -87,3 +93,19 @@ def with_dense_id(
         id_col, (F.col("_offset") + F.col("_rn")).cast("bigint")
     )
     return out.drop("_range", "_rn", "_offset")
+
+
+def with_rank(picked: DataFrame, rows: DataFrame, key: str = "id") -> DataFrame:
+    """``picked``, a few of ``rows``, with ``key`` replaced by its dense place, from 1, among all keys.
+
+    Keys must be unique; a key of several parts is a struct.
+    """
+    picked, kind = materialize(picked), dict(rows.dtypes)[key]
+    keys = sorted(r[0] for r in picked.select(key).collect())
+    if not keys:
+        return picked.withColumn(key, F.lit(None).cast("bigint"))
+    cuts = [(F.struct(*map(F.lit, k)) if isinstance(k, tuple) else F.lit(k)).cast(kind) for k in keys]
+    place = range_of(F.col(key), cuts)
+    sizes = {r.place: r["count"] for r in rows.groupBy(place.alias("place")).count().collect()}
+    ranks = [1 + sum(n for p, n in sizes.items() if p <= i) for i in range(len(keys))]
+    return picked.withColumn(key, F.element_at(F.array(*map(F.lit, ranks)), place).cast("bigint"))

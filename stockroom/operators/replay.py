@@ -21,8 +21,9 @@ multiplied by the factors ``f = 1 + p/100`` of the later percent entries.
 While the price is positive the clamp never fires unless some ``f <= 0``,
 and once the price is 0.0 it stays 0.0.  The final price is therefore
 ``0.0`` if any such factor is ``<= 0`` and ``start * product(f)`` otherwise.
-Products are associative, so they aggregate map-side like sums: a name that
-carries a third of the log costs no more than any other.
+The net step of a run of price entries combines with that of the next run, so
+entries are reduced within spans of the log first and each name's spans after
+that: no task gets all entries of a name that carries a third of the log.
 
 The batched and streaming replays apply each slice's summaries to the
 state left by the previous slice, with the state's values as the start.
@@ -75,8 +76,8 @@ def unique_entries(changes: DataFrame) -> DataFrame:
     """One row per ``seq``: repeated deliveries of an entry are copies.
 
     The map-side part of the de-duplication absorbs a hot group of copies.
-    The log is checkpointed once de-duplicated, since the replay and the
-    classification read it from several branches.
+    The log is checkpointed once de-duplicated, since the classification reads
+    it from several branches.
     """
     return materialize(changes.dropDuplicates(["seq"]))
 
@@ -127,58 +128,92 @@ def classify(entries: DataFrame, known_names: DataFrame) -> DataFrame:
     return joined.withColumn("status", status).drop("_known", "_first_remove")
 
 
-def _price_factor() -> Column:
-    return F.lit(1.0) + param_number() / F.lit(100.0)
+def price_step() -> Column:
+    """An entry's net price step ``absolute, base, zero, factor``; null if it is no price entry.
+
+    The price becomes ``final_price(base, zero, factor)`` if the step is absolute,
+    else that of the price before.
+    """
+    factor = F.lit(1.0) + param_number() / F.lit(100.0)
+    return F.when(
+        F.col("method") == PRICE_ABS, _step(F.lit(True), clamp_min_zero(param_number()), F.lit(False), F.lit(1.0))
+    ).when(
+        F.col("method") == PRICE_PERCENT,
+        _step(F.lit(False), F.lit(None), factor <= 0, F.when(factor > 0, factor).otherwise(F.lit(1.0))),
+    )
+
+
+def _step(absolute: Column, base: Column, zero: Column, factor: Column) -> Column:
+    return F.struct(
+        absolute.alias("absolute"), base.cast("double").alias("base"), zero.alias("zero"), factor.alias("factor")
+    )
+
+
+def _net_step(steps: Column) -> Column:
+    """The one step that equals the given ones in order; nulls change nothing."""
+
+    def then(before: Column, step: Column) -> Column:
+        both = _step(
+            before["absolute"], before["base"], before["zero"] | step["zero"], before["factor"] * step["factor"]
+        )
+        return F.when(step.isNull(), before).when(step["absolute"], step).otherwise(both)
+
+    return F.aggregate(steps, _step(F.lit(False), F.lit(None), F.lit(False), F.lit(1.0)), then)
+
+
+#: Entries of a name are reduced within spans of 2 ** SPAN_BITS log positions, then span by span.
+SPAN_BITS = 15
 
 
 def summarize(applied: DataFrame) -> DataFrame:
     """One row per name: the net effect of its applied entries (``SUMMARY_COLUMNS``).
 
-    Two aggregations: the first finds each name's last ``price_abs``; the
-    percent entries after it are then joined to it, in slices of each name, and
-    multiplied.  Both are partial aggregations, so a hot name is reduced before
-    its entries meet.
+    The log is shuffled once, by name and span, and each span holds a bounded
+    number of entries; copies of an entry count once.  A name then has one row
+    per span, which are combined in order.
     """
-    m = F.col("method")
-    is_abs = m == PRICE_ABS
-    is_avail = m == AVAILABLE
-    qty = to_long(strip_ws(F.col("param")))
-    first = applied.groupBy("name").agg(
-        F.bool_or(m == REMOVE).alias("removed"),
-        F.max(F.when(is_abs, F.col("seq"))).alias("_last_abs"),
-        F.max_by(F.when(is_abs, clamp_min_zero(param_number())), F.when(is_abs, F.col("seq"))).alias(
-            "base_price"
-        ),
-        F.sum(
-            F.when(m == QUANTITY_ADD, qty).when(m == QUANTITY_SUB, -qty).otherwise(F.lit(0))
-        ).alias("quantity_delta"),
-        F.max_by(F.when(is_avail, text_flag("param")), F.when(is_avail, F.col("seq"))).alias(
-            "available"
-        ),
-        F.count_if(is_avail).alias("_avail_entries"),
-        F.count_if(m != REMOVE).alias("applied"),
-    )
-    factors = applied.filter(m == PRICE_PERCENT).select("name", "seq", _price_factor().alias("_f"))
-    percents = (
-        with_name_facts(factors, first.select("name", "_last_abs"))
-        .filter(F.col("_last_abs").isNull() | (F.col("seq") > F.col("_last_abs")))
-        .groupBy("name")
+    m, qty = F.col("method"), to_long(strip_ws(F.col("param")))
+    moved = F.when(m == QUANTITY_ADD, qty).when(m == QUANTITY_SUB, -qty).otherwise(F.lit(0))
+    entry = F.struct("seq", price_step().alias("step"), moved.cast("bigint").alias("moved"))
+    flag = F.when(m == AVAILABLE, F.struct("seq", text_flag("param").alias("flag")))
+    spans = (
+        applied.withColumn("span", F.shiftright("seq", SPAN_BITS))
+        .groupBy("name", "span")
         .agg(
-            F.bool_or(F.col("_f") <= F.lit(0.0)).alias("zero_factor"),
-            F.product(F.when(F.col("_f") > F.lit(0.0), F.col("_f"))).alias("factor"),
+            F.array_sort(F.collect_set(F.when(m != REMOVE, entry))).alias("entries"),
+            F.max(flag).alias("last_flag"),
+            F.bool_or(m == REMOVE).alias("removed"),
+        )
+        .select(
+            "name",
+            "last_flag",
+            "removed",
+            F.struct("span", _net_step(F.col("entries")["step"]).alias("step")).alias("part"),
+            F.aggregate("entries", F.lit(0).cast("bigint"), lambda total, e: total + e["moved"]).alias("moved"),
+            F.size("entries").cast("bigint").alias("applied"),
         )
     )
-    return first.join(percents, "name", "left").select(
-        "name",
-        F.col("removed"),
-        F.col("_last_abs").isNotNull().alias("has_abs"),
-        "base_price",
-        F.coalesce(F.col("zero_factor"), F.lit(False)).alias("zero_factor"),
-        F.coalesce(F.col("factor"), F.lit(1.0)).alias("factor"),
-        F.col("quantity_delta").cast("bigint").alias("quantity_delta"),
-        (F.col("_avail_entries") > 0).alias("has_available"),
-        "available",
-        F.col("applied").cast("bigint").alias("applied"),
+    return (
+        spans.groupBy("name")
+        .agg(
+            F.bool_or("removed").alias("removed"),
+            _net_step(F.array_sort(F.collect_list("part"))["step"]).alias("price"),
+            F.sum("moved").alias("quantity_delta"),
+            F.max("last_flag").alias("last_flag"),
+            F.sum("applied").alias("applied"),
+        )
+        .select(
+            "name",
+            "removed",
+            F.col("price.absolute").alias("has_abs"),
+            F.col("price.base").alias("base_price"),
+            F.col("price.zero").alias("zero_factor"),
+            F.col("price.factor").alias("factor"),
+            "quantity_delta",
+            F.col("last_flag").isNotNull().alias("has_available"),
+            F.col("last_flag.flag").alias("available"),
+            "applied",
+        )
     )
 
 
@@ -235,4 +270,4 @@ def replay(rows: DataFrame, changes: DataFrame) -> DataFrame:
     the same as applying only the ``applied`` entries of ``classify``,
     without its two joins.
     """
-    return apply_summary(rows, summarize(readable(unique_entries(changes))))
+    return apply_summary(rows, summarize(readable(changes)))

@@ -34,10 +34,12 @@ def parse_product_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def load_products(parsed: DataFrame) -> Loaded:
+def load_products(parsed: DataFrame, numbered: bool = True) -> Loaded:
     """Type parsed product records into the snapshot, counters at 0.
 
     ``id`` is the dense position of loaded records by (block_ref, record_no).
+    Reports that return no id pass ``numbered`` as false: ``id`` is then the
+    struct of both, which has the same order.
     """
     c = F.col
     checks = [
@@ -61,8 +63,9 @@ def load_products(parsed: DataFrame) -> Loaded:
         to_long("views").alias("views"),
         F.lit(0).cast("bigint").alias("update_counter"),
     )
-    numbered = with_dense_id(typed, ["block_ref", "record_no"])
-    return Loaded(numbered, bad)
+    if not numbered:
+        return Loaded(typed.withColumn("id", F.struct("block_ref", "record_no")), bad)
+    return Loaded(with_dense_id(typed, ["block_ref", "record_no"]), bad)
 
 
 def snapshot(loaded: DataFrame) -> DataFrame:
@@ -71,7 +74,8 @@ def snapshot(loaded: DataFrame) -> DataFrame:
 
 def validated(products: DataFrame, changes: DataFrame) -> DataFrame:
     """Unique log entries with their replay status."""
-    return rp.classify(rp.unique_entries(changes), products.select("name"))
+    entries = rp.unique_entries(changes.select("seq", "name", "method", "param"))
+    return rp.classify(entries, products.select("name"))
 
 
 def applied_entries(products: DataFrame, changes: DataFrame) -> DataFrame:
@@ -208,8 +212,7 @@ def replay_diff(loaded: DataFrame, after: DataFrame) -> DataFrame:
 def removals(products: DataFrame, changes: DataFrame) -> DataFrame:
     """Loaded products whose name has a remove entry, with the first such seq."""
     first = (
-        rp.unique_entries(changes)
-        .filter(F.col("method") == rp.REMOVE)
+        changes.filter(F.col("method") == rp.REMOVE)
         .groupBy("name")
         .agg(F.min("seq").alias("removed_seq"))
     )

@@ -135,7 +135,8 @@ def combine_songs(text: DataFrame, packs: DataFrame, numbered: bool = True) -> D
 
     The order is (source, ref, record_no); the range key places every text
     record below every packed one, so a single pass numbers both.  Reports
-    that use no id pass ``numbered`` as false and get a null one.
+    that return no id pass ``numbered`` as false: ``id`` is then the struct of
+    these three, which has the same order.
     """
     both = text.select(
         F.lit(TEXT_SOURCE).alias("source"),
@@ -150,9 +151,9 @@ def combine_songs(text: DataFrame, packs: DataFrame, numbered: bool = True) -> D
             *SONG_FIELDS,
         )
     )
-    if not numbered:
-        return both.withColumn("id", F.lit(None).cast("bigint"))
     rank = F.when(F.col("source") == TEXT_SOURCE, F.lit(0)).otherwise(F.lit(1))
+    if not numbered:
+        return both.withColumn("id", F.struct(rank.alias("source_rank"), "ref", "record_no"))
     ordered = both.withColumn("_source_rank", rank)
     range_key = F.col("_source_rank").cast("double") * F.lit(4.0e19) + F.col("ref").cast("double")
     with_id = with_dense_id(ordered, ["_source_rank", "ref", "record_no"], range_key=range_key)

@@ -9,8 +9,9 @@ open its files with Arrow's file system layer.  A path that lists no file is
 an error, never an empty table.
 
 Key/value text is cut into blocks at record separators, so one large file is
-read and parsed by many tasks.  Pickles, MessagePack and JSON arrays can only
-be decoded whole: one file at a time per task, its records passed on in pieces.
+read and parsed by many tasks.  MessagePack and JSON arrays are cut between their
+records by a scan that skips over values; the pieces are then decoded by all
+tasks.  Only pickles must be decoded whole, one file at a time per task.
 
 :func:`text_records` and :func:`decode_records` read the same formats from a
 table that holds whole files as binary values.  There every record gets a
@@ -31,8 +32,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockroom.session import materialize
+from stockroom.sources import json_text, msgpack
 from stockroom.sources.kv_text import RECORD_SEPARATOR
-from stockroom.sources.msgpack import unpack
 
 #: Bytes of text that one block holds, up to the next record separator.
 BLOCK_BYTES = 64 << 20
@@ -153,7 +155,9 @@ def _load_json(data: bytes):
     return json.loads(data.decode("utf-8"), parse_constant=_no_constant)
 
 
-DECODERS = {"pickle": _load_pickle, "msgpack": unpack, "json": _load_json}
+DECODERS = {"pickle": _load_pickle, "msgpack": msgpack.unpack, "json": _load_json}
+#: How a file's array of records is cut into shorter ones.
+CUTTERS = {"msgpack": msgpack.cut_array, "json": json_text.cut_array}
 
 
 def _as_records(value) -> list[dict]:
@@ -183,46 +187,94 @@ def _text(v) -> str | None:
     return text.encode("utf-8", "replace").decode("utf-8")  # half a surrogate pair has no UTF-8 form
 
 
-def _record_frames(data: bytes, decode, fields: list[str]) -> Iterator[pd.DataFrame]:
+def _record_frames(data: bytes, before: int, decode, fields: list[str]) -> Iterator[pd.DataFrame]:
     records = _as_records(decode(data))
     present = [f for f in fields if any(f in r for r in records)]
     for start in range(0, len(records), PIECE_RECORDS):
         piece = records[start : start + PIECE_RECORDS]
+        first = before + start + 1
         yield pd.DataFrame(
             {
-                "position": range(start + 1, start + len(piece) + 1),
+                "position": range(first, first + len(piece)),
                 "keys": [[_text(k) or "" for k in r] for r in piece],
                 "native": [[f for f in fields if not isinstance(r.get(f), (str, type(None)))] for r in piece],
-                "file_fields": [present] * len(piece),
+                "present": [present] * len(piece),
                 "problem": None,
                 **{f: pd.Series([_text(r.get(f)) for r in piece], dtype=object) for f in fields},
             }
         )
 
 
+def _decoded(files: DataFrame, read, fields: list[str], format: str, piece_records: int) -> DataFrame:
+    """The records of ``files`` (``file_ref, file`` and what ``read`` takes for the bytes).
+
+    A file is read and cut by one task; its pieces are decoded by all tasks.  The
+    records are stored, as what a file's records have in common is known only then.
+    A file that does not decode gives one row with its ``problem``.
+    """
+    decode, whole = DECODERS[format], lambda data, _: [(0, data)]
+    cut = CUTTERS.get(format, whole)
+    head = "file_ref long, file string, "
+
+    def failed(ref: int, file: str, problem: Exception) -> dict:
+        return {"file_ref": ref, "file": file, "problem": f"{type(problem).__name__}: {problem}"}
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for ref, file, source in b.itertuples(index=False):
+                try:
+                    for before, body in cut(read(source), piece_records):
+                        yield pd.DataFrame({"file_ref": [ref], "file": [file], "before": [before], "body": [body], "problem": None})
+                except Exception as problem:  # a damaged file can raise almost anything
+                    yield pd.DataFrame([failed(ref, file, problem) | {"before": -1, "body": None}])
+
+    def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = dict.fromkeys(["position", "keys", "native", "present", *fields])
+        for b in batches:
+            for ref, file, before, body, problem in b.itertuples(index=False):
+                try:
+                    if problem is not None:
+                        yield pd.DataFrame([{"file_ref": ref, "file": file, "problem": problem} | columns]).astype({"position": "Int64"})
+                    else:
+                        yield from (f.assign(file_ref=ref, file=file) for f in _record_frames(body, before, decode, fields))
+                except Exception as found:
+                    yield pd.DataFrame([failed(ref, file, found) | columns]).astype({"position": "Int64"})
+
+    cut_files = files.mapInPandas(pieces, head + "before long, body binary, problem string")
+    found = materialize(cut_files.repartition("file_ref", "before").mapInPandas(records, head + _record_schema(fields)))
+    about = found.groupBy("file_ref").agg(
+        F.array_distinct(F.flatten(F.collect_set("present"))).alias("file_fields"),
+        F.min(F.struct(F.col("problem").isNull(), "problem")).alias("first"),
+    )
+    about = about.select("file_ref", "file_fields", F.col("first.problem").alias("file_problem"))
+    good = found.join(about.filter("file_problem IS NULL"), "file_ref")
+    bad = found.filter("problem IS NOT NULL").dropDuplicates(["file_ref"]).join(about, "file_ref")
+    columns = ["file_ref", "file", "position", "keys", "native", "file_fields", "problem", *fields]
+    both = good.select(*columns).unionByName(bad.select(*columns))
+    return both.select(record_ref(F.col("position")).alias("ref"), "*")
+
+
 def _record_schema(fields: list[str]) -> str:
     return (
-        "position long, keys array<string>, native array<string>, file_fields array<string>, problem string, "
+        "position long, keys array<string>, native array<string>, present array<string>, problem string, "
         + ", ".join(f"`{f}` string" for f in fields)
     )
 
 
-def _read_records(spark: SparkSession, path: str, fields: list[str], format: str) -> DataFrame:
-    decode, fields = DECODERS[format], list(fields)
+def _read_records(spark: SparkSession, path: str, fields: list[str], format: str, piece_records: int = PIECE_RECORDS) -> DataFrame:
     found = list_files(spark, path)
-    rows = [(i, name, name.rsplit("/", 1)[-1]) for i, (name, _) in enumerate(found, start=1)]
+    rows = [(i, name.rsplit("/", 1)[-1], name) for i, (name, _) in enumerate(found, start=1)]
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for ref, where, file in b.itertuples(index=False):
-                with _open(where) as stream:
-                    data = stream.read()
-                for frame in _record_frames(data, decode, fields):
-                    yield frame.assign(file_ref=ref, file=file)
+    def read(where: str) -> bytes:
+        with _open(where) as stream:
+            return stream.read()
 
-    files = _spread(spark, rows, "file_ref long, path string, file string", sum(size for _, size in found))
-    records = files.mapInPandas(read, "file_ref long, file string, " + _record_schema(fields))
-    return records.select(record_ref(F.col("position")).alias("ref"), *records.columns).drop("problem")
+    files = _spread(spark, rows, "file_ref long, file string, path string", sum(size for _, size in found))
+    records = _decoded(files, read, list(fields), format, piece_records)
+    problem = records.filter("problem IS NOT NULL").select("file", "problem").first()
+    if problem:
+        raise ValueError(f"{problem.file} does not decode: {problem.problem}")
+    return records.drop("problem")
 
 
 def read_pickle_records(spark: SparkSession, path: str, fields: list[str]) -> DataFrame:
@@ -250,27 +302,14 @@ def record_ref(position: Column) -> Column:
     return (F.shiftleft(F.col("file_ref"), 32) + position).cast("bigint")
 
 
-def decode_records(files: DataFrame, fields: list[str], format: str) -> DataFrame:
+def decode_records(files: DataFrame, fields: list[str], format: str, piece_records: int = PIECE_RECORDS) -> DataFrame:
     """The records of whole files held in a table (``file_ref, file, content``).
 
     Columns as in :func:`read_pickle_records`, ``ref`` first.  A file that does
     not decode gives one row with its ``problem`` and no position.
     """
-    decode, fields = DECODERS[format], list(fields)
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for ref, file, data in b.itertuples(index=False):
-                try:
-                    yield from (f.assign(file_ref=ref, file=file) for f in _record_frames(data, decode, fields))
-                except Exception as problem:  # a damaged file can raise almost anything
-                    failed = {"file_ref": ref, "file": file, "problem": f"{type(problem).__name__}: {problem}"}
-                    columns = ["position", "keys", "native", "file_fields", *fields]
-                    yield pd.DataFrame([failed | dict.fromkeys(columns)]).astype({"position": "Int64"})
-
     dealt = files.select("file_ref", "file", "content").repartition("file_ref")
-    records = dealt.mapInPandas(read, "file_ref long, file string, " + _record_schema(fields))
-    return records.select(record_ref(F.col("position")).alias("ref"), *records.columns)
+    return _decoded(dealt, bytes, list(fields), format, piece_records)
 
 
 def _is_text() -> Column:

@@ -101,3 +101,54 @@ def _sized(kind: str, n: int, b: bytes, i: int):
         v, i = _decode(b, i)
         out[k] = v
     return out, i
+
+
+def _skip(b: bytes, i: int) -> int:
+    """Where the value that starts at ``i`` ends; nothing is decoded."""
+    left = 1
+    while left:
+        t = b[i]
+        i, left = i + 1, left - 1
+        if 0xA0 <= t <= 0xBF:
+            i += t & 0x1F
+        elif 0x90 <= t <= 0x9F:
+            left += t & 0x0F
+        elif 0x80 <= t <= 0x8F:
+            left += 2 * (t & 0x0F)
+        elif t in _FIXED:
+            i += _FIXED[t][1]
+        elif t in _SIZED:
+            kind, width = _SIZED[t]
+            n = struct.unpack_from(_LEN[width], b, i)[0]
+            i += width
+            if kind in ("str", "bin"):
+                i += n
+            else:
+                left += n if kind == "array" else 2 * n
+        elif 0x7F < t < 0xE0:
+            raise ValueError(f"unsupported MessagePack type byte 0x{t:02x}")
+    return i
+
+
+def cut_array(data: bytes, most: int) -> list[tuple[int, bytes]]:
+    """An encoded array as shorter ones of at most ``most`` values, each with the values before it.
+
+    Any other value comes back whole.
+    """
+    t = data[0]
+    if 0x90 <= t <= 0x9F:
+        n, at = t & 0x0F, 1
+    elif t in (0xDC, 0xDD):
+        width = _SIZED[t][1]
+        n, at = struct.unpack_from(_LEN[width], data, 1)[0], 1 + width
+    else:
+        return [(0, data)]
+    pieces = []
+    for before in range(0, n, most):
+        start, values = at, min(most, n - before)
+        for _ in range(values):
+            at = _skip(data, at)
+        pieces.append((before, b"\xdd" + struct.pack(">I", values) + data[start:at]))
+    if at != len(data):
+        raise ValueError("the MessagePack value does not end with the data")
+    return pieces or [(0, data)]

@@ -5,9 +5,11 @@ import io
 
 from frames import data_dir
 
-from stockroom.jobs import books, products, sales, songs
+from stockroom.jobs import books, loads, products, sales, songs
 from stockroom.operators.ids import with_dense_id
 from stockroom.operators.replay import summarize
+from stockroom.plans import books as book_plans
+from stockroom.plans import songs as song_plans
 
 
 def _plan(df) -> str:
@@ -16,8 +18,21 @@ def _plan(df) -> str:
 
 def test_top_k_reports_take_ordered(spark):
     src = data_dir("sf0.001")
-    for df in (books.books_most_viewed(spark, src), songs.songs_longest(spark, src)):
-        assert "TakeOrderedAndProject" in _plan(df)
+    books, songs = loads.books(spark, src, numbered=False).table, loads.songs(spark, src, numbered=False).table
+    for df in (book_plans.most_viewed(books), book_plans.long_top_rated(books), song_plans.longest(songs)):
+        assert "TakeOrderedAndProject" in _plan(df) and "Window" not in _plan(df)
+
+
+def test_reports_without_ids_number_no_rows(spark):
+    src = data_dir("sf0.001")
+    for df in (
+        songs.songs_fast(spark, src),
+        products.products_cheap(spark, src),
+        products.products_most_updated(spark, src),
+        sales.sales_of_most_viewed(spark, src),
+        sales.sales_orphan_titles(spark, src),
+    ):
+        assert "Window" not in _plan(df)
 
 
 def test_numbering_window_is_partitioned_by_range(spark):
@@ -56,16 +71,10 @@ def test_statistics_scan_books_once_without_ids(spark):
     assert "Join" not in plan and "Window" not in plan and "ExistingRDD" not in plan
 
 
-def test_entries_of_a_hot_name_are_dealt_out_before_they_are_grouped(spark):
+def test_entries_of_a_hot_name_are_dealt_out_by_span(spark):
     log = spark.createDataFrame([(1, "a", "price_percent", "5")], "seq long, name string, method string, param string")
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = _plan(summarize(log))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    # Operators are listed from the result down: the grouping's exchange stands above the join by slice.
-    lines = plan.splitlines()
-    join = next(i for i, line in enumerate(lines) if "Join [name" in line and "_slice" in line)
-    grouped = max(i for i, line in enumerate(lines[:join]) if "Exchange hashpartitioning(name" in line)
-    assert "partial_product" in "".join(lines[grouped:join])
+    plan = _plan(summarize(log))
+    assert "Join" not in plan and "Window" not in plan
+    # Operators are listed from the result down: the log itself is shuffled by name and span.
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(name" in line]
+    assert len(dealt) == 2 and "span" in dealt[-1]

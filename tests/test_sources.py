@@ -4,7 +4,9 @@ import pickle
 
 import pytest
 
+from stockroom.sources import json_text, msgpack
 from stockroom.sources.files import (
+    decode_records,
     read_json_records,
     read_kv_blocks,
     read_msgpack_records,
@@ -90,3 +92,42 @@ def test_kv_files_with_crlf_and_underscore(spark, scratch_dir):
 def test_missing_path_is_an_error(spark, scratch_dir):
     with pytest.raises(FileNotFoundError):
         read_kv_blocks(spark, os.path.join(scratch_dir, "nothing-here"))
+
+
+#: Made up to hold quotes, brackets and separators inside texts.
+AWKWARD = [{"t": text, "n": [n, {"x": "]"}]} for n, text in enumerate(['a"b', "c\\", '\\"', "[{,", "}],", "", "Ж", '\\\\"],{'])]
+
+
+def _packed(records):
+    """MessagePack bytes of records with a text and a nested list, written by hand."""
+    text = lambda t: bytes([0xD9, len(t.encode())]) + t.encode()
+    one = lambda r: b"\x82" + text("t") + text(r["t"]) + text("n") + b"\x92" + bytes([r["n"][0]]) + b"\x81" + text("x") + text("]")
+    return b"\xdc" + len(records).to_bytes(2, "big") + b"".join(map(one, records))
+
+
+@pytest.mark.parametrize("most", [1, 3, 8, 100])
+def test_arrays_are_cut_between_records(most):
+    for indent in (None, 2):
+        data = json.dumps(AWKWARD, indent=indent, ensure_ascii=False).encode()
+        for block in (1, 7, 1 << 20):
+            pieces = json_text.cut_array(data, most, block)
+            assert [v for _, p in pieces for v in json.loads(p)] == AWKWARD
+            assert [before for before, _ in pieces] == list(range(0, len(AWKWARD), most))
+    pieces = msgpack.cut_array(_packed(AWKWARD), most)
+    assert [v for _, p in pieces for v in unpack(p)] == AWKWARD
+    for cut, data in ((json_text.cut_array, b"[{}, {"), (msgpack.cut_array, _packed(AWKWARD)[:-3])):
+        with pytest.raises((ValueError, IndexError)):
+            for _, piece in cut(data, most):
+                json.loads(piece) if cut is json_text.cut_array else unpack(piece)
+
+
+def test_pieces_of_a_file_make_its_records(spark):
+    files = {"json": json.dumps(AWKWARD * 20).encode(), "msgpack": _packed(AWKWARD * 20)}
+    for format, data in files.items():
+        rows = [(7, "whole", data), (8, "cut short", data[:-9]), (9, "empty", {"json": b"[]", "msgpack": b"\x90"}[format])]
+        table = spark.createDataFrame(rows, "file_ref long, file string, content binary")
+        got = decode_records(table, ["t", "u"], format, piece_records=8)
+        good = got.filter("problem IS NULL").orderBy("ref").collect()
+        assert [(r.position, r.t) for r in good] == [(n + 1, r["t"]) for n, r in enumerate(AWKWARD * 20)]
+        assert {tuple(r.file_fields) for r in good} == {("t",)} and {r.file for r in good} == {"whole"}
+        assert [(r.file, r.position) for r in got.filter("problem IS NOT NULL").collect()] == [("cut short", None)]
