@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stockroom.jobs import loads
 from stockroom.operators import replay as rp
 from stockroom.operators.scan import late_entries, price_trail, product_history
+from stockroom.plans import product_periods as periods
 from stockroom.plans import products as pr
-from stockroom.session import new_work_dir
+from stockroom.session import materialize, new_work_dir
 from stockroom.sinks.json import write_json_arrays, write_json_records
 
 REPORTS = (
@@ -195,3 +196,32 @@ def products_history_job(spark: SparkSession, source_dir: str, out_dir: str | No
     history = product_history(snapshot, pr.applied_entries(snapshot, log))
     history.write.mode("overwrite").parquet(f"{out_dir}/tables/products_history")
     return spark.read.parquet(f"{out_dir}/tables/products_history")
+
+
+def products_markdown_removals(
+    spark: SparkSession, source_dir: str, least_cuts: int = periods.LEAST_CUTS
+) -> DataFrame:
+    """Removed products that had been marked down time and again just before."""
+    snapshot, log = _snapshot_and_log(spark, source_dir)
+    removed = materialize(pr.removals(snapshot, log).join(snapshot.select("id", "price"), "id"))
+    priced = log.filter(F.col("method").isin(*rp.PRICE_METHODS, rp.REMOVE)).join(removed, "name", "left_semi")
+    gone = snapshot.join(removed.select("id"), "id", "left_semi")
+    trail = materialize(price_trail(gone, pr.applied_entries(gone, priced)))
+    return periods.markdown_removals(removed, trail, least_cuts)
+
+
+def products_stockout_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every period in which a product was out of stock."""
+    snapshot, log = _snapshot_and_log(spark, source_dir)
+    history = materialize(product_history(snapshot, pr.applied_entries(snapshot, log)))
+    return periods.stockout_periods(history, pr.removals(snapshot, log), log)
+
+
+def products_category_daily_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the daily closing report per category; returns the written table."""
+    out_dir = out_dir or new_work_dir(spark, "category_daily")
+    snapshot, log = _snapshot_and_log(spark, source_dir)
+    history = product_history(snapshot, pr.applied_entries(snapshot, log))
+    entries = rp.unique_entries(log.select("seq", "changed_at"))
+    periods.category_daily(snapshot, history, entries).write.mode("overwrite").parquet(f"{out_dir}/tables/category_daily")
+    return spark.read.parquet(f"{out_dir}/tables/category_daily")

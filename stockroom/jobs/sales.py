@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.jobs import loads
+from stockroom.plans import sale_trends as st
 from stockroom.plans import sales as sl
 from stockroom.session import new_work_dir
 from stockroom.sinks.json import write_json_records
@@ -110,3 +111,32 @@ def book_sales_title_repair(spark: SparkSession, source_dir: str, out_dir: str |
     books, sales = loads.books(spark, source_dir, numbered=False).table, loads.sales(spark, source_dir).table
     sl.repair_titles(books, sales).write.mode("overwrite").parquet(f"{out_dir}/tables/sales_repaired")
     return spark.read.parquet(f"{out_dir}/tables/sales_repaired")
+
+
+def book_sales_title_suggestions(
+    spark: SparkSession, source_dir: str, limit: int = sl.SUGGESTION_EDITS
+) -> DataFrame:
+    return sl.title_suggestions(*_both(spark, source_dir), limit)
+
+
+def book_sales_rolling_summary(
+    spark: SparkSession, source_dir: str, days: int = st.WINDOW_DAYS, out_dir: str | None = None
+) -> DataFrame:
+    """Store one summary per day, then answer every window from the stored ones."""
+    out_dir = out_dir or new_work_dir(spark, "sales_daily")
+    st.daily_summaries(loads.sales(spark, source_dir, numbered=False).table).write.mode("overwrite").parquet(
+        f"{out_dir}/tables/sales_daily"
+    )
+    return st.rolling_summary(spark.read.parquet(f"{out_dir}/tables/sales_daily"), days)
+
+
+def book_sales_forecast_job(
+    spark: SparkSession, source_dir: str, days: int = st.WINDOW_DAYS, out_dir: str | None = None
+) -> DataFrame:
+    """Write the forecast of every title and its error report; returns the written forecast."""
+    out_dir = out_dir or new_work_dir(spark, "sales_forecast")
+    forecast = st.forecast_titles(loads.sales(spark, source_dir, numbered=False).table, days)
+    forecast.write.mode("overwrite").parquet(f"{out_dir}/tables/sales_forecast")
+    written = spark.read.parquet(f"{out_dir}/tables/sales_forecast")
+    write_json_records(st.forecast_error(written), f"{out_dir}/reports/sales_forecast_error")
+    return written.drop("previous")

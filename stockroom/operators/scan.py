@@ -253,3 +253,36 @@ def product_history(products: DataFrame, applied: DataFrame, ranges: int | None
         "valid_to",
     )
     return first.unionByName(later)
+
+
+#: Rows of one key are put in order within spans of 2 ** SPAN_BITS places, so no task gets a hot key whole.
+SPAN_BITS = 15
+
+
+def _spans(rows: DataFrame, order: str) -> DataFrame:
+    return rows.withColumn("_span", F.shiftright(order, SPAN_BITS))
+
+
+def with_previous(rows: DataFrame, key: str, order: str, value: str, first: Column, out: str = "previous") -> DataFrame:
+    """Add ``out``: ``value`` of the row before, by the whole number ``order``, of the same ``key``.
+
+    The key's first row gets ``first``.  Each span hands its last value to the next.
+    """
+    held = F.struct(F.col(value).alias("v"))
+    rows = _spans(rows, order)
+    ends = rows.groupBy(key, "_span").agg(F.max_by(held, F.col(order)).alias("_end"))
+    before = F.lag("_end").over(Window.partitionBy(key).orderBy("_span"))
+    inside = F.lag(held).over(Window.partitionBy(key, "_span").orderBy(order))
+    joined = rows.withColumn("_inside", inside).join(ends.select(key, "_span", before.alias("_before")), [key, "_span"])
+    found = F.coalesce("_inside", "_before", F.struct(first.alias("v")))
+    return joined.withColumn(out, found["v"]).drop("_span", "_inside", "_before")
+
+
+def with_latest(rows: DataFrame, key: str, order: str, value: Column, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` so far, by the whole number ``order``, of the same ``key``."""
+    rows = _spans(rows.withColumn("_value", value), order)
+    tops = rows.groupBy(key, "_span").agg(F.max("_value").alias("_top"))
+    before = F.max("_top").over(Window.partitionBy(key).orderBy("_span").rowsBetween(_UNBOUNDED, -1))
+    inside = F.max("_value").over(Window.partitionBy(key, "_span").orderBy(order).rowsBetween(_UNBOUNDED, 0))
+    joined = rows.withColumn("_inside", inside).join(tops.select(key, "_span", before.alias("_before")), [key, "_span"])
+    return joined.withColumn(out, F.greatest("_inside", "_before")).drop("_span", "_value", "_inside", "_before")

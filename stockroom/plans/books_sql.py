@@ -164,3 +164,15 @@ FROM (
   FROM (SELECT *, lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) AS key FROM sales_loaded) s
   LEFT JOIN (SELECT key, count(DISTINCT title) AS n FROM keyed GROUP BY key) USING (key)
 ) m"""
+
+
+BOOK_SALES_FORECAST = _WITH_SALES + """,
+dated AS (
+  SELECT title, coalesce(try_strptime(date, '%Y-%m-%d'), try_strptime(date, '%d.%m.%Y'))::DATE AS day FROM sales_loaded
+),
+bounds AS (SELECT min(day) AS first, max(day) AS last FROM dated)
+SELECT title,
+       count(*) FILTER (day <= last - 28) * 28.0::DOUBLE / greatest(1, last - first + 1 - 28) AS predicted,
+       count(*) FILTER (day > last - 28) AS actual,
+       count(*) * 28.0::DOUBLE / (last - first + 1) AS forecast
+FROM dated, bounds WHERE day IS NOT NULL GROUP BY title, first, last"""

@@ -302,3 +302,59 @@ SELECT p.id, p.name,
          AS price_entries,
        CASE WHEN p.price > 0 THEN a.price / p.price END AS price_ratio
 FROM products_loaded p LEFT JOIN products_after a ON a.id = p.id"""
+
+
+_HISTORY = PRODUCTS_HISTORY.replace(")\nSELECT r.id", "),\nhistory AS (SELECT r.id") + ")"
+
+PRODUCTS_STOCKOUT_PERIODS = _HISTORY + """,
+flagged AS (
+  SELECT *, coalesce(lag(quantity) OVER w, 1) > 0 AND quantity <= 0 AS begins
+  FROM history WINDOW w AS (PARTITION BY id ORDER BY version)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (begins) OVER (PARTITION BY id ORDER BY version) AS period FROM flagged
+),
+periods AS (
+  SELECT id, name, arg_min_null(valid_from, version) AS from_seq, arg_max_null(valid_to, version) AS to_seq,
+         min(quantity) AS lowest_quantity
+  FROM numbered WHERE quantity <= 0 GROUP BY id, name, period
+)
+SELECT p.id, p.name, from_seq, to_seq, f.changed_at AS from_at, t.changed_at AS to_at,
+       CASE WHEN to_seq IS NULL THEN 'open' WHEN t.method = 'remove' THEN 'removed' ELSE 'restocked' END AS outcome,
+       lowest_quantity
+FROM periods p LEFT JOIN entries f ON f.seq = from_seq LEFT JOIN entries t ON t.seq = to_seq"""
+
+PRODUCTS_MARKDOWN_REMOVALS = _HISTORY + """,
+priced AS (
+  SELECT h.id, h.name, h.valid_from AS seq, h.price AS price_after,
+         lag(h.price) OVER (PARTITION BY h.id ORDER BY h.version) AS price_before,
+         coalesce(e.method LIKE 'price_%', false) AS price_entry
+  FROM history h LEFT JOIN entries e ON e.seq = h.valid_from
+),
+trail AS (SELECT *, coalesce(price_after < price_before, false) AS cut FROM priced WHERE price_entry),
+runs AS (
+  SELECT * FROM trail t
+  WHERE cut AND seq > coalesce((SELECT max(seq) FROM trail o WHERE o.id = t.id AND NOT o.cut), -1)
+),
+removed AS (SELECT name, min(seq) AS removed_seq FROM entries WHERE method = 'remove' GROUP BY name)
+SELECT id, r.name, count(*) AS cuts, min(seq) AS first_cut_seq, removed_seq,
+       arg_min(price_before, seq) AS price_before, arg_max(price_after, seq) AS price_last
+FROM runs r JOIN removed USING (name) GROUP BY id, r.name, removed_seq HAVING count(*) >= 2"""
+
+PRODUCTS_CATEGORY_DAILY = _HISTORY + """,
+timed AS (SELECT seq, CAST(max(changed_at) OVER (ORDER BY seq) AS DATE) AS day FROM entries),
+days AS (
+  SELECT coalesce(day, (SELECT min(day) FROM timed)) AS day, max(seq) AS last_seq FROM timed GROUP BY 1
+),
+categories AS (SELECT DISTINCT category FROM products_loaded),
+closing AS (
+  SELECT d.day, p.category, h.price, h.quantity
+  FROM days d JOIN history h
+    ON (valid_from IS NULL OR valid_from <= last_seq) AND (valid_to IS NULL OR valid_to > last_seq)
+  JOIN products_loaded p ON p.id = h.id
+)
+SELECT d.day, c.category, count(x.quantity) AS products, CAST(coalesce(sum(x.quantity), 0) AS BIGINT) AS sum_quantity,
+       min(x.price) AS min_price, max(x.price) AS max_price, avg(x.price) AS avg_price
+FROM days d CROSS JOIN categories c
+LEFT JOIN closing x ON x.day = d.day AND x.category IS NOT DISTINCT FROM c.category
+GROUP BY ALL"""

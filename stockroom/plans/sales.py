@@ -18,11 +18,13 @@ from stockroom.functions.scalars import is_number, strip_ws, to_double
 from stockroom.operators.aggregates import top_k, top_k_per_group
 from stockroom.operators.ids import with_dense_id
 from stockroom.operators.quarantine import Check, Loaded, split_loaded
+from stockroom.operators.similar_text import within_edits
 from stockroom.schemas import SALE_COLUMNS
 from stockroom.session import materialize
 
 MOST_VIEWED_K = 5
 BESTSELLERS_K = 10
+SUGGESTION_EDITS = 2
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 #: Relative accuracy parameter of the quantile sketch: rank error <= n / 10000.
@@ -257,3 +259,25 @@ def repair_titles(books: DataFrame, sales: DataFrame) -> DataFrame:
     return sales.join(found, "title", "left").select(
         "id", "title", "price", book_title.alias("book_title"), F.coalesce("match", F.lit("none")).alias("match")
     )
+
+
+def title_suggestions(books: DataFrame, sales: DataFrame, limit: int = SUGGESTION_EDITS) -> DataFrame:
+    """For every sale title that no book has, the book title that is the fewest edits away.
+
+    Letter case does not count.  Among equally near titles the first one wins.
+    """
+    lost = orphan_titles(books, sales).select("title", "sales_count", F.lower("title").alias("text"))
+    titles = books.select(F.col("title").alias("book_title"), F.lower("title").alias("other")).distinct()
+    near = within_edits(lost.select("text").distinct(), titles.select(F.col("other").alias("text")).distinct(), limit)
+    best = (
+        near.join(titles, "other")
+        .groupBy("text")
+        .agg(F.count("*").alias("candidates"), F.min(F.struct("edits", "book_title")).alias("best"))
+    )
+    return lost.join(best, "text", "left").select(
+        "title",
+        "sales_count",
+        F.col("best.book_title").alias("suggestion"),
+        F.col("best.edits").alias("edits"),
+        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+    )

@@ -121,6 +121,10 @@ QUERIES = {
         products_sql.PRODUCTS_PRICE_CHANGE_SUMMARY,
         False,
     ),
+    "products_stockout_periods": (products.products_stockout_periods, products_sql.PRODUCTS_STOCKOUT_PERIODS, False),
+    "products_markdown_removals": (products.products_markdown_removals, products_sql.PRODUCTS_MARKDOWN_REMOVALS, False),
+    "products_category_daily_job": (products.products_category_daily_job, products_sql.PRODUCTS_CATEGORY_DAILY, False),
+    "book_sales_forecast_job": (sales.book_sales_forecast_job, books_sql.BOOK_SALES_FORECAST, False),
     "catalog_column_profile": (
         quality.catalog_column_profile,
         profile_sql.CATALOG_COLUMN_PROFILE,
@@ -144,6 +148,12 @@ ODD_CHECKED = [
     "products_history_job",
     "products_price_change_summary",
     "catalog_column_profile",
+    "products_stockout_periods",
+    "products_markdown_removals",
+    "products_category_daily_job",
+    "book_sales_forecast_job",
+    "books_most_viewed",
+    "songs_longest",
 ]
 
 CASES = [("sf0.001", name) for name in sorted(QUERIES)] + [("odd", name) for name in ODD_CHECKED]
