@@ -7,8 +7,8 @@ materialized once, so the recursion does not re-derive them at every step.  It i
 aggregate-based Spark replay is tested against.
 """
 
-from stockroom.plans.books_sql import NUMBER_RE
-from stockroom.plans.songs_sql import KV, SONGS, _long, _num, _pivot
+from stockroom.plans.books_sql import BOOKS_QUARANTINE, NUMBER_RE, SALES_QUARANTINE
+from stockroom.plans.songs_sql import KV, SONG_PACKS_QUARANTINE, SONG_TEXT_QUARANTINE, SONGS, _long, _num, _pivot
 
 PRODUCT_FIELDS = ["name", "price", "quantity", "category", "fromCity", "isAvailable", "views"]
 
@@ -358,3 +358,14 @@ SELECT d.day, c.category, count(x.quantity) AS products, CAST(coalesce(sum(x.qua
 FROM days d CROSS JOIN categories c
 LEFT JOIN closing x ON x.day = d.day AND x.category IS NOT DISTINCT FROM c.category
 GROUP BY ALL"""
+
+INGEST_QUARANTINE = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({part})"
+    for part in (
+        BOOKS_QUARANTINE,
+        SALES_QUARANTINE,
+        SONG_TEXT_QUARANTINE,
+        SONG_PACKS_QUARANTINE,
+        PRODUCTS_QUARANTINE,
+    )
+)

@@ -96,3 +96,13 @@ def test_sample_by_place_bounds(spark, duck):
         assert abs(kept.get(place, 0) - n * f) <= 3 * math.sqrt(n * f * (1 - f)) + 1
     again = {r.id for r in sales.book_sales_sample_by_place(spark, data_dir(SCALE)).collect()}
     assert again == {r.id for r in rows}
+
+
+def test_missing_explicit_flags_are_filled_by_probability(spark):
+    """Every song of a file without flags gets one, and no other song does."""
+    source = data_dir("sf0.001")
+    packs = songs.loads.raw(spark, source, "song_packs").collect()
+    known = {r.file for r in packs if r.explicit is not None}
+    got = songs.songs_explicit_fill_learned(spark, source).collect()
+    assert sorted(r.pack_ref for r in got) == sorted(r.pack_ref for r in packs if r.file not in known)
+    assert all(0 <= r.explicit_probability <= 1 and r.explicit is not None for r in got)

@@ -125,6 +125,7 @@ QUERIES = {
     "products_markdown_removals": (products.products_markdown_removals, products_sql.PRODUCTS_MARKDOWN_REMOVALS, False),
     "products_category_daily_job": (products.products_category_daily_job, products_sql.PRODUCTS_CATEGORY_DAILY, False),
     "book_sales_forecast_job": (sales.book_sales_forecast_job, books_sql.BOOK_SALES_FORECAST, False),
+    "ingest_quarantine": (quality.ingest_quarantine, products_sql.INGEST_QUARANTINE, False),
     "catalog_column_profile": (
         quality.catalog_column_profile,
         profile_sql.CATALOG_COLUMN_PROFILE,
@@ -148,6 +149,7 @@ ODD_CHECKED = [
     "products_history_job",
     "products_price_change_summary",
     "catalog_column_profile",
+    "ingest_quarantine",
     "products_stockout_periods",
     "products_markdown_removals",
     "products_category_daily_job",
