@@ -161,23 +161,30 @@ def _net_step(steps: Column) -> Column:
     return F.aggregate(steps, _step(F.lit(False), F.lit(None), F.lit(False), F.lit(1.0)), then)
 
 
-#: Entries of a name are reduced within spans of 2 ** SPAN_BITS log positions, then span by span.
-SPAN_BITS = 15
+#: Log entries in one span, on average; a name's entries are reduced span by span.
+SPAN_ENTRIES = 1 << 15
+
+
+def _span(entries: DataFrame) -> Column:
+    """The span of an entry: equal stretches of ``seq``, whose values may be far apart."""
+    low, high, n = entries.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+    reach = high - low + 1 if n else 1
+    width = min(reach, max(1, reach * SPAN_ENTRIES // max(1, n)))
+    return F.floor((F.col("seq") - F.lit(low or 0)) / F.lit(width))
 
 
 def summarize(applied: DataFrame) -> DataFrame:
     """One row per name: the net effect of its applied entries (``SUMMARY_COLUMNS``).
 
-    The log is shuffled once, by name and span, and each span holds a bounded
-    number of entries; copies of an entry count once.  A name then has one row
-    per span, which are combined in order.
+    The log is shuffled once, by name and span of the log; copies of an entry
+    count once.  A name then has one row per span, which are combined in order.
     """
     m, qty = F.col("method"), to_long(strip_ws(F.col("param")))
     moved = F.when(m == QUANTITY_ADD, qty).when(m == QUANTITY_SUB, -qty).otherwise(F.lit(0))
     entry = F.struct("seq", price_step().alias("step"), moved.cast("bigint").alias("moved"))
     flag = F.when(m == AVAILABLE, F.struct("seq", text_flag("param").alias("flag")))
     spans = (
-        applied.withColumn("span", F.shiftright("seq", SPAN_BITS))
+        applied.withColumn("span", _span(applied))
         .groupBy("name", "span")
         .agg(
             F.array_sort(F.collect_set(F.when(m != REMOVE, entry))).alias("entries"),

@@ -105,9 +105,10 @@ def sequential(products, log):
     return sorted(tuple(r) for r in rows.values())
 
 
-def test_steps_combine_over_spans_of_the_log(spark):
+def test_steps_combine_over_spans_of_the_log(spark, monkeypatch):
     """Entries of one name, many spans apart, with a price set in the middle."""
-    far = 1 << (rp.SPAN_BITS + 2)
+    monkeypatch.setattr(rp, "SPAN_ENTRIES", 2)
+    far = 1 << 40
     steps = [("price_percent", "50"), ("price_abs", "40"), ("price_percent", "-25"), ("quantity_add", "3"), ("available", "True")]
     log = [(n * far - far, "a", *step) for n, step in enumerate(steps * 2)] + [(7, "b", "price_percent", "-100")]
     products = [(1, "a", 100.0, 10, False, 0), (2, "b", 50.0, 5, False, 0)]
