@@ -1,122 +1,146 @@
 """Line dedup: delete later copies of line runs that repeat across documents.
 
 A document is a sequence of line IDs, 64-bit hashes of its lines without the
-blank ones.  Prefix doubling ranks all suffixes of all sequences: the rank of
-a suffix's first 2^r lines comes from the ranks of the two halves.  A rank is
-a hash of the two, not a place in a sorted list, so a round of doubling is a
-column expression and shuffles nothing.  The suffixes are then brought
-together by the rank of their first ``min_words`` words, in whole lines.
-Suffixes of equal rank are one longest-common-prefix interval of that depth:
-they start a line run that repeats.  Its first member by document and line is
-the original and the others are later copies.  The same is done from each
-line backwards, so the windows of a run together cover it from end to end,
+blank ones.  A line that occurs once in the table ends every repeated run, so
+only runs of lines that all occur again go on, each also read backwards.
+
+:func:`suffix_array` sorts all suffixes of these sequences by prefix doubling.
+The place of a suffix by its first 2h lines follows from two places by h lines,
+its own and that of the suffix h lines on.  The distinct pairs of places are
+numbered range by range, so no task sorts them all.  Neighbours in the sorted
+order are then compared line by line (:func:`prefix_intervals`).  Where they share
+the fewest lines that hold ``min_words`` words, they belong to one
+longest-common-prefix interval: its members start a line run that repeats.  The
+first member by document and line is the original, the others are later copies.
+Windows read forwards and backwards together cover a run from end to end,
 which makes the deleted lines those of the maximal repeated runs.
 
 The first occurrence of every line in the table stays, because no window that
 holds it has an earlier copy.  Null, empty and blank texts have no lines to
 delete.  A run that repeats within a document is treated like one in another
-document.  ``doc_id`` must be unique and not null; other columns pass through.
+document.  ``doc_id`` must be unique and not null; other columns pass through
+whatever their names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockroom.llm.text import WORD, let
+from stockroom.operators.ids import with_dense_id
+from stockroom.operators.scan import running_max_before
 from stockroom.session import checkpoint_root
 
 MIN_WORDS = 50
 
 
-def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n")
+def _along() -> WindowSpec:
+    return Window.partitionBy("doc_id", "run").orderBy("at")
 
 
-def _window(i: Column, levels: list[str], min_words: int, forward: bool) -> Column:
-    """The fewest lines from line ``i`` on (or back) that hold ``min_words`` words, and their rank."""
-    found = F.struct(i.alias("at"), F.lit(0).alias("words"), F.lit(int(forward)).cast("long").alias("rank"))
-
-    def step(r: int):
-        def of_state(s: Column) -> Column:
-            at = s["at"] if forward else s["at"] - (2**r - 1)
-            return let(
-                F.get(F.col(levels[r]), at),
-                lambda x: F.when(
-                    s["words"] + x["words"] < min_words,
-                    F.struct(
-                        (s["at"] + (2**r if forward else -(2**r))).alias("at"),
-                        (s["words"] + x["words"]).alias("words"),
-                        F.xxhash64(s["rank"], x["rank"]).alias("rank"),
-                    ),
-                ).otherwise(s),
-            )
-
-        return of_state
-
-    for r in reversed(range(len(levels))):
-        found = let(found, step(r))
-
-    def close(s: Column) -> Column:
-        def with_last(x: Column) -> Column:
-            ends = [i, s["at"]] if forward else [s["at"], i]
-            return F.when(
-                s["words"] + x["words"] >= min_words,
-                F.struct(
-                    F.xxhash64(s["rank"], x["rank"]).alias("rank"),
-                    F.get(F.col("lines"), ends[0])["no"].alias("first"),
-                    F.get(F.col("lines"), ends[1])["no"].alias("last"),
-                ),
-            )
-
-        return let(F.get(F.col(levels[0]), s["at"]), with_last)
-
-    return let(found, close)
-
-
-def _doubled(below: Column, half: int) -> Column:
-    """Rank and words of the first ``2 * half`` lines of each suffix, from those of ``half`` lines."""
-
-    def of_suffix(x: Column, i: Column) -> Column:
-        return let(
-            F.get(below, i + half),
-            lambda y: F.struct(
-                F.xxhash64(x["rank"], y["rank"]).alias("rank"),
-                (x["words"] + F.coalesce(y["words"], F.lit(0))).alias("words"),
-            ),
-        )
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
-    return F.transform(below, of_suffix)
 
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, run, at, no, words, line`` of the lines that may belong to a repeated run.
 
-def line_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, windows``: ranked line windows ``(rank, first, last)`` of every document."""
+    ``no`` is the line's number in its text and ``at`` its place among those that
+    are not blank.  Every run is there twice, the second time backwards and
+    with line IDs of its own.
+    """
     numbered = F.transform(
         _lines(F.col("text")),
         lambda line, i: F.struct(
-            i.alias("no"),
-            F.xxhash64(line).alias("rank"),
-            F.regexp_count(line, F.lit(WORD)).alias("words"),
+            i.alias("no"), F.regexp_count(line, F.lit(WORD)).alias("words"), F.xxhash64(line).alias("line")
         ),
     )
-    out = docs.select("doc_id", F.filter(numbered, lambda x: x["words"] > 0).alias("lines"))
-    out = out.withColumn("level0", F.col("lines"))
-    levels = ["level0"]
-    while 2 ** len(levels) < min_words:
-        name = f"level{len(levels)}"
-        out = out.withColumn(name, _doubled(F.col(levels[-1]), 2 ** (len(levels) - 1)))
-        levels.append(name)
-    at = F.filter(F.sequence(F.lit(0), F.size("lines")), lambda i: i < F.size("lines"))
-    windows = F.flatten(
-        F.transform(
-            at,
-            lambda i: F.array(
-                _window(i, levels, min_words, forward=True),
-                F.when(F.get(F.col("lines"), i)["words"] < min_words, _window(i, levels, min_words, forward=False)),
-            ),
+    lines = docs.select("doc_id", F.posexplode(F.filter(numbered, lambda x: x["words"] > 0)).alias("at", "x"))
+    lines = lines.select("doc_id", "at", "x.*").checkpoint()
+    again = lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("line")
+    run = F.col("at") - F.row_number().over(Window.partitionBy("doc_id").orderBy("at")) + 1
+    whole = F.sum("words").over(Window.partitionBy("doc_id", "run"))
+    runs = lines.join(again, "line").withColumn("run", run).withColumn("whole", whole).filter(F.col("whole") >= min_words)
+    ways = F.array(
+        F.struct("run", "at", "line"),
+        F.struct((-1 - F.col("run")).alias("run"), (-F.col("at")).alias("at"), F.xxhash64("line").alias("line")),
+    )
+    return runs.select("doc_id", "no", "words", F.explode(ways).alias("x")).select("doc_id", "no", "words", "x.*")
+
+
+def suffix_array(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``place``: the place, from 1, of the suffix that starts there among all distinct suffixes.
+
+    A sequence is the ``line`` IDs of one ``doc_id`` and ``run`` by ``at``.  Equal
+    suffixes share a place.  Doubling ends when it tells no more suffixes
+    apart, so the rounds grow with the logarithm of the longest repeated run.
+    """
+    kinds = lines.select("line").distinct().checkpoint()
+    found = kinds.count()
+    placed = lines.join(with_dense_id(kinds, ["line"], "place"), "line")
+    length = 1
+    while True:
+        following = F.coalesce(F.lead("place", length).over(_along()), F.lit(0))
+        pairs = placed.withColumn("following", following).checkpoint()
+        kinds = pairs.select("place", "following").distinct().checkpoint()
+        before, found = found, kinds.count()
+        if found == before:
+            return pairs.drop("following")
+        key = F.col("place") + F.col("following") / (before + 1)
+        places = with_dense_id(kinds, ["place", "following"], "finer", range_key=key)
+        placed = pairs.join(places, ["place", "following"]).drop("place", "following").withColumnRenamed("finer", "place")
+        length *= 2
+
+
+def suffix_windows(suffixes: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id, place, first, last, prefix``: the fewest lines of each suffix that hold ``min_words`` words.
+
+    ``first`` and ``last`` are line numbers, ``prefix`` the line IDs.  Shorter suffixes are left out.
+    """
+    before = F.sum("words").over(_along().rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
+    ahead = F.collect_list(F.struct("line", "no", "words", "before")).over(_along().rowsBetween(0, min_words - 1))
+    window = F.filter("ahead", lambda x: x["before"] < F.col("before") + min_words)
+    end = F.element_at("prefix", -1)
+    return (
+        suffixes.withColumn("before", before)
+        .withColumn("ahead", ahead)
+        .withColumn("prefix", window)
+        .filter(end["before"] + end["words"] >= F.col("before") + min_words)
+        .select(
+            "doc_id",
+            "place",
+            F.least("no", end["no"]).alias("first"),
+            F.greatest("no", end["no"]).alias("last"),
+            F.col("prefix.line").alias("prefix"),
         )
     )
-    return out.select("doc_id", F.filter(windows, lambda w: w.isNotNull()).alias("windows"))
+
+
+def prefix_intervals(windows: DataFrame) -> DataFrame:
+    """``place, common, interval, original`` of every place in the suffix array that has a window.
+
+    ``common`` counts the lines of the window that the suffix one place before
+    starts with as well.  ``interval`` is the first place whose suffix starts with
+    the whole window, ``original`` the first ``(doc_id, first)`` that does.
+    """
+    places = windows.groupBy("place").agg(
+        F.min(F.struct("doc_id", "first")).alias("original"), F.min("prefix").alias("prefix")
+    )
+    preceding = places.select((F.col("place") + 1).alias("place"), F.col("prefix").alias("preceding"))
+    same = F.transform("prefix", lambda x, i: F.coalesce(x == F.get("preceding", i), F.lit(False)))
+    differs = F.array_position(same, F.lit(False))
+    size = F.size("prefix")
+    common = F.when(differs > 0, differs - 1).otherwise(size).cast("int")
+    compared = places.join(preceding, "place", "left").select(
+        F.col("place").alias("seq"), "original", common.alias("common"), F.when(common < size, F.col("place")).alias("opens")
+    )
+    known = running_max_before(compared.checkpoint(), "opens", "earlier").select(
+        F.col("seq").alias("place"), "common", F.coalesce("opens", "earlier").alias("interval"), "original"
+    )
+    known = known.checkpoint()
+    originals = known.groupBy("interval").agg(F.min("original").alias("original"))
+    return known.drop("original").join(originals, "interval")
 
 
 def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -125,18 +149,10 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Only documents with such lines are returned.
     """
     checkpoint_root(docs.sparkSession)
-    windows = line_windows(docs, min_words).checkpoint().select("doc_id", F.explode("windows").alias("w"))
-    windows = windows.select("doc_id", "w.*")
-    place = F.struct("doc_id", "first")
-    originals = (
-        windows.groupBy("rank")
-        .agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("members"))
-        .filter("members > 1")
-        .select("rank", "original")
-    )
+    windows = suffix_windows(suffix_array(repeated_runs(docs, min_words)), min_words).checkpoint()
     return (
-        windows.join(originals, "rank")
-        .filter(place > F.col("original"))
+        windows.join(prefix_intervals(windows), "place")
+        .filter(F.struct("doc_id", "first") > F.col("original"))
         .select("doc_id", F.explode(F.sequence("first", "last")).alias("no"))
         .groupBy("doc_id")
         .agg(F.collect_set("no").alias("removed"))
@@ -146,17 +162,18 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut out of ``text``.
 
-    Adds ``removed_lines`` (int).  A document that consists of later copies
-    alone is left with an empty text.
+    Adds ``removed_lines`` (int), in place of a column of that name.  A document
+    that consists of later copies alone is left with an empty text.
     """
-    removed = later_copies(docs, min_words).withColumnRenamed("doc_id", "copy_doc_id")
+    copies = later_copies(docs, min_words).alias("copies")
+    removed = F.col("copies.removed")
 
     def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
 
-    others = [c for c in docs.columns if c not in ("text", "removed_lines")]
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(let(_lines(F.col("text")), rest))
-    return docs.join(removed, F.col("doc_id") == F.col("copy_doc_id"), "left").select(
-        *others, text.alias("text"), F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines")
+    others = [F.col(f"docs.`{c}`") for c in docs.columns if c not in ("text", "removed_lines")]
+    text = F.when(removed.isNull(), F.col("docs.text")).otherwise(let(_lines(F.col("docs.text")), rest))
+    return docs.alias("docs").join(copies, F.col("docs.doc_id") == F.col("copies.doc_id"), "left").select(
+        *others, text.alias("text"), F.coalesce(F.size(removed), F.lit(0)).alias("removed_lines")
     )

@@ -153,17 +153,19 @@ def redact_secrets(docs: DataFrame, mask: str = "[secret]", scope: int = SCOPE)
         find_secrets(docs, scope)
         .withColumn("reached", F.coalesce(F.max("end").over(order), F.lit(0)))
         .filter("end > reached")
-        .groupBy(F.col("doc_id").alias("s_doc"))
+        .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("start", "end", "reached"))).alias("cuts"))
+        .alias("secrets")
     )
+    text, cuts = F.col("docs.text"), F.col("secrets.cuts")
 
     def before(c: Column) -> Column:
-        kept = F.substring("text", c["reached"] + 1, F.greatest(c["start"] - c["reached"], F.lit(0)))
+        kept = F.substring(text, c["reached"] + 1, F.greatest(c["start"] - c["reached"], F.lit(0)))
         return F.concat(kept, F.when(c["start"] >= c["reached"], F.lit(mask)).otherwise(F.lit("")))
 
-    tail = F.substring("text", F.element_at("cuts", -1)["end"] + 1, F.length("text"))
-    text = F.when(F.col("cuts").isNull(), F.col("text")).otherwise(
-        F.concat(F.array_join(F.transform("cuts", before), ""), tail)
+    tail = F.substring(text, F.element_at(cuts, -1)["end"] + 1, F.length(text))
+    clean = F.when(cuts.isNull(), text).otherwise(F.concat(F.array_join(F.transform(cuts, before), ""), tail))
+    others = [F.col(f"docs.`{c}`") for c in docs.columns if c != "text"]
+    return docs.alias("docs").join(pieces, F.col("docs.doc_id") == F.col("secrets.doc_id"), "left").select(
+        *others, clean.alias("text")
     )
-    others = [F.col(c) for c in docs.columns if c != "text"]
-    return docs.join(pieces, F.col("doc_id") == F.col("s_doc"), "left").select(*others, text.alias("text"))
