@@ -56,8 +56,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             i.alias("no"), F.regexp_count(line, F.lit(WORD)).alias("words"), F.xxhash64(line).alias("line")
         ),
     )
-    lines = docs.select("doc_id", F.posexplode(F.filter(numbered, lambda x: x["words"] > 0)).alias("at", "x"))
-    lines = lines.select("doc_id", "at", "x.*").checkpoint()
+    # The outer form keeps Spark from cutting every text once more to see whether it has lines.
+    lines = docs.select("doc_id", F.posexplode_outer(F.filter(numbered, lambda x: x["words"] > 0)).alias("at", "x"))
+    lines = lines.filter("at is not null").select("doc_id", "at", "x.*").checkpoint()
     again = lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("line")
     run = F.col("at") - F.row_number().over(Window.partitionBy("doc_id").orderBy("at")) + 1
     whole = F.sum("words").over(Window.partitionBy("doc_id", "run"))
@@ -99,21 +100,14 @@ def suffix_windows(suffixes: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     ``first`` and ``last`` are line numbers, ``prefix`` the line IDs.  Shorter suffixes are left out.
     """
     before = F.sum("words").over(_along().rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
-    ahead = F.collect_list(F.struct("line", "no", "words", "before")).over(_along().rowsBetween(0, min_words - 1))
-    window = F.filter("ahead", lambda x: x["before"] < F.col("before") + min_words)
-    end = F.element_at("prefix", -1)
+    window = Window.partitionBy("doc_id", "run").orderBy("before").rangeBetween(0, min_words - 1)
     return (
         suffixes.withColumn("before", before)
-        .withColumn("ahead", ahead)
-        .withColumn("prefix", window)
-        .filter(end["before"] + end["words"] >= F.col("before") + min_words)
-        .select(
-            "doc_id",
-            "place",
-            F.least("no", end["no"]).alias("first"),
-            F.greatest("no", end["no"]).alias("last"),
-            F.col("prefix.line").alias("prefix"),
-        )
+        .withColumn("prefix", F.collect_list("line").over(window))
+        .withColumn("end", F.last("no").over(window))
+        .withColumn("size", F.sum("words").over(window))
+        .filter(F.col("size") >= min_words)
+        .select("doc_id", "place", F.least("no", "end").alias("first"), F.greatest("no", "end").alias("last"), "prefix")
     )
 
 
