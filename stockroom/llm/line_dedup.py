@@ -7,7 +7,7 @@ only runs of lines that all occur again go on, each also read backwards.
 :func:`suffix_array` sorts all suffixes of these sequences by prefix doubling.
 The place of a suffix by its first 2h lines follows from two places by h lines,
 its own and that of the suffix h lines on.  The distinct pairs of places are
-numbered range by range, so no task sorts them all.  Neighbours in the sorted
+sorted and numbered in ranges, so no task holds them all.  Neighbours in the sorted
 order are then compared line by line (:func:`prefix_intervals`).  Where they share
 the fewest lines that hold ``min_words`` words, they belong to one
 longest-common-prefix interval: its members start a line run that repeats.  The
@@ -70,6 +70,11 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return runs.select("doc_id", "no", "words", F.explode(ways).alias("x")).select("doc_id", "no", "words", "x.*")
 
 
+def _in_order(keys: DataFrame) -> DataFrame:
+    """``keys`` with ``place``, a number that grows in their order; stored, so that it never changes."""
+    return keys.orderBy(*keys.columns).withColumn("place", F.monotonically_increasing_id()).checkpoint()
+
+
 def suffix_array(lines: DataFrame) -> DataFrame:
     """``lines`` with ``place``: the place, from 1, of the suffix that starts there among all distinct suffixes.
 
@@ -77,20 +82,17 @@ def suffix_array(lines: DataFrame) -> DataFrame:
     suffixes share a place.  Doubling ends when it tells no more suffixes
     apart, so the rounds grow with the logarithm of the longest repeated run.
     """
-    kinds = lines.select("line").distinct().checkpoint()
-    found = kinds.count()
-    placed = lines.join(with_dense_id(kinds, ["line"], "place"), "line")
-    length = 1
+    order = _in_order(lines.select("line").distinct())
+    placed, found, length = lines.join(order, "line"), order.count(), 1
     while True:
-        following = F.coalesce(F.lead("place", length).over(_along()), F.lit(0))
-        pairs = placed.withColumn("following", following).checkpoint()
-        kinds = pairs.select("place", "following").distinct().checkpoint()
-        before, found = found, kinds.count()
+        pairs = placed.withColumnRenamed("place", "own").withColumn("following", F.lead("own", length).over(_along()))
+        pairs = pairs.fillna(-1, ["following"]).checkpoint()
+        order = _in_order(pairs.select("own", "following").distinct())
+        before, found = found, order.count()
+        placed = pairs.join(order, ["own", "following"]).drop("own", "following")
         if found == before:
-            return pairs.drop("following")
-        key = F.col("place") + F.col("following") / (before + 1)
-        places = with_dense_id(kinds, ["place", "following"], "finer", range_key=key)
-        placed = pairs.join(places, ["place", "following"]).drop("place", "following").withColumnRenamed("finer", "place")
+            dense = with_dense_id(order.select(F.col("place").alias("old")), ["old"], "place")
+            return placed.withColumnRenamed("place", "old").join(dense, "old").drop("old")
         length *= 2
 
 
