@@ -91,6 +91,6 @@ def learning_labels(labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier accepts."""
+    """The documents that the classifier accepts; without labels to learn from, it accepts all."""
     good = score_quality(docs, fit_quality(docs, learning_labels(labels))).filter("predicted = 1")
     return docs.join(good.select("doc_id"), "doc_id", "left_semi")
