@@ -111,3 +111,8 @@ def songs_explicit_fill_learned(spark: SparkSession, source_dir: str) -> DataFra
 
 def songs_in_both_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return sg.in_both_sources(loads.songs(spark, source_dir).combined)
+
+
+def songs_similar(spark: SparkSession, source_dir: str, k: int = sg.SIMILAR_K) -> DataFrame:
+    """The songs most like every song, for playlists and suggestions."""
+    return sg.similar(_songs(spark, source_dir, numbered=True), k)

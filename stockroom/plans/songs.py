@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockroom.functions.scalars import is_number, text_flag, to_double, to_long
 from stockroom.operators.aggregates import frequency, top_k
 from stockroom.operators.ids import with_dense_id
+from stockroom.operators.neighbours import nearest_neighbours
 from stockroom.operators.quarantine import (
     Check,
     Loaded,
@@ -23,6 +24,7 @@ from stockroom.operators.quarantine import (
     split_loaded,
 )
 from stockroom.schemas import SONG_COLUMNS, SONG_FIELDS
+from stockroom.session import materialize
 from stockroom.sources.kv_text import parse_kv_records, pick_fields
 
 TOP_K = 35
@@ -30,6 +32,9 @@ TEMPO_LIMIT = 120.0
 #: Relative standard deviation of the distinct-count sketch (error bound 5%).
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
+#: What makes songs alike.
+LIKENESS = ["tempo", "duration_ms", "instrumentalness"]
+SIMILAR_K = 5
 
 #: Defaults for a field that a whole packed file lacks.
 PACK_DEFAULTS = {"explicit": False, "loudness": 0.0}
@@ -251,3 +256,29 @@ def in_both_sources(combined: DataFrame) -> DataFrame:
         )
         .filter((F.col("text_copies") > 0) & (F.col("pack_copies") > 0))
     )
+
+
+def similar(songs: DataFrame, k: int = SIMILAR_K) -> DataFrame:
+    """``id, rank, similar_id, distance``: the ``k`` songs most like each song, nearest first.
+
+    Tempo, duration and instrumentalness are measured in standard deviations.
+    Songs that lack one of them are left out, and of equal artist and song only
+    the first id takes part.
+    """
+    values = songs.select("id", "artist", "song", *[F.col(c).cast("double").alias(c) for c in LIKENESS])
+    for c in LIKENESS:
+        values = values.filter(F.abs(c) < F.lit(float("inf")))
+    first = values.groupBy("artist", "song").agg(F.min(F.struct("id", *LIKENESS)).alias("first")).select("first.*")
+    first = materialize(first)
+    stats = first.agg(
+        *[f(c).alias(f"{name}_{c}") for c in LIKENESS
+          for name, f in (("mean", F.avg), ("spread", F.stddev_pop), ("low", F.min), ("high", F.max))]
+    ).first()
+
+    def scaled(c: str) -> Column:
+        if stats[f"low_{c}"] == stats[f"high_{c}"]:
+            return F.lit(0.0)
+        return (F.col(c) - F.lit(stats[f"mean_{c}"])) / F.lit(stats[f"spread_{c}"])
+
+    found = nearest_neighbours(first.select("id", *[scaled(c).alias(c) for c in LIKENESS]), LIKENESS, k)
+    return found.withColumnRenamed("neighbour", "similar_id")
