@@ -6,8 +6,9 @@ only runs of lines that all occur again go on, each also read backwards.
 
 :func:`suffix_array` sorts all suffixes of these sequences by prefix doubling.
 The place of a suffix by its first 2h lines follows from two places by h lines,
-its own and that of the suffix h lines on.  The distinct pairs of places are
-sorted and numbered in ranges, so no task holds them all.  Neighbours in the sorted
+its own and that of the suffix h lines on.  One sort serves three doublings: it takes
+the places of eight suffixes, each h lines after the one before.  The distinct rows of
+places are sorted and numbered in ranges, so no task holds them all.  Neighbours in the sorted
 order are then compared line by line (:func:`prefix_intervals`).  Where they share
 the fewest lines that hold ``min_words`` words, they belong to one
 longest-common-prefix interval: its members start a line run that repeats.  The
@@ -27,12 +28,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stockroom.llm.text import WORD, let
+from stockroom.llm.text import let, words
 from stockroom.operators.ids import with_dense_id
 from stockroom.operators.scan import running_max_before
 from stockroom.session import checkpoint_root
 
 MIN_WORDS = 50
+#: Sorted prefixes grow by this factor a round: three doublings.
+GROWTH = 8
 
 
 def _along() -> WindowSpec:
@@ -53,7 +56,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     numbered = F.transform(
         _lines(F.col("text")),
         lambda line, i: F.struct(
-            i.alias("no"), F.regexp_count(line, F.lit(WORD)).alias("words"), F.xxhash64(line).alias("line")
+            i.alias("no"), F.size(words(line)).alias("words"), F.xxhash64(line).alias("line")
         ),
     )
     # The outer form keeps Spark from cutting every text once more to see whether it has lines.
@@ -84,16 +87,17 @@ def suffix_array(lines: DataFrame) -> DataFrame:
     """
     order = _in_order(lines.select("line").distinct())
     placed, found, length = lines.join(order, "line"), order.count(), 1
+    parts = [f"part{i}" for i in range(GROWTH)]
     while True:
-        pairs = placed.withColumnRenamed("place", "own").withColumn("following", F.lead("own", length).over(_along()))
-        pairs = pairs.fillna(-1, ["following"]).checkpoint()
-        order = _in_order(pairs.select("own", "following").distinct())
+        following = [F.lead("place", i * length, -1).over(_along()).alias(part) for i, part in enumerate(parts)]
+        rows = placed.select(*lines.columns, *following).checkpoint()
+        order = _in_order(rows.select(*parts).distinct())
         before, found = found, order.count()
-        placed = pairs.join(order, ["own", "following"]).drop("own", "following")
+        placed = rows.join(order, parts).drop(*parts)
         if found == before:
             dense = with_dense_id(order.select(F.col("place").alias("old")), ["old"], "place")
             return placed.withColumnRenamed("place", "old").join(dense, "old").drop("old")
-        length *= 2
+        length *= GROWTH
 
 
 def suffix_windows(suffixes: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -145,7 +149,8 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Only documents with such lines are returned.
     """
     checkpoint_root(docs.sparkSession)
-    windows = suffix_windows(suffix_array(repeated_runs(docs, min_words)), min_words).checkpoint()
+    runs = repeated_runs(docs, min_words).checkpoint()
+    windows = suffix_windows(suffix_array(runs), min_words).checkpoint()
     return (
         windows.join(prefix_intervals(windows), "place")
         .filter(F.struct("doc_id", "first") > F.col("original"))
