@@ -1,39 +1,38 @@
-"""Byte-level BPE encoding and decoding with column expressions.
+"""Byte-level BPE encoding and decoding of text columns.
 
 A text is cut into words by a split pattern and each word is encoded on its
 own: its UTF-8 bytes are pieces, and the neighbouring pair whose joined bytes
-have the lowest rank is merged, leftmost first, until no pair has a rank.  The
-merges are a fold of Spark's higher-order functions over the word's pieces.
-The rank table is a literal in the plan.  Spark searches a map entry by entry,
-so the table is an array of small maps, found by the remainder of the pair.
+have the lowest rank is merged, leftmost first, until no pair has a rank.
 
-Each distinct word is encoded once if it is among the ``common`` most frequent
-words of the table; those are about nine tenths of all words of a text.  Other
-words are encoded where they stand.  Both ways give the same ids, and what is
-kept for all tasks is bounded by ``common``, not by the vocabulary.
+Texts come in batches.  The distinct words of a batch are encoded once and
+their ids dealt to all places where the words stand, so that the time a text
+takes depends little on the merges.  A task remembers words from batch to
+batch, ``common`` of them at most, and encodes others again: what it holds is
+bounded by ``common``, not by the vocabulary.  The ids are the same either way.
 
 Decoding looks up the bytes of each id and joins them.  Null and empty texts
-have no ids.  A word's time grows with the square of its length, which
-matters for unbroken runs of many thousand letters only.
+have no ids.  A word's time grows little faster than its length, also for
+unbroken runs of many thousand letters.
 """
 
 from __future__ import annotations
 
 import base64
-import zlib
+from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from stockroom.llm.text import let, most_frequent
-from stockroom.session import checkpoint_root
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 #: Splits texts the way the public 50k byte-level vocabularies expect.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 COMMON_WORDS = 1 << 18
-#: Longer words are not kept for all tasks, which bounds the size of what is.
+#: Longer words are not remembered, which bounds the size of what is.
 COMMON_WORD_BYTES = 64
-_BUCKETS = 1 << 14
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,89 +41,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(a): int(b) for a, b in (line.split() for line in lines if line.strip())}
 
 
-def _lookup(entries: dict[str, object]) -> list[dict[str, object]]:
-    """``entries`` dealt into small maps by a hash of their key."""
-    buckets: list[dict[str, object]] = [{} for _ in range(_BUCKETS)]
-    for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) % _BUCKETS][key] = value
-    return buckets
-
-
-def _find(table: Column, key: Column) -> Column:
-    return F.get(table, (F.crc32(key.cast("binary")) % _BUCKETS).cast("int"))[key]
-
-
-def with_constant(rows: DataFrame, name: str, value: object, value_type: str) -> DataFrame:
-    """``rows`` with one value as a constant column.
-
-    Use the column once, through :func:`let`: Spark then puts the constant into
-    that expression, where rows share it.
-    """
-    one = rows.sparkSession.createDataFrame([(value,)], f"value {value_type}")
-    return rows.withColumn(name, one.scalar())
-
-
-#: Ids of the 256 single bytes, and the rank of every pair of ids that may be merged.
-#: A merged pair's rank is its id.
-MERGES_TYPE = "struct<bytes:array<int>,pairs:array<map<bigint,int>>>"
-_PAIR_BUCKETS = 99_991
-_NO_RANK = 2**31 - 1
-
-
-def merge_table(ranks: dict[bytes, int]) -> dict[str, list]:
-    pairs: list[dict[int, int]] = [{} for _ in range(_PAIR_BUCKETS)]
-    for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-            if left is not None and right is not None:
-                pair = left << 24 | right
-                pairs[pair % _PAIR_BUCKETS][pair] = rank
-    return {"bytes": [ranks[bytes([b])] for b in range(256)], "pairs": pairs}
-
-
-def encode_word(word: Column, merges: Column) -> Column:
-    """Ids of one word: the fold of ranked merges over its bytes."""
-
-    def rank(left: Column, right: Column) -> Column:
-        pair = F.shiftleft(left.cast("bigint"), 24) + right
-        return F.coalesce(F.get(merges["pairs"], (pair % _PAIR_BUCKETS).cast("int"))[pair], F.lit(_NO_RANK))
-
-    def merge(state: Column, _: Column) -> Column:
-        ids, ranks, lowest = state["ids"], state["ranks"], state["lowest"]
-
-        def joined(i: Column) -> Column:  # i counts from 1
-            none = F.array().cast("array<int>")
-            after = F.concat(
-                F.slice(ranks, 1, F.greatest(i - 2, F.lit(0))),
-                F.when(i > 1, F.array(rank(ids[i - 2], lowest))).otherwise(none),
-                F.when(i < F.size(ranks), F.array(rank(lowest, ids[i + 1]))).otherwise(none),
-                F.slice(ranks, i + 2, F.size(ids)),
-            )
-            left = F.concat(F.slice(ids, 1, i - 1), F.array(lowest), F.slice(ids, i + 2, F.size(ids)))
-            return let(after, lambda r: stated(left, r))
-
-        return F.when(lowest == _NO_RANK, state).otherwise(
-            let(F.array_position(ranks, lowest).cast("int"), joined)
-        )
-
-    def stated(ids: Column, ranks: Column) -> Column:
-        lowest = F.coalesce(F.array_min(ranks), F.lit(_NO_RANK))
-        return F.struct(ids.alias("ids"), ranks.alias("ranks"), lowest.alias("lowest"))
-
-    def fold(code: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(code), F.lit(2))
-        single = F.transform(
-            places, lambda i: F.get(merges["bytes"], F.conv(F.substring(code, i, F.lit(2)), 16, 10).cast("int"))
-        )
-
-        def start(ids: Column) -> Column:
-            inner = F.slice(ids, 2, F.size(ids))
-            ranks = F.transform(inner, lambda right, i: rank(ids[i], right))
-            return let(ranks, lambda r: F.aggregate(inner, stated(ids, r), merge)["ids"])
-
-        return let(single, start)
-
-    return let(F.hex(F.encode(word, "UTF-8")), fold)
+def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one word: ranked merges over its bytes."""
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    # By the place where a piece starts: where it ends (0 once merged), and where the one before starts.
+    ends, before = list(range(1, size + 1)), list(range(-1, size))
+
+    def pair(at: int) -> tuple[int, int, int, int] | None:
+        middle = ends[at]
+        rank = ranks.get(word[at : ends[middle]]) if middle < size else None
+        return None if rank is None else (rank, at, middle, ends[middle])
+
+    pairs = [p for p in map(pair, range(size)) if p]
+    heapify(pairs)
+    while pairs:
+        _, at, middle, end = heappop(pairs)
+        if ends[at] != middle or ends[middle] != end:
+            continue  # one of the two has been merged since
+        ends[at], ends[middle], before[end] = end, 0, at
+        for changed in (before[at], at):
+            if changed >= 0 and (new := pair(changed)):
+                heappush(pairs, new)
+    return [ranks[word[at:end]] for at, end in enumerate(ends) if end]
 
 
 def text_words(text: Column, pattern: str = SPLIT) -> Column:
@@ -132,53 +72,82 @@ def text_words(text: Column, pattern: str = SPLIT) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?U){pattern}"), F.lit(0))
 
 
-def common_words(docs: DataFrame, ranks: dict[bytes, int], pattern: str, common: int) -> dict[str, list[int]]:
-    """The ids of the most frequent words, about ``common`` of them."""
-    checkpoint_root(docs.sparkSession)
-    counts = docs.select(F.explode(text_words(F.col("text"), pattern)).alias("word")).groupBy("word").count()
-    counts = counts.filter((F.col("count") > 1) & (F.octet_length("word") <= COMMON_WORD_BYTES)).checkpoint()
-    top = most_frequent(counts, "count", common)
-    top = with_constant(top, "merges", merge_table(ranks), MERGES_TYPE)
-    return dict(top.select("word", let(F.col("merges"), lambda t: encode_word(F.col("word"), t))).collect())
+def _deal(lists: pa.ListArray, ids: list[list[int]], places: np.ndarray) -> pa.ListArray:
+    """``lists`` with each element replaced by the ids at its place in ``ids``, joined per list."""
+    sizes = np.array([len(i) for i in ids], np.int64)
+    joined = np.array([i for word in ids for i in word], np.int32)
+    taken = sizes[places]
+    ends = np.concatenate([[0], np.cumsum(taken)])
+    shift = (np.cumsum(sizes) - sizes)[places] - ends[:-1]
+    bounds = lists.offsets.to_numpy()
+    flat = joined[np.repeat(shift, taken) + np.arange(ends[-1])]
+    return pa.ListArray.from_arrays(pa.array(ends[bounds - bounds[0]], pa.int32()), pa.array(flat, pa.int32()))
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT, common: int = COMMON_WORDS) -> DataFrame:
     """``doc_id, ids``: the token ids of every text."""
-    tables = {"known": _lookup(common_words(docs, ranks, pattern, common)), "merges": merge_table(ranks)}
-    kind = f"struct<known:array<map<string,array<int>>>,merges:{MERGES_TYPE}>"
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def ids(word: Column, t: Column) -> Column:
-        return F.coalesce(_find(t["known"], word), encode_word(word, t["merges"]))
+    def encoded(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, known = shared.value, {}
 
-    words = text_words(F.col("text"), pattern)
-    return with_constant(docs.select("doc_id", "text"), "tables", tables, kind).select(
-        "doc_id", let(F.col("tables"), lambda t: F.flatten(F.transform(words, lambda w: ids(w, t)))).alias("ids")
-    )
+        def ids(word: str) -> list[int]:
+            if (found := known.get(word)) is None:
+                code = word.encode()
+                found = encode_word(code, ranks)
+                if len(known) < common and len(code) <= COMMON_WORD_BYTES:
+                    known[word] = found
+            return found
 
+        for part in parts:
+            words = part["words"]
+            distinct = words.flatten().dictionary_encode()
+            found = [ids(w) for w in distinct.dictionary.to_pylist()]
+            dealt = _deal(words, found, distinct.indices.to_numpy())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], dealt], ["doc_id", "ids"])
+
+    schema = StructType([docs.schema["doc_id"], StructField("ids", ArrayType(IntegerType()))])
+    return docs.select("doc_id", text_words(F.col("text"), pattern).alias("words")).mapInArrow(encoded, schema)
 
-def _joined(encoded: DataFrame, name: str, by_id: list[bytes]) -> DataFrame:
-    """``encoded`` with a binary column that joins ``by_id[i]`` for all its ``ids``."""
-    texts = let(F.col("by_id"), lambda p: F.transform("ids", lambda i: F.get(p, i)))
-    return with_constant(encoded, "by_id", [piece.hex() for piece in by_id], "array<string>").select(
-        *encoded.columns, F.unhex(F.array_join(texts, "")).alias(name)
-    )
+
+def _with_bytes(encoded: DataFrame, name: str, join: Callable[[pa.ListArray], pa.Array]) -> DataFrame:
+    """``encoded`` with a binary column made from its ``ids``."""
+
+    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            yield pa.RecordBatch.from_arrays([*part.columns, join(part["ids"])], [*part.schema.names, name])
+
+    return encoded.mapInArrow(add, StructType([*encoded.schema.fields, StructField(name, BinaryType())]))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes that its ``ids`` stand for."""
-    pieces = {rank: piece for piece, rank in ranks.items()}
-    return _joined(encoded, "decoded", [pieces.get(i, b"") for i in range(max(pieces) + 1)])
+    by_rank = {rank: piece for piece, rank in ranks.items()}
+    pieces = encoded.sparkSession.sparkContext.broadcast([by_rank.get(i, b"") for i in range(max(by_rank) + 1)])
+
+    def join(ids: pa.ListArray) -> pa.Array:
+        bounds = ids.offsets.to_numpy()
+        found = pa.array(pieces.value, pa.binary()).take(ids.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds - bounds[0]), found), b"")
 
+    return _with_bytes(encoded, "decoded", join)
 
-def pack_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+
+def pack_ids(encoded: DataFrame) -> DataFrame:
     """``encoded`` with ``packed``: its ``ids`` as little-endian unsigned 32-bit integers."""
-    return _joined(encoded, "packed", [i.to_bytes(4, "little") for i in range(max(ranks.values()) + 1)])
+
+    def join(ids: pa.ListArray) -> pa.Array:
+        bounds, flat = ids.offsets.to_numpy(), ids.flatten().to_numpy().astype("<u4")
+        ends = ((bounds - bounds[0]) * 4).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(flat)])
+
+    return _with_bytes(encoded, "packed", join)
 
 
 def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of the ids and of the text decoded from them."""
     ranks = read_ranks(ranks_file)
-    return pack_ids(decode(encode(docs, ranks), ranks), ranks).select(
+    return pack_ids(decode(encode(docs, ranks), ranks)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),

@@ -40,6 +40,16 @@ def test_byte_bpe_matches_the_library(spark):
         assert bytes(r.decoded) == text.encode()
 
 
+def test_byte_bpe_encodes_long_unbroken_runs(spark):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(4)
+    text = "".join(rng.choices("etaoinshrdlu", k=100_000))
+    rows = byte_bpe.pack_ids(byte_bpe.encode(_docs(spark, [(1, text)]), ranks)).collect()
+    assert rows[0].ids == library.encode_ordinary(text)
+    assert bytes(rows[0].packed) == np.array(rows[0].ids, "<u4").tobytes()
+
+
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
