@@ -15,6 +15,7 @@ from stockroom.operators import components
 from stockroom.operators.ids import with_dense_id
 from stockroom.operators.scan import late_entries, price_trail
 from stockroom.plans import explicit_fill as ef
+from stockroom.plans import product_periods
 from stockroom.plans import sales as sl
 from stockroom.sinks.json import read_lines, write_json_arrays, write_json_records
 from stockroom.tables import RAW_TABLES, table_path
@@ -121,6 +122,15 @@ def test_price_trail_brute_force(spark):
         assert (got[k] is None and w is None) or math.isclose(got[k], w, rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_long_stretches_of_days_are_few_blocks(spark):
+    days = 75
+    stretches = spark.createDataFrame([(a, b) for a in range(days) for b in range(a + 1, days + 1)], "a int, b int")
+    blocks = product_periods._day_blocks(F.col("a"), F.col("b"), days)
+    for a, b, found in stretches.select("a", "b", blocks).collect():
+        assert sorted(d for first, length in found for d in range(first, first + length)) == list(range(a, b))
+        assert len(found) <= 2 * days.bit_length()
+
+
 def test_sample_is_reproducible_and_near_the_fraction(spark):
     rows = [(i, "t", 1.0, "online" if i % 3 else "offline", None) for i in range(1, 20001)]
     sales = spark.createDataFrame(rows, "id long, title string, price double, place string, date string")
