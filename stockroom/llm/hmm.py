@@ -7,9 +7,10 @@ likely as their smoothed corpus counts say.  So every text, unseen words
 included, has a proper probability.
 
 Baum-Welch training counts expected emissions and transitions in every
-partition and sums them with Spark.  It starts on a hash sample of the training
-texts, which only sets the starting point, and ends with rounds over all of
-them.  Training cuts long texts into pieces, and each later piece begins with the
+partition and sums them with Spark.  It starts from the corpus counts of the
+words, made to differ a little between the states, and every round reads all
+training texts.  These are kept as symbols, so that only the first step looks
+words up.  Training cuts long texts into pieces, and each later piece begins with the
 ``LEAD`` tokens before it, which only bring the state over the cut: every token
 and every move between tokens counts once, and a text has one start.  Scoring
 runs the scaled forward recursion over each whole text and is exact.
@@ -27,6 +28,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -41,9 +43,7 @@ STATES = 8
 FREQUENT = 1 << 14
 KEPT = 1 << 17
 ENDINGS = 256
-SAMPLE_TEXTS = 2_000
-SAMPLE_ROUNDS = 12
-FULL_ROUNDS = 2
+ROUNDS = 5
 PIECE = 1024
 LEAD = 32
 #: The end token is the empty word, which no text can hold.
@@ -128,11 +128,11 @@ def log_likelihood(model: Model, symbols: np.ndarray, sizes: np.ndarray) -> np.n
     """log10 probability of each of the sequences that ``symbols`` holds one after the other."""
     order, reach = _steps(sizes)
     first = (np.cumsum(sizes) - sizes)[order]
-    out, state = np.zeros(len(sizes)), None
+    out, state, ones = np.zeros(len(sizes)), None, np.ones(len(model.start))
     for t, n in enumerate(reach):
         state = model.start if t == 0 else state[:n] @ model.moves
         state = state * model.emits[symbols[first[:n] + t]]
-        scale = state.sum(axis=1)
+        scale = state @ ones
         out[:n] += np.log10(scale)
         state /= scale[:, None]
     result = np.empty(len(sizes))
@@ -150,15 +150,14 @@ def expected_counts(model: Model, symbols: np.ndarray, sizes: np.ndarray, leads:
     first = (np.cumsum(sizes) - sizes)[order]
     at = np.concatenate([[0], np.cumsum(reach)])
     seen = np.concatenate([symbols[first[:n] + t] for t, n in enumerate(reach)])
-    emitted = model.emits[seen]
-    forward, scale = np.empty_like(emitted), np.empty(len(seen))
+    emitted = model.emits[seen]  # each step is scaled once its likelihood is known
+    forward, states = np.empty_like(emitted), len(model.start)
+    ones, led = np.ones(states), leads.max(initial=0)
     for t, n in enumerate(reach):
         here = slice(at[t], at[t + 1])
         before = model.start if t == 0 else forward[at[t - 1] : at[t - 1] + n] @ model.moves
-        state = before * emitted[here]
-        scale[here] = state.sum(axis=1)
-        forward[here] = state / scale[here, None]
-    states = len(model.start)
+        emitted[here] /= ((before * emitted[here]) @ ones)[:, None]
+        forward[here] = before * emitted[here]
     moves, back = np.zeros((states, states)), np.ones((0, states))
     gamma = forward  # becomes the posterior from the last step on
     for t in range(len(reach) - 1, -1, -1):
@@ -166,30 +165,54 @@ def expected_counts(model: Model, symbols: np.ndarray, sizes: np.ndarray, leads:
         ahead = np.ones((reach[t], states))
         if n:
             after = slice(at[t + 1], at[t + 2])
-            weighed = emitted[after] * back / scale[after, None]
-            counted = leads[:n, None] <= t + 1
-            moves += (forward[at[t] : at[t] + n] * counted).T @ weighed
+            weighed = emitted[after] * back
             ahead[:n] = weighed @ model.moves.T
-        gamma[here] *= ahead * (leads[: reach[t], None] <= t)
+            if t + 1 < led:
+                weighed *= leads[:n, None] <= t + 1
+            moves += forward[at[t] : at[t] + n].T @ weighed
+        gamma[here] *= ahead
+        if t < led:
+            gamma[here] *= leads[: reach[t], None] <= t
         back = ahead
     by_symbol = [np.bincount(seen, gamma[:, k], len(model.emits)) for k in range(states)]
     return np.vstack([np.array(by_symbol).T, moves * model.moves, gamma[: reach[0]].sum(axis=0)])
 
 
-def improve(docs: DataFrame, vocabulary, model: Model) -> Model:
-    """One Baum-Welch round over the texts of ``docs``."""
-    states, shared = len(model.start), docs.sparkSession.sparkContext.broadcast(model)
+def coded_texts(docs: DataFrame, vocabulary) -> DataFrame:
+    """``symbols``: those of every text, as little-endian unsigned 16-bit integers."""
+
+    def code(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = vocabulary.value
+        for part in parts:
+            texts = map(tokens, part["text"])
+            found = [_symbols(known, words, _places(known, words)).astype("<u2").tobytes() for words in texts]
+            yield pd.DataFrame({"symbols": found})
+
+    return docs.select("text").mapInPandas(code, "symbols binary")
+
+
+def fitted(counts: np.ndarray) -> Model:
+    """The model that the expected counts of all texts speak for."""
+    states = counts.shape[1]
+    emits, moves, start = np.split(counts, [-states - 1, -1])
+    emits, moves, start = emits + 0.01, moves + 0.1, start[0] + 0.1
+    return Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+
+
+def improve(coded: DataFrame, model: Model) -> Model:
+    """One Baum-Welch round over all texts of ``coded``."""
+    states, shared = len(model.start), coded.sparkSession.sparkContext.broadcast(model)
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, model, total = vocabulary.value, shared.value, 0
+        model, total = shared.value, 0
 
         def add(held: list[np.ndarray]) -> np.ndarray:
             return expected_counts(model, np.concatenate(held), np.array([len(h) for h in held]), np.array(leads))
 
         held, leads, size = [], [], 0
         for part in parts:
-            for text in part["text"]:
-                found = _symbols(known, tokens(text))
+            for text in part["symbols"]:
+                found = np.frombuffer(text, "<u2")
                 for at in range(0, len(found), PIECE):
                     leads.append(min(at, LEAD))
                     held.append(found[at - leads[-1] : at + PIECE])
@@ -205,8 +228,7 @@ def improve(docs: DataFrame, vocabulary, model: Model) -> Model:
 
     names = [f"s{k}" for k in range(states)]
     summed = (
-        docs.select("text")
-        .mapInPandas(count, "row int, " + ", ".join(f"{s} double" for s in names))
+        coded.mapInPandas(count, "row int, " + ", ".join(f"{s} double" for s in names))
         .groupBy("row")
         .agg(*[F.sum(s).alias(s) for s in names])
         .collect()
@@ -214,32 +236,34 @@ def improve(docs: DataFrame, vocabulary, model: Model) -> Model:
     table = np.zeros((len(model.emits) + states + 1, states))
     for row, *values in summed:
         table[row] = values
-    emits, moves, start = np.split(table, [len(model.emits), len(model.emits) + states])
-    emits, moves, start = emits + 0.01, moves + 0.1, start[0] + 0.1
-    return Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+    return fitted(table)
+
+
+def _places(known: Vocabulary, words: list[bytes]) -> np.ndarray:
+    """The places of words among the kept ones; -1 for others."""
+    return np.fromiter(map(known.index.get, words, repeat(-1)), np.int64, len(words))
 
 
-def _symbols(known: Vocabulary, words: list[bytes]) -> np.ndarray:
-    places = np.fromiter(map(known.index.get, words, [-1] * len(words)), np.int64, len(words))
+def _symbols(known: Vocabulary, words: list[bytes], places: np.ndarray) -> np.ndarray:
     symbols = known.symbols[places] if len(known.symbols) else places.copy()
     for i in np.flatnonzero(places < 0):
         symbols[i] = ending(words[i])
     return symbols
 
 
-def train(docs: DataFrame, known: Vocabulary, vocabulary) -> Model:
+def first_model(known: Vocabulary) -> Model:
     rng = np.random.default_rng(11)
     frequency = np.bincount(known.symbols, known.counts, FREQUENT + ENDINGS) + 0.5
     emits = frequency[:, None] * rng.gamma(2.0, size=(len(frequency), STATES))
     moves = np.eye(STATES) * 0.9 + 0.1 / STATES
-    model = Model(np.full(STATES, 1 / STATES), moves / moves.sum(axis=1), emits / emits.sum(axis=0))
-    texts = known.counts[known.index[END]] if END in known.index else 0
-    part = math.ceil(texts / SAMPLE_TEXTS) or 1
-    sample = docs.filter(F.expr(f"pmod(xxhash64(doc_id), {part}) = 0")).select("text").checkpoint()
-    for _ in range(SAMPLE_ROUNDS):
-        model = improve(sample, vocabulary, model)
-    for _ in range(FULL_ROUNDS):
-        model = improve(docs, vocabulary, model)
+    return Model(np.full(STATES, 1 / STATES), moves / moves.sum(axis=1), emits / emits.sum(axis=0))
+
+
+def train(docs: DataFrame, known: Vocabulary, vocabulary) -> Model:
+    """The model after ``ROUNDS`` rounds over all texts of ``docs``."""
+    coded, model = coded_texts(docs, vocabulary).checkpoint(), first_model(known)
+    for _ in range(ROUNDS):
+        model = improve(coded, model)
     return model
 
 
@@ -267,8 +291,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             rows, held = [], []
             for doc_id, text in zip(part["doc_id"], part["text"]):
                 words = tokens(text)
-                places = np.fromiter(map(known.index.get, words, [-1] * len(words)), np.int64, len(words))
-                held.append(_symbols(known, words))
+                places = _places(known, words)
+                held.append(_symbols(known, words, places))
                 kept = places[places >= 0]
                 others = [words[i].decode() for i in np.flatnonzero(places < 0)]
                 rows.append((doc_id, len(words), len(kept), base[kept].sum(), within[kept].sum(), others))

@@ -14,6 +14,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from stockroom.llm import byte_bpe, hmm, line_dedup, packing, quality, secrets, url_rules
+from stockroom.session import checkpoint_root
 
 ODD = [
     (1, None),
@@ -200,6 +201,20 @@ def test_language_model_is_a_distribution_and_learns(spark):
     assert sum(got[i].score for i in held_out) > sum(got[i].base_score for i in held_out) + 100
 
 
+def test_language_model_learns_from_every_text_in_every_round(spark):
+    checkpoint_root(spark)
+    rng = random.Random(8)
+    rows = [(n, " ".join(rng.choices("abcdefgh"[n % 3 :], k=rng.randrange(9)))) for n in range(4_500)]
+    docs = _docs(spark, rows)
+    known, _ = hmm.read_vocabulary(hmm.word_counts(docs))
+    got = hmm.train(docs, known, spark.sparkContext.broadcast(known))
+    texts = [known.symbols[[known.index[word] for word in hmm.tokens(text)]] for _, text in rows]
+    symbols, sizes, model = np.concatenate(texts), np.array([len(t) for t in texts]), hmm.first_model(known)
+    for _ in range(hmm.ROUNDS):
+        model = hmm.fitted(hmm.expected_counts(model, symbols, sizes, np.zeros(len(sizes), int)))
+    assert np.allclose(got.emits, model.emits) and np.allclose(got.moves, model.moves)
+
+
 def test_counts_of_a_cut_text_are_those_of_the_whole():
     rng = np.random.default_rng(5)
     moves = np.array([[0.8, 0.1, 0.1], [0.2, 0.7, 0.1], [0.1, 0.2, 0.7]])
